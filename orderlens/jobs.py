@@ -9,7 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import items, mart, orders
+from orderlens.operators.catalog import write_table
+from orderlens.plans import (
+    approx,
+    customers,
+    dashboards,
+    delivery,
+    integrity,
+    items,
+    lifecycle,
+    mart,
+    orders,
+    rankings,
+    timeseries,
+)
+from orderlens.session import output_path
 from orderlens.sources.star import Star
 
 
@@ -157,3 +171,216 @@ def segment_tiers(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_avg_customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return mart.segment_avg_customer_revenue(_star(spark, folder))
+
+
+# Banding and per-customer sequences.
+
+def item_sales_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.item_sales_bands(_star(spark, folder))
+
+
+def item_sales_band_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.item_sales_band_counts(_star(spark, folder))
+
+
+def customer_value_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_value_segments(_star(spark, folder))
+
+
+def items_with_customer_total(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.items_with_customer_total(_star(spark, folder))
+
+
+def customer_running_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_running_sales(_star(spark, folder))
+
+
+def customer_previous_sale(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_previous_sale(_star(spark, folder))
+
+
+def status_shipping_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.status_shipping_risk(_star(spark, folder))
+
+
+# Rankings and leaderboards.
+
+def customer_order_row_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.customer_order_row_numbers(_star(spark, folder))
+
+
+def customer_order_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.customer_order_ranks(_star(spark, folder))
+
+
+def customer_smallest_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.customer_smallest_orders(_star(spark, folder), n=3)
+
+
+def customer_orders_rank_le2(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.customer_smallest_orders(
+        _star(spark, folder), n=2, total_col="total_revenues", rank_col="ranking"
+    )
+
+
+def top_products_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.top_products_per_country(_star(spark, folder))
+
+
+def top_customers_per_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.top_customers_per_segment(_star(spark, folder))
+
+
+def countries_per_shipping_mode(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.countries_per_shipping_mode(_star(spark, folder))
+
+
+def top_shipping_modes_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.top_shipping_modes_per_country(_star(spark, folder))
+
+
+def country_year_product_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.country_year_product_leaderboard(_star(spark, folder))
+
+
+def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.top_products_per_category(_star(spark, folder))
+
+
+def top_customers_per_market(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.top_customers_per_market(_star(spark, folder))
+
+
+# Delivery risk and data checks.
+
+def delivery_risk_rounded_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.delivery_risk_rounded_rate(_star(spark, folder))
+
+
+def delivery_risk_exact_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.delivery_risk_exact_rate(_star(spark, folder))
+
+
+def product_join_count(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.product_join_count(_star(spark, folder))
+
+
+def repeated_product_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.repeated_product_keys(_star(spark, folder))
+
+
+def risk_status_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.risk_status_pairs(_star(spark, folder))
+
+
+def shipping_mode_sales_formatted(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.shipping_mode_sales_formatted(_star(spark, folder))
+
+
+def late_definition_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.late_definition_reconciliation(_star(spark, folder))
+
+
+def star_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
+    report = integrity.star_integrity_checks(_star(spark, folder))
+    return write_table(report, output_path(spark, folder, "star_integrity_checks"))
+
+
+# Monthly dashboards.
+
+def executive_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.executive_kpi(_star(spark, folder))
+
+
+def monthly_product_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.monthly_product_kpi(_star(spark, folder))
+
+
+def monthly_shipping_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.monthly_shipping_kpi(_star(spark, folder))
+
+
+def customer_segment_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.customer_segment_kpi(_star(spark, folder))
+
+
+def monthly_late_delivery_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.monthly_late_delivery_rate(_star(spark, folder))
+
+
+# Time series.
+
+def country_running_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.country_running_revenue(_star(spark, folder))
+
+
+def country_mom_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.country_mom_growth(_star(spark, folder))
+
+
+def _mart(spark: SparkSession, folder: str) -> DataFrame:
+    return mart.monthly_market_revenue(_star(spark, folder))
+
+
+def market_rolling_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.market_rolling_revenue(_mart(spark, folder))
+
+
+def market_growth_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.market_growth_kpi(_mart(spark, folder))
+
+
+def market_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.market_revenue_growth(_mart(spark, folder))
+
+
+def market_running_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.market_running_revenue(_mart(spark, folder))
+
+
+def market_rolling_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.market_rolling_kpi(_mart(spark, folder))
+
+
+def market_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.market_moving_average(_mart(spark, folder))
+
+
+def market_trend_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.market_trend_dashboard(_mart(spark, folder))
+
+
+def market_trend_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.market_trend_calendar(_mart(spark, folder))
+
+
+def market_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.market_revenue_forecast(_mart(spark, folder))
+
+
+# Customer lifecycle.
+
+def customer_lifetime_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    return lifecycle.customer_lifetime_kpi(_star(spark, folder))
+
+
+def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return lifecycle.customer_lifetime_summary(_star(spark, folder))
+
+
+def customer_cohort_month(spark: SparkSession, folder: str) -> DataFrame:
+    return lifecycle.customer_cohort_month(_star(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return lifecycle.customer_cohort_retention(_star(spark, folder))
+
+
+# Approximate aggregates.
+
+def approx_distinct_customers_by_market_month(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_market_month(_star(spark, folder))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(_star(spark, folder))

@@ -7,6 +7,8 @@ so that a command-line run gets them without extra flags.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 #: Settings every job assumes.  Adaptive execution re-plans joins from runtime sizes, splits skewed
@@ -67,3 +69,13 @@ def join_path(root: str, *parts: str) -> str:
     """Join path parts with ``/`` while keeping URI roots such as ``file:/`` or ``s3a://`` intact."""
     return "/".join([root.rstrip("/")] + [p.strip("/") for p in parts])
 
+
+
+def output_path(spark: SparkSession, source_folder: str, name: str) -> str:
+    """Where a job writes its result table for a given input folder.
+
+    Results live under the shared checkpoint folder, in a subfolder derived from the input folder, so
+    runs over different inputs never share (and never resume) each other's tables or stream state.
+    """
+    tag = hashlib.sha1(source_folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return join_path(checkpoint_root(spark), "orderlens", name, tag)
