@@ -1,0 +1,47 @@
+"""A Parquet table that a streaming job replaces once per micro-batch, with a commit log.
+
+Each micro-batch writes a complete new version under ``<path>/version=<batch id>`` and then appends
+its batch id to ``<path>/_commits``.  Readers take the highest committed version, so a batch that
+stopped half-way is invisible, and a batch replayed after a restart either finds its id committed
+(and does nothing) or rewrites its own uncommitted version from the previous committed one.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderlens.session import join_path
+
+
+class VersionedTable:
+    """Versioned Parquet table at ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.commits = join_path(self.path, "_commits")
+
+    def latest_version(self) -> int | None:
+        """Highest committed batch id, or None before the first commit."""
+        try:
+            log = self.spark.read.schema("batch_id long").json(self.commits)
+        except AnalysisException:
+            return None
+        value = log.agg(F.max("batch_id")).first()[0]
+        return None if value is None else int(value)
+
+    def version_path(self, version: int) -> str:
+        return join_path(self.path, f"version={version}")
+
+    def read(self) -> DataFrame | None:
+        """The latest committed version, or None when nothing was committed yet."""
+        version = self.latest_version()
+        return None if version is None else self.spark.read.parquet(self.version_path(version))
+
+    def commit(self, df: DataFrame, batch_id: int) -> None:
+        """Write ``df`` as version ``batch_id`` and record the commit."""
+        df.write.mode("overwrite").parquet(self.version_path(batch_id))
+        marker = self.spark.createDataFrame([(batch_id,)], "batch_id long")
+        marker.coalesce(1).write.mode("append").json(self.commits)
