@@ -21,8 +21,10 @@ from orderlens.plans import (
     mart,
     orders,
     rankings,
+    risk_model,
     timeseries,
 )
+from orderlens import streaming
 from orderlens.session import output_path
 from orderlens.sources.star import Star
 
@@ -384,3 +386,22 @@ def approx_distinct_customers_by_market_month(spark: SparkSession, folder: str)
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_order_value_quantiles(_star(spark, folder))
+
+
+# Model, forecast and incremental jobs.
+
+def late_delivery_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    scores = risk_model.late_delivery_risk_model(_star(spark, folder))
+    return write_table(scores, output_path(spark, folder, "late_delivery_risk_scores"))
+
+
+def upsert_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming.upsert_order_items(spark, folder)
+
+
+def monthly_market_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming.monthly_market_revenue_stream(spark, folder)
+
+
+def customer_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming.customer_revenue_stream(spark, folder)

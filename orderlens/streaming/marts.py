@@ -213,3 +213,26 @@ def customer_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
     base = output_path(spark, folder, "customer_revenue_stream")
     feed = read_feed(spark, folder, FACT_FILE)
     return run_customer_revenue_stream(spark, feed, base)
+
+
+# DuckDB statements of the same results, used by the tests.
+
+_LATEST = """
+SELECT * FROM fact_order_item
+QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY loaded_at DESC) = 1
+"""
+
+MONTHLY_MARKET_REVENUE_STREAM_SQL = f"""
+SELECT d.year, d.month, d.month_name, l.market,
+       CAST(sum(f.sales) AS DECIMAL(28,2)) AS tot_revenue, count(DISTINCT f.order_id) AS tot_orders
+FROM ({_LATEST}) f
+JOIN dim_order_location l ON f.order_location_key = l.order_location_key
+JOIN dim_date d ON f.order_date_key = d.date_key
+GROUP BY d.year, d.month, d.month_name, l.market
+"""
+
+CUSTOMER_REVENUE_STREAM_SQL = f"""
+SELECT customer_key, CAST(sum(sales) AS DECIMAL(28,2)) AS customer_revenues,
+       count(DISTINCT order_id) AS total_orders
+FROM ({_LATEST}) GROUP BY customer_key
+"""

@@ -62,3 +62,10 @@ def upsert_order_items(spark: SparkSession, folder: str) -> DataFrame:
     base = output_path(spark, folder, "upsert_order_items")
     feed = read_feed(spark, folder, FACT_FILE)
     return run_upsert(spark, feed, join_path(base, "table"), join_path(base, "checkpoint"))
+
+
+# DuckDB statement of the same result, used by the tests.
+UPSERT_ORDER_ITEMS_SQL = """
+SELECT * FROM fact_order_item
+QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY loaded_at DESC) = 1
+"""
