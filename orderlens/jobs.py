@@ -20,6 +20,7 @@ from orderlens.plans import (
     lifecycle,
     mart,
     orders,
+    primitives,
     rankings,
     risk_model,
     timeseries,
@@ -405,3 +406,125 @@ def monthly_market_revenue_stream(spark: SparkSession, folder: str) -> DataFrame
 
 def customer_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
     return streaming.customer_revenue_stream(spark, folder)
+
+
+# Building blocks, one construct each.
+
+def scan_table(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.scan_table(_star(spark, folder))
+
+
+def create_view(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.create_view(_star(spark, folder))
+
+
+def scan_view(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.scan_view(_star(spark, folder))
+
+
+def drop_view(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.drop_view_and_redefine(_star(spark, folder))
+
+
+def temp_table_as(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.temp_table_as(_star(spark, folder))
+
+
+def project_alias(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.project_alias(_star(spark, folder))
+
+
+def filter_compare(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.filter_compare(_star(spark, folder))
+
+
+def filter_and_or(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.filter_and_or(_star(spark, folder))
+
+
+def filter_ilike(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.filter_ilike(_star(spark, folder))
+
+
+def filter_between(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.filter_between(_star(spark, folder))
+
+
+def filter_is_null(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.filter_is_null(_star(spark, folder))
+
+
+def filter_is_true(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.filter_is_true(_star(spark, folder))
+
+
+def case_when(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.case_when(_star(spark, folder))
+
+
+def select_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.select_distinct(_star(spark, folder))
+
+
+def derived_table(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.derived_table(_star(spark, folder))
+
+
+def cte_chain(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.cte_chain(_star(spark, folder))
+
+
+def scalar_subquery(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.scalar_subquery(_star(spark, folder))
+
+
+def join_inner(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.join_inner(_star(spark, folder))
+
+
+def join_star(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.join_star(_star(spark, folder))
+
+
+def agg_count_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.agg_count_distinct(_star(spark, folder))
+
+
+def agg_avg(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.agg_avg(_star(spark, folder))
+
+
+def agg_min_max(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.agg_min_max(_star(spark, folder))
+
+
+def agg_conditional_sum(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.agg_conditional_sum(_star(spark, folder))
+
+
+def sort_multi(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.sort_multi(_star(spark, folder))
+
+
+def limit_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.limit_rows(_star(spark, folder))
+
+
+def fn_arithmetic(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.fn_arithmetic(_star(spark, folder))
+
+
+def fn_round(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.fn_round(_star(spark, folder))
+
+
+def fn_cast_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.fn_cast_numeric(_star(spark, folder))
+
+
+def fn_coalesce(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.fn_coalesce(_star(spark, folder))
+
+
+def fn_nullif(spark: SparkSession, folder: str) -> DataFrame:
+    return primitives.fn_nullif(_star(spark, folder))
