@@ -21,22 +21,28 @@ _MONTH = ["market", "year", "month", "month_name"]
 
 
 def executive_kpi(star: Star) -> DataFrame:
-    """Per market and month: revenue, orders, order value, late items, best customer, revenue rank."""
+    """Per market and month: revenue, orders, order value, late items, best customer, revenue rank.
+
+    One grouping-sets aggregation produces both the per-customer rows (revenue, late items, statuses)
+    and the per-order rows (for the distinct order count) from a single scan and shuffle; the month's
+    figures are then summed from the customer rows and counted from the order rows.
+    """
     joined = star.joined("location", "date")
-    per_order = joined.groupBy(*_MONTH, "customer_key", "order_id").agg(
+    sets = joined.groupingSets([[*_MONTH, "customer_key"], [*_MONTH, "order_id"]], *_MONTH, "customer_key", "order_id")
+    parts = sets.agg(
         F.sum("sales").alias("rev"),
         F.count_if(F.coalesce(late_exact(), F.lit(False))).alias("late"),
         F.count("delivery_status").alias("deliveries"),
+        F.grouping("customer_key").alias("is_order_row"),
     )
-    per_customer = per_order.groupBy(*_MONTH, "customer_key").agg(F.sum("rev").alias("customer_rev"))
-    best = per_customer.groupBy(*_MONTH).agg(F.max("customer_rev").cast(MONEY).alias("top_customer_revenue"))
-    month = per_order.groupBy(*_MONTH).agg(
-        money_sum("rev").alias("monthly_revenue"),
-        F.countDistinct("order_id").alias("customer_orders"),
-        F.sum("late").cast("bigint").alias("late_delivery_count"),
-        F.sum("deliveries").cast("bigint").alias("total_deliveries"),
+    customer_row = F.col("is_order_row") == 0
+    out = parts.groupBy(*_MONTH).agg(
+        F.sum(F.when(customer_row, F.col("rev"))).cast(MONEY).alias("monthly_revenue"),
+        F.count(F.when(~customer_row, F.col("order_id"))).alias("customer_orders"),
+        F.sum(F.when(customer_row, F.col("late"))).cast("bigint").alias("late_delivery_count"),
+        F.sum(F.when(customer_row, F.col("deliveries"))).cast("bigint").alias("total_deliveries"),
+        F.max(F.when(customer_row, F.col("rev"))).cast(MONEY).alias("top_customer_revenue"),
     )
-    out = month.join(best, _MONTH)
     w = Window.partitionBy("market").orderBy(F.col("monthly_revenue").desc_nulls_first(), "year", "month")
     return out.select(
         "market", "year", "month_name", "month", "monthly_revenue", "customer_orders",
