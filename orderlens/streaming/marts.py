@@ -10,8 +10,9 @@ contributed.  Two stages do this exactly:
    state store, checkpointed with the stream.  Versions arriving any time later (rows loaded hundreds of
    days after their order date) still find their order's state; nothing is dropped for being late.
 2. Each micro-batch turns those signed rows into per-group changes - revenue, the count of non-NULL
-   sales, items, and orders entering or leaving the group - and adds them to the mart table, which is
-   rewritten as a new committed version (see :class:`~orderlens.streaming.tables.VersionedTable`).
+   sales, items, and orders entering or leaving the group - and adds them to the stored totals.  The
+   stored table is partitioned (the mart by month, customers by hash bucket) and a batch rewrites
+   only the partitions it changes (see :class:`~orderlens.streaming.tables.PartitionedVersionedTable`).
 
 Distinct order counts stay exact because an order's presence in a group is decided from its full old
 and new item sets.  A restart resumes from the stream checkpoint; a replayed batch whose version is
@@ -28,10 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from pyspark.sql import types as T
+
 from orderlens.functions.numeric import MONEY
 from orderlens.session import join_path, output_path
 from orderlens.sources.star import Star
-from orderlens.streaming.tables import VersionedTable
+from orderlens.streaming.tables import PartitionedVersionedTable
 from orderlens.streaming.upsert import FACT_FILE, read_feed
 
 TRACKED = ["order_item_id", "order_id", "customer_key", "order_location_key", "order_date_key", "sales", "loaded_at"]
@@ -143,14 +146,32 @@ def apply_deltas(current: DataFrame | None, deltas: DataFrame, keys: list[str])
     ).where(F.col("items") > 0)
 
 
-def _run(spark: SparkSession, feed: DataFrame, table: VersionedTable, checkpoint: str, keys: list[str],
-         attach) -> None:
+TOTALS_FIELDS = [
+    T.StructField("items", T.LongType()),
+    T.StructField("nonnull", T.LongType()),
+    T.StructField("revenue", MONEY),
+    T.StructField("orders", T.LongType()),
+]
+MART_KEYS = T.StructType([
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("month_name", T.StringType()),
+    T.StructField("market", T.StringType()),
+])
+#: Number of hash buckets the per-customer table is split into; a batch rewrites the buckets it touches.
+CUSTOMER_BUCKETS = 64
+
+
+def _run(feed: DataFrame, table: PartitionedVersionedTable, checkpoint: str, keys: list[str], attach) -> None:
     def apply_batch(changes: DataFrame, batch_id: int) -> None:
-        latest = table.latest_version()
+        latest = table.latest_batch()
         if latest is not None and batch_id <= latest:
             return
         deltas = group_deltas(attach(changes), keys)
-        table.commit(apply_deltas(table.read(), deltas, keys), batch_id)
+        touched = {int(r["p"]) for r in deltas.select(table.partition_of.alias("p")).distinct().collect()}
+        if not touched:
+            return
+        table.commit(apply_deltas(table.read(touched), deltas, keys), touched, batch_id)
 
     query = (
         version_changes(feed).writeStream.foreachBatch(apply_batch)
@@ -162,25 +183,21 @@ def _run(spark: SparkSession, feed: DataFrame, table: VersionedTable, checkpoint
     query.awaitTermination()
 
 
-def _stored(spark: SparkSession, table: VersionedTable, keys_schema: str) -> DataFrame:
-    stored = table.read()
-    if stored is None:
-        return spark.createDataFrame(
-            [], f"{keys_schema}, items bigint, nonnull bigint, revenue decimal(28,2), orders bigint"
-        )
-    return stored
-
-
 def run_monthly_market_revenue_stream(spark: SparkSession, feed: DataFrame, star: Star, base: str) -> DataFrame:
-    """Stream the feed into the monthly market mart stored under ``base``; return the mart."""
+    """Stream the feed into the monthly market mart stored under ``base``; return the mart.
+
+    The stored mart is partitioned by calendar month, so a batch rewrites only the months it changes.
+    """
     keys = ["year", "month", "month_name", "market"]
-    table = VersionedTable(spark, join_path(base, "table"))
+    schema = T.StructType(MART_KEYS.fields + TOTALS_FIELDS)
+    month = (F.col("year") * 100 + F.col("month")).cast("long")
+    table = PartitionedVersionedTable(spark, join_path(base, "table"), schema, month)
 
     def attach(changes: DataFrame) -> DataFrame:
         return star.joined("location", "date", fact=changes)
 
-    _run(spark, feed, table, join_path(base, "checkpoint"), keys, attach)
-    stored = _stored(spark, table, "year int, month int, month_name string, market string")
+    _run(feed, table, join_path(base, "checkpoint"), keys, attach)
+    stored = table.read()
     return stored.select(
         "year", "month", "month_name", "market",
         F.when(F.col("nonnull") > 0, F.col("revenue")).cast(MONEY).alias("tot_revenue"),
@@ -188,12 +205,19 @@ def run_monthly_market_revenue_stream(spark: SparkSession, feed: DataFrame, star
     )
 
 
-def run_customer_revenue_stream(spark: SparkSession, feed: DataFrame, base: str) -> DataFrame:
-    """Stream the feed into per-customer revenue and order counts stored under ``base``."""
+def run_customer_revenue_stream(spark: SparkSession, feed: DataFrame, base: str,
+                                buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
+    """Stream the feed into per-customer revenue and order counts stored under ``base``.
+
+    The stored table is split into hash buckets of the customer key; a batch rewrites only the buckets
+    of the customers it changes.
+    """
     keys = ["customer_key"]
-    table = VersionedTable(spark, join_path(base, "table"))
-    _run(spark, feed, table, join_path(base, "checkpoint"), keys, lambda changes: changes)
-    stored = _stored(spark, table, "customer_key long")
+    schema = T.StructType([T.StructField("customer_key", T.LongType())] + TOTALS_FIELDS)
+    bucket = F.pmod(F.xxhash64("customer_key"), F.lit(buckets)).cast("long")
+    table = PartitionedVersionedTable(spark, join_path(base, "table"), schema, bucket)
+    _run(feed, table, join_path(base, "checkpoint"), keys, lambda changes: changes)
+    stored = table.read()
     return stored.select(
         "customer_key",
         F.when(F.col("nonnull") > 0, F.col("revenue")).cast(MONEY).alias("customer_revenues"),

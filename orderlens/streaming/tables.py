@@ -1,9 +1,15 @@
-"""A Parquet table that a streaming job replaces once per micro-batch, with a commit log.
+"""Parquet tables that a streaming job replaces once per micro-batch, with a commit log.
 
-Each micro-batch writes a complete new version under ``<path>/version=<batch id>`` and then appends
-its batch id to ``<path>/_commits``.  Readers take the highest committed version, so a batch that
-stopped half-way is invisible, and a batch replayed after a restart either finds its id committed
-(and does nothing) or rewrites its own uncommitted version from the previous committed one.
+:class:`VersionedTable` writes a complete new version per micro-batch under
+``<path>/version=<batch id>`` and then appends the batch id to ``<path>/_commits``; readers take the
+highest committed version.  It suits small tables (a monthly mart, per-customer totals).
+
+:class:`PartitionedVersionedTable` is for large tables: rows are grouped by a partition value (for
+the current order items, the order month), and a micro-batch rewrites only the partitions it touches
+under ``<path>/batch=<id>/``.  The commit log records, per batch, which partitions it wrote and how
+many rows each holds; a reader assembles the table from the newest committed copy of every
+partition.  In both tables a batch that stopped half-way is invisible, and a replayed batch either
+finds its id committed (and does nothing) or rewrites its own uncommitted files.
 """
 
 from __future__ import annotations
@@ -11,6 +17,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.session import join_path
 
@@ -45,3 +52,80 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(self.version_path(batch_id))
         marker = self.spark.createDataFrame([(batch_id,)], "batch_id long")
         marker.coalesce(1).write.mode("append").json(self.commits)
+
+
+class PartitionedVersionedTable:
+    """A Parquet table of ``schema`` whose partitions are replaced independently, one batch at a time.
+
+    ``partition_of`` is a column expression computing a row's partition value (an integer) from its
+    data columns, so the value is never stored apart from the row.
+    """
+
+    LOG_SCHEMA = "batch_id long, part long, rows long"
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_of):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.partition_of = partition_of
+        self.commits = join_path(self.path, "_commits")
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(self.LOG_SCHEMA).json(self.commits)
+        except AnalysisException:
+            return None
+
+    def latest_batch(self) -> int | None:
+        log = self._log()
+        if log is None:
+            return None
+        value = log.agg(F.max("batch_id")).first()[0]
+        return None if value is None else int(value)
+
+    def current_parts(self) -> dict[int, tuple[int, int]]:
+        """Partition value -> (batch id of its newest copy, rows in it).
+
+        One entry per partition value ever written (for order months, a few per year of data), so the
+        mapping is small and bounded by the calendar, not by the rows.
+        """
+        log = self._log()
+        if log is None:
+            return {}
+        newest = log.where(F.col("part").isNotNull()).groupBy("part").agg(
+            F.max(F.struct("batch_id", "rows")).alias("latest")
+        )
+        return {int(r["part"]): (int(r["latest"]["batch_id"]), int(r["latest"]["rows"])) for r in newest.collect()}
+
+    def _part_path(self, batch_id: int, part: int) -> str:
+        return join_path(self.path, f"batch={batch_id}", f"part={part}")
+
+    def read(self, parts: set[int] | None = None) -> DataFrame:
+        """The newest committed copy of the given partitions (all when ``parts`` is None)."""
+        current = self.current_parts()
+        paths = [
+            self._part_path(batch, part)
+            for part, (batch, rows) in sorted(current.items())
+            if rows > 0 and (parts is None or part in parts)
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def commit(self, rows: DataFrame, parts: set[int], batch_id: int) -> None:
+        """Write ``rows`` as the new copy of every partition in ``parts`` and record the commit.
+
+        Partitions in ``parts`` that receive no rows are recorded as empty.
+        """
+        batch_dir = join_path(self.path, f"batch={batch_id}")
+        data = rows.withColumn("part", self.partition_of).repartition("part")
+        data.write.mode("overwrite").partitionBy("part").parquet(batch_dir)
+        try:
+            written = self.spark.read.parquet(batch_dir).groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+            counts = {int(r["part"]): int(r["n"]) for r in written.collect()}
+        except AnalysisException:
+            counts = {}
+        entries = [(batch_id, part, counts.get(part, 0)) for part in sorted(parts | set(counts))]
+        entries.append((batch_id, None, 0))
+        log = self.spark.createDataFrame(entries, self.LOG_SCHEMA)
+        log.coalesce(1).write.mode("append").json(self.commits)

@@ -5,16 +5,21 @@ merged into the current table by ``order_item_id``, keeping the row with the gre
 exact repeats collapse.  The merge is idempotent and order-independent (it keeps a maximum), so
 applying a batch twice, or batches in another order, gives the same table.  The stream's checkpoint
 and the table's commit log let a stopped job resume without losing or repeating a batch.
+
+The current table is partitioned by order month.  Rows arrive roughly in load order and most are
+loaded within days of their order date, so a batch touches the newest months plus the few older ones
+that late rows and corrected versions belong to; only those months are rewritten.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.operators.aggregates import latest_versions
 from orderlens.session import join_path, output_path
 from orderlens.sources.schemas import FACT_ORDER_ITEM
-from orderlens.streaming.tables import VersionedTable
+from orderlens.streaming.tables import PartitionedVersionedTable
 
 FACT_FILE = "fact_order_item.parquet"
 
@@ -34,15 +39,44 @@ def read_feed(spark: SparkSession, feed_dir: str, file_glob: str = "*.parquet",
     return reader.parquet(feed_dir)
 
 
+def order_month() -> Column:
+    """The partition of a current-table row: its order month as yyyymm (-1 without an order date)."""
+    return F.coalesce(F.floor(F.col("order_date_key") / 100), F.lit(-1)).cast("long")
+
+
+def current_table(spark: SparkSession, table_path: str) -> PartitionedVersionedTable:
+    """The current order-item table, partitioned by order month."""
+    return PartitionedVersionedTable(spark, table_path, FACT_ORDER_ITEM, order_month())
+
+
+def merge_into(table: PartitionedVersionedTable, batch: DataFrame, batch_id: int) -> None:
+    """Merge one batch into the current table, rewriting only the order months it touches.
+
+    Touched months are the months of the batch's rows and the months that hold an older version of
+    one of its items (found by a semi-join that reads only the item id and order date columns), so an
+    item whose newer version moved to another month leaves no stale copy behind.  The month lists
+    are bounded by the calendar.
+    """
+    latest = table.latest_batch()
+    if latest is not None and batch_id <= latest:
+        return
+    month = order_month().alias("m")
+    batch_months = {int(r["m"]) for r in batch.select(month).distinct().collect()}
+    if not batch_months:
+        return
+    ids = batch.select("order_item_id").distinct()
+    existing = table.read().select("order_item_id", "order_date_key")
+    moved = {int(r["m"]) for r in existing.join(ids, "order_item_id", "left_semi").select(month).distinct().collect()}
+    touched = batch_months | moved
+    table.commit(merge_latest(table.read(touched), batch), touched, batch_id)
+
+
 def run_upsert(spark: SparkSession, feed: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Run the merge stream until the feed has no more files, and return the current table."""
-    table = VersionedTable(spark, table_path)
+    table = current_table(spark, table_path)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = table.latest_version()
-        if latest is not None and batch_id <= latest:
-            return
-        table.commit(merge_latest(table.read(), batch), batch_id)
+        merge_into(table, batch, batch_id)
 
     query = (
         feed.writeStream.foreachBatch(merge_batch)
@@ -51,10 +85,7 @@ def run_upsert(spark: SparkSession, feed: DataFrame, table_path: str, checkpoint
         .start()
     )
     query.awaitTermination()
-    current = table.read()
-    if current is None:
-        return spark.createDataFrame([], FACT_ORDER_ITEM)
-    return spark.read.schema(FACT_ORDER_ITEM).parquet(table.version_path(table.latest_version()))
+    return table.read()
 
 
 def upsert_order_items(spark: SparkSession, folder: str) -> DataFrame:

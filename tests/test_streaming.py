@@ -79,6 +79,34 @@ def test_merge_is_idempotent_and_order_free(spark, odd_dir):
     assert once.count() == fact.select("order_item_id").distinct().count()
 
 
+def test_merge_rewrites_only_touched_months_and_follows_moved_items(spark):
+    from datetime import datetime
+    from decimal import Decimal
+
+    from orderlens.sources.schemas import FACT_ORDER_ITEM
+    from orderlens.streaming.upsert import current_table, merge_into
+
+    def row(item, date_key, sales, loaded):
+        return (item, item // 100, 1, 1, 1, 1, date_key, Decimal(sales), 1, Decimal("0.00"), 2,
+                "Shipping on time", False, datetime(2022, 1, loaded))
+
+    table = current_table(spark, tempfile.mkdtemp(prefix="orderlens-parts-"))
+    # Made-up rows: item 101 is corrected later with another order date (a different month).
+    first = spark.createDataFrame([row(101, 20220105, "10.00", 1), row(201, 20220210, "20.00", 1),
+                                   row(301, 20220315, "30.00", 1)], FACT_ORDER_ITEM)
+    merge_into(table, first, 0)
+    assert set(table.current_parts()) == {202201, 202202, 202203}
+    second = spark.createDataFrame([row(101, 20220220, "11.00", 9), row(401, 20220220, "40.00", 9)], FACT_ORDER_ITEM)
+    merge_into(table, second, 1)
+    parts = table.current_parts()
+    assert parts[202203] == (0, 1)
+    assert parts[202201] == (1, 0) and parts[202202] == (1, 3)
+    current = {r["order_item_id"]: r["sales"] for r in table.read().collect()}
+    assert current == {101: Decimal("11.00"), 201: Decimal("20.00"), 301: Decimal("30.00"), 401: Decimal("40.00")}
+    merge_into(table, second, 1)
+    assert table.read().count() == 4
+
+
 def test_monthly_mart_stream_matches_batch_over_latest(spark, odd_dir, feed_setup):
     work, feed, files = feed_setup
     star = Star.load(spark, odd_dir)
