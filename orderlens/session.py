@@ -73,6 +73,10 @@ def join_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/")] + [p.strip("/") for p in parts])
 
 
+#: Storage layout of the jobs' result tables and stream state; a new layout gets new folders, so a
+#: job never resumes state written in an older layout.
+LAYOUT_VERSION = "layout2"
+
 
 def output_path(spark: SparkSession, source_folder: str, name: str) -> str:
     """Where a job writes its result table for a given input folder.
@@ -81,4 +85,4 @@ def output_path(spark: SparkSession, source_folder: str, name: str) -> str:
     runs over different inputs never share (and never resume) each other's tables or stream state.
     """
     tag = hashlib.sha1(source_folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return join_path(checkpoint_root(spark), "orderlens", name, tag)
+    return join_path(checkpoint_root(spark), "orderlens", LAYOUT_VERSION, name, tag)

@@ -1,109 +1,59 @@
 """Marts kept current while order-item versions stream in.
 
 Only the latest version of each item counts, so a newer version must take back what the older one
-contributed.  Two stages do this exactly:
-
-1. A stateful operator keyed by ``order_id`` (``applyInPandasWithState``) keeps the current version of
-   each item of the order.  When a batch brings a newer version of any item, it emits the order's
-   previous item set with sign -1 and its new item set with sign +1.  State per key is one order's
-   items, so it stays small however many orders there are, and it lives in Spark's fault-tolerant
-   state store, checkpointed with the stream.  Versions arriving any time later (rows loaded hundreds of
-   days after their order date) still find their order's state; nothing is dropped for being late.
-2. Each micro-batch turns those signed rows into per-group changes - revenue, the count of non-NULL
-   sales, items, and orders entering or leaving the group - and adds them to the stored totals.  The
-   stored table is partitioned (the mart by month, customers by hash bucket) and a batch rewrites
-   only the partitions it changes (see :class:`~orderlens.streaming.tables.PartitionedVersionedTable`).
-
-Distinct order counts stay exact because an order's presence in a group is decided from its full old
-and new item sets.  A restart resumes from the stream checkpoint; a replayed batch whose version is
-already committed is skipped, so nothing is counted twice.
+contributed.  Each micro-batch of the feed does this with ordinary DataFrame work:
+
+1. The batch is merged into a current-items table partitioned by order month
+   (:func:`~orderlens.streaming.upsert.merge_into`).  Only the months the batch touches are rewritten,
+   and they hold every item of every order the batch touches.
+2. The touched months as they were before the batch are taken with sign -1 and as they are after it
+   with sign +1.  Per group and order, the signed rows give the change in revenue, non-NULL sales,
+   items, and whether the order entered or left the group; rows the batch did not change cancel out.
+3. Those per-group changes are added to the stored totals, which are partitioned too (the mart by
+   calendar month, customers by hash bucket) so that only changed partitions are rewritten.
+
+Distinct order counts stay exact because an order's presence in a group is decided from all of its
+items in the group before and after the batch.  Rows loaded long after their order date are merged
+like any other; nothing is dropped for being late.  Every table commits per batch id: a restart
+resumes from the stream checkpoint, and a replayed batch recomputes its changes from the
+current-items table's history (the copies before and at that batch), so nothing is counted twice.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
 from pyspark.sql import types as T
 
 from orderlens.functions.numeric import MONEY
 from orderlens.session import join_path, output_path
 from orderlens.sources.star import Star
 from orderlens.streaming.tables import PartitionedVersionedTable
-from orderlens.streaming.upsert import FACT_FILE, read_feed
-
-TRACKED = ["order_item_id", "order_id", "customer_key", "order_location_key", "order_date_key", "sales", "loaded_at"]
-CHANGE_SCHEMA = (
-    "sign int, order_id long, order_item_id long, customer_key long, "
-    "order_location_key int, order_date_key int, sales decimal(18,2)"
-)
-STATE_SCHEMA = "items string"
-
-
-def _item_record(row) -> list:
-    sales = row.sales
-    return [
-        int(row.loaded_at_us),
-        None if sales is None or (isinstance(sales, float) and pd.isna(sales)) else str(sales),
-        None if pd.isna(row.customer_key) else int(row.customer_key),
-        None if pd.isna(row.order_location_key) else int(row.order_location_key),
-        None if pd.isna(row.order_date_key) else int(row.order_date_key),
-    ]
-
-
-def _emit(order_id: int, items: dict, sign: int) -> list[dict]:
-    from decimal import Decimal
-
-    out = []
-    for item_id, (_, sales, customer, location, date) in items.items():
-        out.append({
-            "sign": sign,
-            "order_id": order_id,
-            "order_item_id": int(item_id),
-            "customer_key": customer,
-            "order_location_key": location,
-            "order_date_key": date,
-            "sales": None if sales is None else Decimal(sales),
-        })
-    return out
-
-
-def track_order_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the order's current item versions; emit the old and new item sets when any item changes."""
-    order_id = int(key[0])
-    current = json.loads(state.get[0]) if state.exists else {}
-    previous = dict(current)
-    changed = False
-    for pdf in batches:
-        pdf = pdf.assign(loaded_at_us=pdf["loaded_at"].astype("int64") // 1000)
-        newest = pdf.sort_values("loaded_at_us").drop_duplicates("order_item_id", keep="last")
-        for row in newest.itertuples(index=False):
-            item = str(int(row.order_item_id))
-            known = current.get(item)
-            if known is None or row.loaded_at_us > known[0]:
-                current[item] = _item_record(row)
-                changed = True
-    if not changed:
-        return
-    state.update((json.dumps(current),))
-    rows = _emit(order_id, previous, -1) + _emit(order_id, current, 1)
-    frame = pd.DataFrame(rows, columns=["sign", "order_id", "order_item_id", "customer_key",
-                                        "order_location_key", "order_date_key", "sales"])
-    frame = frame.astype({"sign": "int32", "order_id": "int64", "order_item_id": "int64",
-                          "customer_key": "Int64", "order_location_key": "Int32", "order_date_key": "Int32"})
-    yield frame
-
-
-def version_changes(feed: DataFrame) -> DataFrame:
-    """Signed item rows (-1 old version set, +1 new version set) for every order that changed."""
-    return feed.select(*TRACKED).groupBy("order_id").applyInPandasWithState(
-        track_order_versions, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+from orderlens.streaming.upsert import FACT_FILE, current_table, merge_into, read_feed
+
+TOTALS_FIELDS = [
+    T.StructField("items", T.LongType()),
+    T.StructField("nonnull", T.LongType()),
+    T.StructField("revenue", MONEY),
+    T.StructField("orders", T.LongType()),
+]
+MART_KEYS = [
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("month_name", T.StringType()),
+    T.StructField("market", T.StringType()),
+]
+#: Number of hash buckets the per-customer totals are split into; a batch rewrites the buckets it touches.
+CUSTOMER_BUCKETS = 64
+
+
+def version_changes(items: PartitionedVersionedTable, months: set[int], batch_id: int) -> DataFrame:
+    """Signed item rows: the touched months before batch ``batch_id`` (-1) and after it (+1)."""
+    before = items.read(months, as_of=batch_id - 1).withColumn("sign", F.lit(-1))
+    after = items.read(months, as_of=batch_id).withColumn("sign", F.lit(1))
+    return before.unionByName(after)
 
 
 def group_deltas(changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -116,67 +66,51 @@ def group_deltas(changes: DataFrame, keys: list[str]) -> DataFrame:
         F.count_if(F.col("sign") > 0).alias("new_items"),
     )
     presence = (F.col("new_items") > 0).cast("int") - (F.col("old_items") > 0).cast("int")
-    return per_order.groupBy(*keys).agg(
+    deltas = per_order.groupBy(*keys).agg(
         F.sum("d_items").alias("d_items"),
         F.sum("d_nonnull").alias("d_nonnull"),
         F.sum("d_revenue").alias("d_revenue"),
         F.sum(presence).alias("d_orders"),
     )
+    changed = (F.col("d_items") != 0) | (F.col("d_nonnull") != 0) | (F.col("d_revenue") != 0) | (
+        F.col("d_orders") != 0
+    )
+    return deltas.where(changed)
 
 
-def apply_deltas(current: DataFrame | None, deltas: DataFrame, keys: list[str]) -> DataFrame:
+def apply_deltas(current: DataFrame, deltas: DataFrame, keys: list[str]) -> DataFrame:
     """Add per-group changes to the stored group totals; groups left without items disappear."""
     totals = ["items", "nonnull", "revenue", "orders"]
-    if current is None:
-        base = deltas.select(*keys, *[F.col(f"d_{t}").alias(t) for t in totals])
-    else:
-        renamed = deltas.select(*[F.col(k).alias(f"__d_{k}") for k in keys], *[f"d_{t}" for t in totals])
-        cond = [F.col(k).eqNullSafe(F.col(f"__d_{k}")) for k in keys]
-        joined = current.join(renamed, cond, "full_outer")
-        base = joined.select(
-            *[F.coalesce(F.col(k), F.col(f"__d_{k}")).alias(k) for k in keys],
-            *[(F.coalesce(F.col(t), F.lit(0)) + F.coalesce(F.col(f"d_{t}"), F.lit(0))).alias(t) for t in totals],
-        )
-    return base.select(
-        *keys,
-        F.col("items").cast("bigint").alias("items"),
-        F.col("nonnull").cast("bigint").alias("nonnull"),
-        F.col("revenue").cast(MONEY).alias("revenue"),
-        F.col("orders").cast("bigint").alias("orders"),
+    renamed = deltas.select(*[F.col(k).alias(f"__d_{k}") for k in keys], *[f"d_{t}" for t in totals])
+    cond = [F.col(k).eqNullSafe(F.col(f"__d_{k}")) for k in keys]
+    joined = current.join(renamed, cond, "full_outer")
+    return joined.select(
+        *[F.coalesce(F.col(k), F.col(f"__d_{k}")).alias(k) for k in keys],
+        (F.coalesce(F.col("items"), F.lit(0)) + F.coalesce(F.col("d_items"), F.lit(0))).cast("bigint").alias("items"),
+        (F.coalesce(F.col("nonnull"), F.lit(0)) + F.coalesce(F.col("d_nonnull"), F.lit(0))).cast("bigint")
+        .alias("nonnull"),
+        (F.coalesce(F.col("revenue"), F.lit(0)) + F.coalesce(F.col("d_revenue"), F.lit(0))).cast(MONEY)
+        .alias("revenue"),
+        (F.coalesce(F.col("orders"), F.lit(0)) + F.coalesce(F.col("d_orders"), F.lit(0))).cast("bigint")
+        .alias("orders"),
     ).where(F.col("items") > 0)
 
 
-TOTALS_FIELDS = [
-    T.StructField("items", T.LongType()),
-    T.StructField("nonnull", T.LongType()),
-    T.StructField("revenue", MONEY),
-    T.StructField("orders", T.LongType()),
-]
-MART_KEYS = T.StructType([
-    T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()),
-    T.StructField("month_name", T.StringType()),
-    T.StructField("market", T.StringType()),
-])
-#: Number of hash buckets the per-customer table is split into; a batch rewrites the buckets it touches.
-CUSTOMER_BUCKETS = 64
-
-
-def _run(feed: DataFrame, table: PartitionedVersionedTable, checkpoint: str, keys: list[str], attach) -> None:
-    def apply_batch(changes: DataFrame, batch_id: int) -> None:
-        latest = table.latest_batch()
-        if latest is not None and batch_id <= latest:
-            return
-        deltas = group_deltas(attach(changes), keys)
-        touched = {int(r["p"]) for r in deltas.select(table.partition_of.alias("p")).distinct().collect()}
-        if not touched:
+def _run(feed: DataFrame, items: PartitionedVersionedTable, totals: PartitionedVersionedTable, checkpoint: str,
+         keys: list[str], attach: Callable[[DataFrame], DataFrame]) -> None:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        months = merge_into(items, batch, batch_id)
+        latest = totals.latest_batch()
+        if not months or (latest is not None and batch_id <= latest):
             return
-        table.commit(apply_deltas(table.read(touched), deltas, keys), touched, batch_id)
+        deltas = group_deltas(attach(version_changes(items, months, batch_id)), keys)
+        touched = {int(r["p"]) for r in deltas.select(totals.partition_of.alias("p")).distinct().collect()}
+        if touched:
+            totals.commit(apply_deltas(totals.read(touched), deltas, keys), touched, batch_id)
 
     query = (
-        version_changes(feed).writeStream.foreachBatch(apply_batch)
+        feed.writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
@@ -184,21 +118,18 @@ def _run(feed: DataFrame, table: PartitionedVersionedTable, checkpoint: str, key
 
 
 def run_monthly_market_revenue_stream(spark: SparkSession, feed: DataFrame, star: Star, base: str) -> DataFrame:
-    """Stream the feed into the monthly market mart stored under ``base``; return the mart.
-
-    The stored mart is partitioned by calendar month, so a batch rewrites only the months it changes.
-    """
+    """Stream the feed into the monthly market mart stored under ``base``; return the mart."""
     keys = ["year", "month", "month_name", "market"]
-    schema = T.StructType(MART_KEYS.fields + TOTALS_FIELDS)
+    schema = T.StructType(MART_KEYS + TOTALS_FIELDS)
     month = (F.col("year") * 100 + F.col("month")).cast("long")
-    table = PartitionedVersionedTable(spark, join_path(base, "table"), schema, month)
+    totals = PartitionedVersionedTable(spark, join_path(base, "mart"), schema, month)
+    items = current_table(spark, join_path(base, "items"))
 
     def attach(changes: DataFrame) -> DataFrame:
         return star.joined("location", "date", fact=changes)
 
-    _run(feed, table, join_path(base, "checkpoint"), keys, attach)
-    stored = table.read()
-    return stored.select(
+    _run(feed, items, totals, join_path(base, "checkpoint"), keys, attach)
+    return totals.read().select(
         "year", "month", "month_name", "market",
         F.when(F.col("nonnull") > 0, F.col("revenue")).cast(MONEY).alias("tot_revenue"),
         F.col("orders").alias("tot_orders"),
@@ -207,18 +138,14 @@ def run_monthly_market_revenue_stream(spark: SparkSession, feed: DataFrame, star
 
 def run_customer_revenue_stream(spark: SparkSession, feed: DataFrame, base: str,
                                 buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
-    """Stream the feed into per-customer revenue and order counts stored under ``base``.
-
-    The stored table is split into hash buckets of the customer key; a batch rewrites only the buckets
-    of the customers it changes.
-    """
+    """Stream the feed into per-customer revenue and order counts stored under ``base``."""
     keys = ["customer_key"]
     schema = T.StructType([T.StructField("customer_key", T.LongType())] + TOTALS_FIELDS)
     bucket = F.pmod(F.xxhash64("customer_key"), F.lit(buckets)).cast("long")
-    table = PartitionedVersionedTable(spark, join_path(base, "table"), schema, bucket)
-    _run(feed, table, join_path(base, "checkpoint"), keys, lambda changes: changes)
-    stored = table.read()
-    return stored.select(
+    totals = PartitionedVersionedTable(spark, join_path(base, "customers"), schema, bucket)
+    items = current_table(spark, join_path(base, "items"))
+    _run(feed, items, totals, join_path(base, "checkpoint"), keys, lambda changes: changes)
+    return totals.read().select(
         "customer_key",
         F.when(F.col("nonnull") > 0, F.col("revenue")).cast(MONEY).alias("customer_revenues"),
         F.col("orders").alias("total_orders"),

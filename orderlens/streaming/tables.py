@@ -83,26 +83,38 @@ class PartitionedVersionedTable:
         value = log.agg(F.max("batch_id")).first()[0]
         return None if value is None else int(value)
 
-    def current_parts(self) -> dict[int, tuple[int, int]]:
-        """Partition value -> (batch id of its newest copy, rows in it).
+    def current_parts(self, as_of: int | None = None) -> dict[int, tuple[int, int]]:
+        """Partition value -> (batch id of its newest copy, rows in it), as of batch ``as_of``.
 
         One entry per partition value ever written (for order months, a few per year of data), so the
-        mapping is small and bounded by the calendar, not by the rows.
+        mapping is small and bounded by the calendar or the bucket count, not by the rows.
         """
         log = self._log()
         if log is None:
             return {}
-        newest = log.where(F.col("part").isNotNull()).groupBy("part").agg(
-            F.max(F.struct("batch_id", "rows")).alias("latest")
-        )
+        log = log.where(F.col("part").isNotNull())
+        if as_of is not None:
+            log = log.where(F.col("batch_id") <= as_of)
+        newest = log.groupBy("part").agg(F.max(F.struct("batch_id", "rows")).alias("latest"))
         return {int(r["part"]): (int(r["latest"]["batch_id"]), int(r["latest"]["rows"])) for r in newest.collect()}
 
+    def parts_written(self, batch_id: int) -> set[int]:
+        """The partitions that batch ``batch_id`` replaced."""
+        log = self._log()
+        if log is None:
+            return set()
+        rows = log.where((F.col("batch_id") == batch_id) & F.col("part").isNotNull()).select("part").collect()
+        return {int(r["part"]) for r in rows}
+
     def _part_path(self, batch_id: int, part: int) -> str:
         return join_path(self.path, f"batch={batch_id}", f"part={part}")
 
-    def read(self, parts: set[int] | None = None) -> DataFrame:
-        """The newest committed copy of the given partitions (all when ``parts`` is None)."""
-        current = self.current_parts()
+    def read(self, parts: set[int] | None = None, as_of: int | None = None) -> DataFrame:
+        """The newest copy, committed by batch ``as_of`` or earlier, of the given partitions.
+
+        All partitions when ``parts`` is None; the latest commit when ``as_of`` is None.
+        """
+        current = self.current_parts(as_of)
         paths = [
             self._part_path(batch, part)
             for part, (batch, rows) in sorted(current.items())
@@ -118,7 +130,9 @@ class PartitionedVersionedTable:
         Partitions in ``parts`` that receive no rows are recorded as empty.
         """
         batch_dir = join_path(self.path, f"batch={batch_id}")
-        data = rows.withColumn("part", self.partition_of).repartition("part")
+        # Rebalance by partition value: adaptive execution splits a large partition over several
+        # tasks and merges small ones, so a busy month neither lands in one task nor in many tiny files.
+        data = rows.withColumn("part", self.partition_of).hint("rebalance", "part")
         data.write.mode("overwrite").partitionBy("part").parquet(batch_dir)
         try:
             written = self.spark.read.parquet(batch_dir).groupBy("part").agg(F.count(F.lit(1)).alias("n"))

@@ -49,26 +49,40 @@ def current_table(spark: SparkSession, table_path: str) -> PartitionedVersionedT
     return PartitionedVersionedTable(spark, table_path, FACT_ORDER_ITEM, order_month())
 
 
-def merge_into(table: PartitionedVersionedTable, batch: DataFrame, batch_id: int) -> None:
+def touched_months(table: PartitionedVersionedTable, batch: DataFrame) -> set[int]:
+    """Order months a batch changes: its own rows' months, plus every month holding a row of an
+    order the batch touches (the batch's orders and the orders of older versions of its items).
+
+    All items of every touched order therefore lie in touched months, so per-order figures computed
+    from those months alone are complete.  The lookups are semi-joins that read only the id and date
+    columns of the current table; the returned set is bounded by the calendar.
+    """
+    month = order_month().alias("m")
+    months = {int(r["m"]) for r in batch.select(month).distinct().collect()}
+    if not months:
+        return months
+    existing = table.read().select("order_item_id", "order_id", "order_date_key")
+    older = existing.join(batch.select("order_item_id").distinct(), "order_item_id", "left_semi")
+    orders = batch.select("order_id").unionByName(older.select("order_id")).distinct()
+    related = existing.join(orders, "order_id", "left_semi")
+    months |= {int(r["m"]) for r in related.select(month).distinct().collect()}
+    return months
+
+
+def merge_into(table: PartitionedVersionedTable, batch: DataFrame, batch_id: int) -> set[int]:
     """Merge one batch into the current table, rewriting only the order months it touches.
 
-    Touched months are the months of the batch's rows and the months that hold an older version of
-    one of its items (found by a semi-join that reads only the item id and order date columns), so an
-    item whose newer version moved to another month leaves no stale copy behind.  The month lists
-    are bounded by the calendar.
+    Returns the months batch ``batch_id`` replaced (also when it had been committed before, so a
+    replayed batch reports the same months).  An item whose newer version moved to another month
+    leaves no stale copy behind, because the month of its older version is touched too.
     """
     latest = table.latest_batch()
     if latest is not None and batch_id <= latest:
-        return
-    month = order_month().alias("m")
-    batch_months = {int(r["m"]) for r in batch.select(month).distinct().collect()}
-    if not batch_months:
-        return
-    ids = batch.select("order_item_id").distinct()
-    existing = table.read().select("order_item_id", "order_date_key")
-    moved = {int(r["m"]) for r in existing.join(ids, "order_item_id", "left_semi").select(month).distinct().collect()}
-    touched = batch_months | moved
-    table.commit(merge_latest(table.read(touched), batch), touched, batch_id)
+        return table.parts_written(batch_id)
+    touched = touched_months(table, batch)
+    if touched:
+        table.commit(merge_latest(table.read(touched), batch), touched, batch_id)
+    return touched
 
 
 def run_upsert(spark: SparkSession, feed: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
