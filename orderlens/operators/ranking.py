@@ -2,25 +2,50 @@
 
 A window ``PARTITION BY customer ORDER BY total`` sorts every row of a customer in one task.  When
 one customer holds a large share of all orders, that task holds the same share of the data.  The
-ranking here is built instead from the group's *distinct values*:
+ranking here never puts more than a bounded number of rows into one window partition:
 
-1. count rows per (group, value) - a map-side combined aggregation;
-2. over those distinct values, a running count gives the number of rows ordered strictly before
-   each value, so ``rank = 1 + before``;
-3. the result is joined back to the rows on (group, value); for ``row_number`` the rows that tie on
-   one value are numbered among themselves and offset by ``before``.
+* ``rank = 1 + (rows of the group ordered strictly before the value)``.  The count of rows before a
+  value is assembled from two prefix sums: over the group's *value slices* (fixed-width ranges of the
+  value, so one slice row per occupied range) and, inside a slice, over its distinct values (at most
+  ``slice_width / 0.01`` of them for money).  Both windows are bounded by the value range, not by the
+  number of rows.
+* For ``row_number`` the rows that tie on one value are numbered among themselves the same way,
+  in slices of the tie-breaker (an id column): a prefix over the id slices of the tie, plus the
+  position inside the slice, so a slice holds at most ``id_slice_width`` ids.
 
-Only the distinct values of a group pass through one task in step 2, and a join on (group, value)
-spreads a large group over many keys (adaptive execution splits any key that is still skewed).
+All counts are map-side combined aggregations, and the results are attached with equi-joins on
+(group, value) or (group, value, id slice), which adaptive execution splits if a key is still skewed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Width of a value slice (in the value's units: 100.00 of money holds at most 10,000 cent values).
+VALUE_SLICE_WIDTH = Decimal("100")
+#: Width of an id slice for numbering tied rows.
+ID_SLICE_WIDTH = 65536
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    renamed = right.select(*[F.col(c).alias(f"__j_{c}") for c in keys], *[c for c in right.columns if c not in keys])
+    cond = [F.col(c).eqNullSafe(F.col(f"__j_{c}")) for c in keys]
+    return left.join(renamed, on=cond, how="inner").drop(*[f"__j_{c}" for c in keys])
+
+
+def _ordered(col: Column, ascending: bool) -> Column:
+    return col.asc_nulls_last() if ascending else col.desc_nulls_first()
+
+
+def _exclusive_prefix(df: DataFrame, partition: Sequence[str], order: Sequence[Column], count_col: str,
+                      out_col: str) -> DataFrame:
+    w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return df.withColumn(out_col, F.coalesce(F.sum(count_col).over(w), F.lit(0)))
+
 
 def rank_within_groups(
     df: DataFrame,
@@ -29,36 +54,45 @@ def rank_within_groups(
     rank_col: str,
     ascending: bool = True,
     method: str = "rank",
-    tie_breakers: Sequence[Column] = (),
+    tie_breaker: str | None = None,
+    value_slice_width: Decimal | int = VALUE_SLICE_WIDTH,
+    id_slice_width: int = ID_SLICE_WIDTH,
 ) -> DataFrame:
     """Add ``rank_col`` ranking ``value_col`` within ``group_cols``.
 
     Ascending order puts NULL values after every number; descending order puts them first.  NULL
-    values tie with each other.  ``method`` is ``"rank"`` (ties share a rank, gaps follow) or
-    ``"row_number"`` (ties numbered consecutively, in ``tie_breakers`` order).  NULL group keys form
-    their own group.
+    values tie with each other, and NULL group keys form their own group.  ``method`` is ``"rank"``
+    (ties share a rank, gaps follow) or ``"row_number"`` (ties numbered consecutively by the integral
+    ``tie_breaker`` column, ascending).
     """
     if method not in ("rank", "row_number"):
         raise ValueError(f"unknown ranking method {method!r}")
-    keys = list(group_cols) + [value_col]
-    renamed = {c: f"__rk_{i}" for i, c in enumerate(keys)}
-    value = F.col(renamed[value_col])
-    value_order = value.asc_nulls_last() if ascending else value.desc_nulls_first()
-
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rk_rows"))
-    counts = counts.select(*[F.col(c).alias(renamed[c]) for c in keys], "__rk_rows")
-    before_w = (
-        Window.partitionBy(*[renamed[c] for c in group_cols])
-        .orderBy(value_order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    counts = counts.withColumn("__rk_before", F.coalesce(F.sum("__rk_rows").over(before_w), F.lit(0)))
-
-    cond = [F.col(c).eqNullSafe(F.col(renamed[c])) for c in keys]
-    joined = df.join(counts.drop("__rk_rows"), on=cond, how="inner")
+    if method == "row_number" and tie_breaker is None:
+        raise ValueError("row_number needs an integral tie_breaker column")
+    groups = list(group_cols)
+    value = F.col(value_col)
+    vslice = F.floor(value / F.lit(Decimal(str(value_slice_width)))).alias("__vslice")
+
+    counts = df.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("__n")).withColumn("__vslice", vslice)
+    slices = counts.groupBy(*groups, "__vslice").agg(F.sum("__n").alias("__slice_n"))
+    slices = _exclusive_prefix(slices, groups, [_ordered(F.col("__vslice"), ascending)], "__slice_n", "__before_slice")
+    counts = _exclusive_prefix(counts, groups + ["__vslice"], [_ordered(value, ascending)], "__n", "__before_value")
+    counts = _null_safe_join(counts, slices.drop("__slice_n"), groups + ["__vslice"])
+    counts = counts.select(*groups, value_col, (F.col("__before_slice") + F.col("__before_value")).alias("__before"))
+
+    ranked = _null_safe_join(df, counts, groups + [value_col])
     if method == "rank":
-        rank = F.col("__rk_before") + 1
-    else:
-        tie_w = Window.partitionBy(*keys).orderBy(*(list(tie_breakers) or [F.lit(0)]))
-        rank = F.col("__rk_before") + F.row_number().over(tie_w)
-    return joined.withColumn(rank_col, rank.cast("int")).drop(*renamed.values(), "__rk_before")
+        rank = F.col("__before") + 1
+        return ranked.withColumn(rank_col, rank.cast("int")).drop("__before")
+
+    tie_keys = groups + [value_col]
+    idslice = F.floor(F.col(tie_breaker) / F.lit(id_slice_width))
+    ranked = ranked.withColumn("__idslice", idslice)
+    tie_slices = ranked.groupBy(*tie_keys, "__idslice").agg(F.count(F.lit(1)).alias("__tie_n"))
+    tie_slices = _exclusive_prefix(tie_slices, tie_keys, [F.col("__idslice").asc_nulls_last()], "__tie_n",
+                                   "__before_tie")
+    within = Window.partitionBy(*tie_keys, "__idslice").orderBy(F.col(tie_breaker).asc_nulls_last())
+    ranked = ranked.withColumn("__tie_pos", F.row_number().over(within))
+    ranked = _null_safe_join(ranked, tie_slices.drop("__tie_n"), tie_keys + ["__idslice"])
+    rank = F.col("__before") + F.col("__before_tie") + F.col("__tie_pos")
+    return ranked.withColumn(rank_col, rank.cast("int")).drop("__before", "__idslice", "__before_tie", "__tie_pos")

@@ -2,9 +2,14 @@
 
 A customer's items ordered by date form a long sequence when the customer is large (a wholesale
 customer may hold a large share of all rows).  A window partitioned by customer would put that whole
-sequence in one task.  Both helpers split the sequence into segments (one per customer and day),
-work inside each segment, and connect segments through a small per-segment table whose window runs
-over at most one row per day of the customer.
+sequence in one task.  The helpers here cut a sequence into pieces whose size has a fixed bound and
+connect the pieces through small tables:
+
+* the running total sums per (customer, day) first and runs over at most one row per day;
+* the previous item is looked up inside *slices* - (customer, day, item-id range of fixed width) - so
+  a slice holds at most ``slice_width`` item ids; the first item of a slice takes the last item of the
+  previous slice of the same day (a window over the day's slices), and the first slice of a day takes
+  the last item of the customer's previous day (a window over the customer's days).
 """
 
 from __future__ import annotations
@@ -14,6 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Item ids per slice of a customer's day.
+SLICE_WIDTH = 65536
+
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     renamed = right.select(*[F.col(c).alias(f"__seg_{c}") for c in keys],
@@ -43,22 +51,36 @@ def previous_in_sequence(
     order_within: Sequence[str],
     value_col: str,
     out_col: str,
+    slice_width: int = SLICE_WIDTH,
 ) -> DataFrame:
     """Add ``out_col``: ``value_col`` of the preceding row within the group.
 
-    Rows are ordered by ``segment_col`` and then ``order_within``.  The first row of a segment takes
-    the last row of the group's previous segment; the group's first row gets NULL.
+    Rows are ordered by ``segment_col`` and then ``order_within``, whose first column must be an
+    integral id.  The group's first row gets NULL.
     """
-    seg_keys = [group_col, segment_col]
-    inner = Window.partitionBy(*seg_keys).orderBy(*order_within)
-    rows = df.withColumn("__seq_pos", F.row_number().over(inner)).withColumn(
-        "__seq_lag", F.lag(value_col).over(inner)
-    )
+    first = order_within[0]
+    slice_keys = [group_col, segment_col, "__slice"]
+    rows = df.withColumn("__slice", F.floor(F.col(first) / F.lit(slice_width)))
+    inside = Window.partitionBy(*slice_keys).orderBy(*order_within)
+    rows = rows.withColumn("__pos", F.row_number().over(inside)).withColumn("__lag", F.lag(value_col).over(inside))
+
     order_struct: Column = F.struct(*order_within)
-    last = df.groupBy(*seg_keys).agg(F.max_by(value_col, order_struct).alias("__seq_last"))
+    slices = rows.groupBy(*slice_keys).agg(F.max_by(value_col, order_struct).alias("__slice_last"))
+    day = Window.partitionBy(group_col, segment_col).orderBy(F.col("__slice").asc_nulls_first())
+    slices = slices.withColumn("__slice_pos", F.row_number().over(day)).withColumn(
+        "__prev_slice_last", F.lag("__slice_last").over(day)
+    )
+    days = slices.groupBy(group_col, segment_col).agg(
+        F.max_by("__slice_last", F.col("__slice")).alias("__day_last")
+    )
     across = Window.partitionBy(group_col).orderBy(segment_col)
-    last = last.withColumn("__seq_prev_last", F.lag("__seq_last").over(across)).drop("__seq_last")
-    out = _null_safe_join(rows, last, seg_keys)
+    days = days.withColumn("__prev_day_last", F.lag("__day_last").over(across)).drop("__day_last")
+    slices = _null_safe_join(slices, days, [group_col, segment_col]).select(
+        *slice_keys,
+        F.when(F.col("__slice_pos") == 1, F.col("__prev_day_last")).otherwise(F.col("__prev_slice_last"))
+        .alias("__prev_slice"),
+    )
+    out = _null_safe_join(rows, slices, slice_keys)
     return out.withColumn(
-        out_col, F.when(F.col("__seq_pos") == 1, F.col("__seq_prev_last")).otherwise(F.col("__seq_lag"))
-    ).drop("__seq_pos", "__seq_lag", "__seq_prev_last")
+        out_col, F.when(F.col("__pos") == 1, F.col("__prev_slice")).otherwise(F.col("__lag"))
+    ).drop("__slice", "__pos", "__lag", "__prev_slice")

@@ -29,7 +29,7 @@ def customer_order_row_numbers(star: Star) -> DataFrame:
     totals = customer_order_totals(star, "total_sales")
     return rank_within_groups(
         totals, ["customer_key"], "total_sales", "customer_ranking",
-        ascending=True, method="row_number", tie_breakers=[F.col("order_id")],
+        ascending=True, method="row_number", tie_breaker="order_id",
     )
 
 
