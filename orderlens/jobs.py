@@ -26,7 +26,7 @@ from orderlens.plans import (
     timeseries,
 )
 from orderlens import streaming
-from orderlens.session import output_path
+from orderlens.session import run_output_path
 from orderlens.sources.star import Star
 
 
@@ -286,7 +286,7 @@ def late_definition_reconciliation(spark: SparkSession, folder: str) -> DataFram
 
 def star_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
     report = integrity.star_integrity_checks(_star(spark, folder))
-    return write_table(report, output_path(spark, folder, "star_integrity_checks"))
+    return write_table(report, run_output_path(spark, folder, "star_integrity_checks"))
 
 
 # Monthly dashboards.
@@ -393,7 +393,7 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_delivery_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     scores = risk_model.late_delivery_risk_model(_star(spark, folder))
-    return write_table(scores, output_path(spark, folder, "late_delivery_risk_scores"))
+    return write_table(scores, run_output_path(spark, folder, "late_delivery_risk_scores"))
 
 
 def upsert_order_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@
 * :func:`snapshot` stores a result once (a reliable checkpoint in the cluster's shared checkpoint
   folder) and publishes it under a name; later reads reuse the stored rows without recomputing, and
   the rows survive the loss of the executors that computed them.
-* :func:`write_table` writes a result as Parquet at a given path and reads it back.
+* :func:`write_table` writes a result as a new Parquet table at a given path and reads it back.
 """
 
 from __future__ import annotations
@@ -35,8 +35,11 @@ def snapshot(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite Parquet table ``path`` with ``df`` and return a DataFrame reading it."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a new Parquet table at ``path`` and return a DataFrame reading it.
+
+    The path must not exist yet: a table is never overwritten, so no earlier result is deleted.
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -8,6 +8,8 @@ so that a command-line run gets them without extra flags.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -72,7 +74,7 @@ def join_path(root: str, *parts: str) -> str:
 
 #: Storage layout of the jobs' result tables and stream state; a new layout gets new folders, so a
 #: job never resumes state written in an older layout.
-LAYOUT_VERSION = "layout3"
+LAYOUT_VERSION = "layout4"
 
 
 def output_path(spark: SparkSession, source_folder: str, name: str) -> str:
@@ -83,3 +85,13 @@ def output_path(spark: SparkSession, source_folder: str, name: str) -> str:
     """
     tag = hashlib.sha1(source_folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return join_path(checkpoint_root(spark), "orderlens", LAYOUT_VERSION, name, tag)
+
+
+def run_output_path(spark: SparkSession, source_folder: str, name: str) -> str:
+    """A fresh folder for one run's result table, under :func:`output_path`.
+
+    Each run writes its own folder (named by UTC time and a random suffix), so no run replaces or
+    deletes another run's result.
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
+    return join_path(output_path(spark, source_folder, name), f"run={stamp}-{uuid.uuid4().hex[:8]}")

@@ -1,59 +1,28 @@
-"""Parquet tables that a streaming job replaces once per micro-batch, with a commit log.
-
-:class:`VersionedTable` writes a complete new version per micro-batch under
-``<path>/version=<batch id>`` and then appends the batch id to ``<path>/_commits``; readers take the
-highest committed version.  It suits small tables (a monthly mart, per-customer totals).
-
-:class:`PartitionedVersionedTable` is for large tables: rows are grouped by a partition value (for
-the current order items, the order month), and a micro-batch rewrites only the partitions it touches
-under ``<path>/batch=<id>/``.  The commit log records, per batch, which partitions it wrote and how
-many rows each holds; a reader assembles the table from the newest committed copy of every
-partition.  In both tables a batch that stopped half-way is invisible, and a replayed batch either
-finds its id committed (and does nothing) or rewrites its own uncommitted files.
+"""A Parquet table whose partitions a streaming job replaces one micro-batch at a time.
+
+Rows are grouped by a partition value (for the current order items, the order month), and a
+micro-batch writes new copies of only the partitions it touches, under
+``<path>/batch=<id>/attempt=<unique id>/part=<value>``.  A commit log (``<path>/_commits``) then
+records, per batch, the attempt and the partitions it wrote with their row counts; a reader assembles
+the table from the newest committed copy of every partition.
+
+Nothing is ever overwritten or deleted: a batch that stopped half-way leaves an attempt folder that
+no commit names, so readers never see it, and a replayed batch writes a fresh attempt.  A batch whose
+id is already committed is not applied again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.session import join_path
 
 
-class VersionedTable:
-    """Versioned Parquet table at ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.commits = join_path(self.path, "_commits")
-
-    def latest_version(self) -> int | None:
-        """Highest committed batch id, or None before the first commit."""
-        try:
-            log = self.spark.read.schema("batch_id long").json(self.commits)
-        except AnalysisException:
-            return None
-        value = log.agg(F.max("batch_id")).first()[0]
-        return None if value is None else int(value)
-
-    def version_path(self, version: int) -> str:
-        return join_path(self.path, f"version={version}")
-
-    def read(self) -> DataFrame | None:
-        """The latest committed version, or None when nothing was committed yet."""
-        version = self.latest_version()
-        return None if version is None else self.spark.read.parquet(self.version_path(version))
-
-    def commit(self, df: DataFrame, batch_id: int) -> None:
-        """Write ``df`` as version ``batch_id`` and record the commit."""
-        df.write.mode("overwrite").parquet(self.version_path(batch_id))
-        marker = self.spark.createDataFrame([(batch_id,)], "batch_id long")
-        marker.coalesce(1).write.mode("append").json(self.commits)
-
-
 class PartitionedVersionedTable:
     """A Parquet table of ``schema`` whose partitions are replaced independently, one batch at a time.
 
@@ -61,9 +30,9 @@ class PartitionedVersionedTable:
     data columns, so the value is never stored apart from the row.
     """
 
-    LOG_SCHEMA = "batch_id long, part long, rows long"
+    LOG_SCHEMA = "batch_id long, attempt string, part long, rows long"
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_of):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_of: Column):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
@@ -77,14 +46,15 @@ class PartitionedVersionedTable:
             return None
 
     def latest_batch(self) -> int | None:
+        """Highest committed batch id, or None before the first commit."""
         log = self._log()
         if log is None:
             return None
         value = log.agg(F.max("batch_id")).first()[0]
         return None if value is None else int(value)
 
-    def current_parts(self, as_of: int | None = None) -> dict[int, tuple[int, int]]:
-        """Partition value -> (batch id of its newest copy, rows in it), as of batch ``as_of``.
+    def current_parts(self, as_of: int | None = None) -> dict[int, tuple[int, str, int]]:
+        """Partition value -> (batch id, attempt, rows) of its newest copy as of batch ``as_of``.
 
         One entry per partition value ever written (for order months, a few per year of data), so the
         mapping is small and bounded by the calendar or the bucket count, not by the rows.
@@ -95,8 +65,11 @@ class PartitionedVersionedTable:
         log = log.where(F.col("part").isNotNull())
         if as_of is not None:
             log = log.where(F.col("batch_id") <= as_of)
-        newest = log.groupBy("part").agg(F.max(F.struct("batch_id", "rows")).alias("latest"))
-        return {int(r["part"]): (int(r["latest"]["batch_id"]), int(r["latest"]["rows"])) for r in newest.collect()}
+        newest = log.groupBy("part").agg(F.max(F.struct("batch_id", "attempt", "rows")).alias("latest"))
+        return {
+            int(r["part"]): (int(r["latest"]["batch_id"]), r["latest"]["attempt"], int(r["latest"]["rows"]))
+            for r in newest.collect()
+        }
 
     def parts_written(self, batch_id: int) -> set[int]:
         """The partitions that batch ``batch_id`` replaced."""
@@ -106,8 +79,8 @@ class PartitionedVersionedTable:
         rows = log.where((F.col("batch_id") == batch_id) & F.col("part").isNotNull()).select("part").collect()
         return {int(r["part"]) for r in rows}
 
-    def _part_path(self, batch_id: int, part: int) -> str:
-        return join_path(self.path, f"batch={batch_id}", f"part={part}")
+    def _attempt_dir(self, batch_id: int, attempt: str) -> str:
+        return join_path(self.path, f"batch={batch_id}", f"attempt={attempt}")
 
     def read(self, parts: set[int] | None = None, as_of: int | None = None) -> DataFrame:
         """The newest copy, committed by batch ``as_of`` or earlier, of the given partitions.
@@ -116,8 +89,8 @@ class PartitionedVersionedTable:
         """
         current = self.current_parts(as_of)
         paths = [
-            self._part_path(batch, part)
-            for part, (batch, rows) in sorted(current.items())
+            join_path(self._attempt_dir(batch, attempt), f"part={part}")
+            for part, (batch, attempt, rows) in sorted(current.items())
             if rows > 0 and (parts is None or part in parts)
         ]
         if not paths:
@@ -129,17 +102,18 @@ class PartitionedVersionedTable:
 
         Partitions in ``parts`` that receive no rows are recorded as empty.
         """
-        batch_dir = join_path(self.path, f"batch={batch_id}")
+        attempt = uuid.uuid4().hex
+        attempt_dir = self._attempt_dir(batch_id, attempt)
         # Rebalance by partition value: adaptive execution splits a large partition over several
         # tasks and merges small ones, so a busy month neither lands in one task nor in many tiny files.
         data = rows.withColumn("part", self.partition_of).hint("rebalance", "part")
-        data.write.mode("overwrite").partitionBy("part").parquet(batch_dir)
+        data.write.mode("errorifexists").partitionBy("part").parquet(attempt_dir)
         try:
-            written = self.spark.read.parquet(batch_dir).groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+            written = self.spark.read.parquet(attempt_dir).groupBy("part").agg(F.count(F.lit(1)).alias("n"))
             counts = {int(r["part"]): int(r["n"]) for r in written.collect()}
         except AnalysisException:
             counts = {}
-        entries = [(batch_id, part, counts.get(part, 0)) for part in sorted(parts | set(counts))]
-        entries.append((batch_id, None, 0))
+        entries = [(batch_id, attempt, part, counts.get(part, 0)) for part in sorted(parts | set(counts))]
+        entries.append((batch_id, attempt, None, 0))
         log = self.spark.createDataFrame(entries, self.LOG_SCHEMA)
         log.coalesce(1).write.mode("append").json(self.commits)

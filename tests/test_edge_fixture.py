@@ -63,7 +63,7 @@ def _write(spark, folder, fact_rows):
         "dim_date": _dates(),
     }
     for name, rows in tables.items():
-        spark.createDataFrame(rows, TABLES[name]).coalesce(1).write.mode("overwrite").parquet(
+        spark.createDataFrame(rows, TABLES[name]).coalesce(1).write.parquet(
             os.path.join(folder, f"{name}.parquet")
         )
 

@@ -98,7 +98,7 @@ def test_merge_rewrites_only_touched_months_and_follows_moved_items(spark):
     assert set(table.current_parts()) == {202201, 202202, 202203}
     second = spark.createDataFrame([row(101, 20220220, "11.00", 9), row(401, 20220220, "40.00", 9)], FACT_ORDER_ITEM)
     merge_into(table, second, 1)
-    parts = table.current_parts()
+    parts = {part: (batch, rows) for part, (batch, _, rows) in table.current_parts().items()}
     assert parts[202203] == (0, 1)
     assert parts[202201] == (1, 0) and parts[202202] == (1, 3)
     current = {r["order_item_id"]: r["sales"] for r in table.read().collect()}
