@@ -40,19 +40,25 @@ def customer_order_ranks(star: Star) -> DataFrame:
 
 
 def customer_smallest_orders(star: Star, n: int = 3, total_col: str = "total_sales",
-                             rank_col: str = "customer_ranking") -> DataFrame:
-    """Each customer's orders whose ascending revenue rank is at most ``n`` (ties kept)."""
+                             rank_col: str = "customer_ranking", descending: bool = False) -> DataFrame:
+    """Each customer's orders whose revenue rank is at most ``n`` (ties kept).
+
+    The rank is ascending (smallest orders first), as the worksheets compute their "top" orders;
+    ``descending=True`` gives the largest orders instead (NULL totals first).
+    """
     totals = customer_order_totals(star, total_col)
-    return top_n_per_group(
-        totals, ["customer_key"], [F.col(total_col).asc_nulls_last()], n, rank_col, method="rank"
-    )
+    order = F.col(total_col).desc_nulls_first() if descending else F.col(total_col).asc_nulls_last()
+    return top_n_per_group(totals, ["customer_key"], [order], n, rank_col, method="rank")
 
 
-def top_products_per_country(star: Star, n: int = 5) -> DataFrame:
-    """Highest-revenue product names per order country, ties kept; the country is output as market."""
+def top_products_per_country(star: Star, n: int = 5, geography: str = "order_country") -> DataFrame:
+    """Highest-revenue product names per order country, ties kept; the place is output as market.
+
+    ``geography="market"`` ranks within the location's market instead of its country.
+    """
     pre = star.fact.groupBy("order_location_key", "product_key").agg(F.sum("sales").alias("s"))
     joined = star.joined("location", "product", fact=pre)
-    per = joined.groupBy(F.col("order_country").alias("market"), "product_name").agg(
+    per = joined.groupBy(F.col(geography).alias("market"), "product_name").agg(
         money_sum("s").alias("total_revenue")
     )
     return top_n_per_group(per, ["market"], [F.col("total_revenue").desc_nulls_first()], n, "ranking", "rank")
@@ -76,10 +82,14 @@ def _country_mode_revenue(star: Star, name: str) -> DataFrame:
     return joined.groupBy("order_country", "shipping_mode").agg(money_sum("sales").alias(name))
 
 
-def countries_per_shipping_mode(star: Star, n: int = 3) -> DataFrame:
-    """The ``n`` lowest-revenue countries per shipping mode (NULL last; ties by country)."""
+def countries_per_shipping_mode(star: Star, n: int = 3, ascending: bool = True) -> DataFrame:
+    """The ``n`` lowest-revenue countries per shipping mode (NULL last; ties by country).
+
+    ``ascending=False`` gives the highest-revenue countries (NULL first).
+    """
     per = _country_mode_revenue(star, "total_revenues")
-    order = [F.col("total_revenues").asc_nulls_last(), F.col("order_country")]
+    revenue = F.col("total_revenues")
+    order = [revenue.asc_nulls_last() if ascending else revenue.desc_nulls_first(), F.col("order_country")]
     return top_n_per_group(per, ["shipping_mode"], order, n, "revenue_ranks", "row_number")
 
 
@@ -91,12 +101,15 @@ def top_shipping_modes_per_country(star: Star, n: int = 3) -> DataFrame:
     )
 
 
-def country_year_product_leaderboard(star: Star, n: int = 5) -> DataFrame:
-    """The ``n`` best (product name, category) pairs per country and year, sorted for display."""
+def country_year_product_leaderboard(star: Star, n: int = 5, geography: str = "order_country") -> DataFrame:
+    """The ``n`` best (product name, category) pairs per country and year, sorted for display.
+
+    ``geography="market"`` builds the leaderboard per market instead of per country.
+    """
     pre = star.fact.groupBy("order_location_key", "order_date_key", "product_key").agg(F.sum("sales").alias("s"))
     joined = star.joined("location", "date", "product", fact=pre)
     per = joined.groupBy(
-        F.col("order_country").alias("market"), "year", "product_name", "category_key"
+        F.col(geography).alias("market"), "year", "product_name", "category_key"
     ).agg(money_sum("s").alias("total_revenue"))
     order = [
         F.col("total_revenue").desc_nulls_first(),

@@ -12,11 +12,11 @@ calendar-order reading.  Months without rows are absent, so lags and frames step
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from orderlens.functions import duck
-from orderlens.functions.numeric import MONEY, MONEY_DIFF, money_sum, ratio2
+from orderlens.functions.numeric import MONEY, money_sum, ratio2
 from orderlens.operators.windows import difference, ordered, previous, rolling_mean2, rolling_sum, running_sum
 from orderlens.plans.mart import monthly_market_revenue_frame
 from orderlens.sources.star import Star
@@ -42,8 +42,11 @@ def country_running_revenue(star: Star) -> DataFrame:
     )
 
 
-def country_mom_growth(star: Star) -> DataFrame:
-    """Change from the country's previous month with rows, and growth in percent (calendar order)."""
+def country_mom_growth(star: Star, scale: int = 100) -> DataFrame:
+    """Change from the country's previous month with rows, and growth (calendar order).
+
+    Growth is ``scale * change / previous``: a percentage by default, a fraction with ``scale=1``.
+    """
     m = _country_months(star)
     w = ordered(["order_country"], ["year", "month"])
     prev = previous("monthly_revenue", w)
@@ -53,23 +56,26 @@ def country_mom_growth(star: Star) -> DataFrame:
         "monthly_revenue",
         prev.alias("previous_month_revenue"),
         diff.alias("revenue_difference"),
-        ratio2(diff * 100, prev).alias("mom_growth_percentage"),
+        ratio2(diff * scale, prev).alias("mom_growth_percentage"),
     )
 
 
-def _name_order() -> Window:
-    return ordered(["market"], ["year", "month_name"])
+def _market_order(month_order: str) -> WindowSpec:
+    """A market's months by year, then month name (``"name"``, as the worksheets) or number (``"calendar"``)."""
+    if month_order not in ("name", "calendar"):
+        raise ValueError(f"unknown month order {month_order!r}")
+    return ordered(["market"], ["year", "month_name" if month_order == "name" else "month"])
 
 
-def market_rolling_revenue(mart: DataFrame, rows: int = 3) -> DataFrame:
+def market_rolling_revenue(mart: DataFrame, rows: int = 3, month_order: str = "name") -> DataFrame:
     """Rolling sum of the mart's revenue over ``rows`` rows in year, month-name order."""
-    w = _name_order()
+    w = _market_order(month_order)
     return mart.select("year", "month_name", "market", rolling_sum("tot_revenue", w, rows).alias("rolling_revenue"))
 
 
-def market_growth_kpi(mart: DataFrame, rows: int = 3) -> DataFrame:
+def market_growth_kpi(mart: DataFrame, rows: int = 3, month_order: str = "name") -> DataFrame:
     """Previous value (0 when none), change, growth fraction and rolling sum, in month-name order."""
-    w = _name_order()
+    w = _market_order(month_order)
     prev = previous("tot_revenue", w, default=_zero()).cast(MONEY)
     diff = difference(F.col("tot_revenue"), prev)
     return mart.select(
@@ -81,12 +87,16 @@ def market_growth_kpi(mart: DataFrame, rows: int = 3) -> DataFrame:
     )
 
 
-def market_revenue_growth(mart: DataFrame) -> DataFrame:
-    """Previous value (0 when none), change (NULL on the first row) and growth fraction."""
-    w = _name_order()
+def market_revenue_growth(mart: DataFrame, month_order: str = "name", fill_previous: bool = False) -> DataFrame:
+    """Previous value (0 when none), change and growth fraction.
+
+    The change is NULL on a market's first row, as the worksheets compute it; ``fill_previous=True``
+    takes the missing previous value as 0 there too, so the first change equals the revenue.
+    """
+    w = _market_order(month_order)
     lagged = previous("tot_revenue", w)
     prev = F.coalesce(lagged, _zero()).cast(MONEY)
-    diff = difference(F.col("tot_revenue"), lagged)
+    diff = difference(F.col("tot_revenue"), prev if fill_previous else lagged)
     return mart.select(
         "market", "year", "month_name", "tot_revenue",
         prev.alias("previous_month_revenue"),
@@ -95,48 +105,52 @@ def market_revenue_growth(mart: DataFrame) -> DataFrame:
     )
 
 
-def market_running_revenue(mart: DataFrame) -> DataFrame:
+def market_running_revenue(mart: DataFrame, month_order: str = "name") -> DataFrame:
     """Running revenue per market in month-name order."""
-    w = _name_order()
+    w = _market_order(month_order)
     return mart.select(
         "market", "year", "month_name", F.col("tot_revenue").alias("revenue"),
         running_sum("tot_revenue", w, frame="rows").alias("running_market_revenue"),
     )
 
 
-def market_rolling_kpi(mart: DataFrame, rows: int = 3) -> DataFrame:
+def market_rolling_kpi(mart: DataFrame, rows: int = 3, month_order: str = "name") -> DataFrame:
     """Revenue beside its rolling sum; ``month`` holds the month name."""
-    w = _name_order()
+    w = _market_order(month_order)
     return mart.select(
         "market", "year", F.col("month_name").alias("month"), F.col("tot_revenue").alias("revenue"),
         rolling_sum("tot_revenue", w, rows).alias(f"{rows}_month_rolling_revenue"),
     )
 
 
-def market_moving_average(mart: DataFrame, rows: int = 3) -> DataFrame:
+def market_moving_average(mart: DataFrame, rows: int = 3, month_order: str = "name") -> DataFrame:
     """Revenue beside the exact mean of its trailing ``rows`` rows, rounded to cents."""
-    w = _name_order()
+    w = _market_order(month_order)
     return mart.select(
         "market", "year", F.col("month_name").alias("month"), F.col("tot_revenue").alias("revenue"),
         rolling_mean2("tot_revenue", w, rows).alias(f"{rows}_month_moving_avg"),
     )
 
 
-def market_trend_dashboard(mart: DataFrame) -> DataFrame:
-    """Growth fraction, running total and cumulative mean revenue, in month-name order."""
-    w = _name_order()
+def market_trend_dashboard(mart: DataFrame, month_order: str = "name", rows: int | None = None) -> DataFrame:
+    """Growth fraction, running total and mean revenue, in month-name order by default.
+
+    The mean is cumulative (``rows=None``), as the worksheets compute it; ``rows=3`` gives a trailing
+    three-row mean instead.
+    """
+    w = _market_order(month_order)
     prev = previous("tot_revenue", w, default=_zero())
     return mart.select(
         "market", "year", F.col("month_name").alias("month"), F.col("tot_revenue").alias("revenue"),
         ratio2(F.col("tot_revenue") - prev, prev).alias("growth_rate"),
         running_sum("tot_revenue", w, frame="rows").alias("running_total"),
-        rolling_mean2("tot_revenue", w, rows=None).alias("moving_average"),
+        rolling_mean2("tot_revenue", w, rows=rows).alias("moving_average"),
     )
 
 
 def market_trend_calendar(mart: DataFrame, rows: int = 3) -> DataFrame:
     """Previous month, change, growth, rolling and running revenue in true calendar order."""
-    w = ordered(["market"], ["year", "month"])
+    w = _market_order("calendar")
     prev = previous("tot_revenue", w)
     diff = difference(F.col("tot_revenue"), prev)
     return mart.select(

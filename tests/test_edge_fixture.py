@@ -183,3 +183,25 @@ def test_empty_fact(spark):
     assert jobs.order_item_count(spark, folder).first()[0] == 0
     assert jobs.revenue_by_status(spark, folder).count() == 0
     assert jobs.monthly_market_revenue(spark, folder).count() == 0
+
+
+def test_other_readings(spark, edge):
+    from orderlens.plans import mart, rankings, timeseries
+    from orderlens.sources.star import Star
+
+    star = Star.load(spark, edge)
+    monthly = mart.monthly_market_revenue_frame(star)
+    calendar = {(r["market"], r["month_name"]): r["running_market_revenue"]
+                for r in timeseries.market_running_revenue(monthly, month_order="calendar").collect()}
+    assert calendar[("Europe", "January")] == D("1500.00")
+    assert calendar[("Europe", "February")] == D("2000.00")
+    assert calendar[("Europe", "April")] == D("7000.00")
+    filled = {(r["market"], r["month_name"]): r["revenue_difference"]
+              for r in timeseries.market_revenue_growth(monthly, fill_previous=True).collect()}
+    assert filled[("Europe", "April")] == D("5000.00")
+    largest = rankings.customer_smallest_orders(star, n=1, descending=True)
+    # Order 106 has only a NULL sale, so its NULL total ranks first in descending order.
+    assert {(r["customer_key"], r["order_id"]) for r in largest.collect()} == {(1, 100), (2, 102), (2, 103), (3, 106)}
+    fraction = {(r["market"], r["month"]): r["mom_growth_percentage"]
+                for r in timeseries.country_mom_growth(star, scale=1).collect()}
+    assert fraction[("France", 2)] == D("-0.67")
