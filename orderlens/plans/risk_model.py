@@ -7,9 +7,10 @@ quantity and sales (log scale, with missing-value indicators).  Shipping days, t
 the load time are never used.  Rows whose shipment or location key is NULL or unknown fall into an
 "unknown" category and are still scored.
 
-The pipeline is Spark ML end to end: indexers and encoders are fitted with distributed aggregations,
-and logistic regression trains with tree-aggregated gradients, so nothing passes through the driver
-except the fitted coefficients.
+The pipeline is Spark ML end to end: the training rows are first reduced to weighted distinct feature
+combinations (one aggregation), indexers and encoders are fitted with distributed aggregations, and
+logistic regression trains with tree-aggregated gradients over the weighted combinations, so nothing
+passes through the driver except the fitted coefficients.
 """
 
 from __future__ import annotations
@@ -51,7 +52,8 @@ def features(star: Star) -> DataFrame:
         F.month(order_date).cast("double").alias("order_month"),
         F.dayofweek(order_date).cast("double").alias("weekday"),
         F.log1p(F.coalesce(F.col("order_item_quantity"), F.lit(0)).cast("double")).alias("log_quantity"),
-        F.log1p(F.greatest(F.coalesce(F.col("sales"), F.lit(0)).cast("double"), F.lit(0.0))).alias("log_sales"),
+        F.round(F.log1p(F.greatest(F.coalesce(F.col("sales"), F.lit(0)).cast("double"), F.lit(0.0))), 1)
+        .alias("log_sales"),
         F.col("order_item_quantity").isNull().cast("double").alias("quantity_missing"),
         F.col("sales").isNull().cast("double").alias("sales_missing"),
         F.col("late_delivery_risk").cast("double").alias("label"),
@@ -63,21 +65,31 @@ def pipeline() -> Pipeline:
     encoded = [f"{c}_vec" for c in CATEGORICAL]
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
+            StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep",
+                          stringOrderType="alphabetAsc"),
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
             VectorAssembler(inputCols=encoded + NUMERIC, outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=60, regParam=1e-4),
+            LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                               maxIter=60, regParam=1e-4),
         ]
     )
 
 
+def training_rows(star: Star) -> DataFrame:
+    """Distinct (features, label) combinations of the training orders, weighted by how often they occur.
+
+    Every feature is categorical or discrete (sales enter as log-sales rounded to 0.1), so logistic
+    regression on the weighted combinations optimises exactly the same objective as on the rows,
+    while each of its iterations reads a table whose size is bounded by the feature combinations
+    instead of by the fact rows.
+    """
+    rows = features(star).where(F.col("order_year").between(*TRAIN_YEARS) & F.col("label").isNotNull())
+    return rows.groupBy(*CATEGORICAL, *NUMERIC, "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
 def train(star: Star) -> PipelineModel:
     """Fit on orders placed in the training years whose flag is known."""
-    rows = features(star)
-    training = rows.where(
-        F.col("order_year").between(*TRAIN_YEARS) & F.col("label").isNotNull()
-    )
-    return pipeline().fit(training)
+    return pipeline().fit(training_rows(star))
 
 
 def score(model: PipelineModel, star: Star) -> DataFrame:
