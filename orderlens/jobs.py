@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators.catalog import write_table
 from orderlens.plans import (
     approx,
+    categories,
     customers,
     dashboards,
     delivery,
@@ -408,6 +409,16 @@ def customer_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
     return streaming.customer_revenue_stream(spark, folder)
 
 
+# Category and repeat-purchase reports.
+
+def monthly_category_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    return categories.monthly_category_kpi(_star(spark, folder))
+
+
+def customer_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return categories.customer_repeat_rate(_star(spark, folder))
+
+
 # Building blocks, one construct each.
 
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 
 from orderlens import jobs
 from orderlens.plans import (
+    categories,
     customers,
     dashboards,
     delivery,
@@ -107,6 +108,8 @@ CASES = [
     ("customer_lifetime_summary", jobs.customer_lifetime_summary, lifecycle.CUSTOMER_LIFETIME_SUMMARY_SQL),
     ("customer_cohort_month", jobs.customer_cohort_month, lifecycle.CUSTOMER_COHORT_MONTH_SQL),
     ("customer_cohort_retention", jobs.customer_cohort_retention, lifecycle.CUSTOMER_COHORT_RETENTION_SQL),
+    ("monthly_category_kpi", jobs.monthly_category_kpi, categories.MONTHLY_CATEGORY_KPI_SQL),
+    ("customer_repeat_rate", jobs.customer_repeat_rate, categories.CUSTOMER_REPEAT_RATE_SQL),
 ]
 
 
