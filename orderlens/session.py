@@ -48,6 +48,25 @@ def build_session(
     return builder.getOrCreate()
 
 
+def sizing_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024,
+                max_shuffle_partitions: int = 200_000) -> dict[str, str]:
+    """Shuffle and scan sizing for an input of ``input_bytes`` (the fact table's size on disk).
+
+    Scan splits and the adaptive target shuffle partition are set to ``target_partition_bytes`` and the
+    initial shuffle partition count to about one per target-sized slice of the input (Parquet expands
+    several times in memory, so this keeps tasks well inside executor memory); adaptive execution
+    then merges the partitions that turn out small.  For 100 TB this gives about 400,000 scan splits
+    and the capped 200,000 initial shuffle partitions.
+    """
+    partitions = max(8, min(max_shuffle_partitions, -(-input_bytes // target_partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and snapshots.
 

@@ -57,3 +57,13 @@ def test_format_money(spark):
             (Decimal("-9876.54"),), (Decimal("-0.05"),), (None,), (Decimal("7.00"),)]
     got = [r[0] for r in spark.createDataFrame(data, "v decimal(28,2)").select(format_money("v")).collect()]
     assert got == ["1,234.5", "1,200.", ".5", "1,234,567,890,123.45", "-9,876.54", "-.05", None, "7."]
+
+
+def test_sizing_scales_with_input():
+    from orderlens.session import sizing_conf
+
+    small = sizing_conf(10 * 1024 * 1024)
+    large = sizing_conf(100 * 1024 ** 4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 8
+    assert int(large["spark.sql.shuffle.partitions"]) == 200_000
+    assert large["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 * 1024)
