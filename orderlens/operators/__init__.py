@@ -2,11 +2,13 @@
 
 from orderlens.operators.aggregates import latest_versions, staged, top_member
 from orderlens.operators.catalog import drop_view, replace_view, snapshot, write_table
+from orderlens.operators.joins import attach
 from orderlens.operators.ranking import rank_within_groups
 from orderlens.operators.sequences import previous_in_sequence, running_total_by_segment
 from orderlens.operators.topk import top_k, top_n_per_group, with_rank
 
 __all__ = [
+    "attach",
     "drop_view",
     "latest_versions",
     "previous_in_sequence",

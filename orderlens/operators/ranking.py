@@ -25,18 +25,14 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.joins import attach
+
 #: Width of a value slice (in the value's units: 100.00 of money holds at most 10,000 cent values).
 VALUE_SLICE_WIDTH = Decimal("100")
 #: Width of an id slice for numbering tied rows.
 ID_SLICE_WIDTH = 65536
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = right.select(*[F.col(c).alias(f"__j_{c}") for c in keys], *[c for c in right.columns if c not in keys])
-    cond = [F.col(c).eqNullSafe(F.col(f"__j_{c}")) for c in keys]
-    return left.join(renamed, on=cond, how="inner").drop(*[f"__j_{c}" for c in keys])
-
-
 def _ordered(col: Column, ascending: bool) -> Column:
     return col.asc_nulls_last() if ascending else col.desc_nulls_first()
 
@@ -77,10 +73,10 @@ def rank_within_groups(
     slices = counts.groupBy(*groups, "__vslice").agg(F.sum("__n").alias("__slice_n"))
     slices = _exclusive_prefix(slices, groups, [_ordered(F.col("__vslice"), ascending)], "__slice_n", "__before_slice")
     counts = _exclusive_prefix(counts, groups + ["__vslice"], [_ordered(value, ascending)], "__n", "__before_value")
-    counts = _null_safe_join(counts, slices.drop("__slice_n"), groups + ["__vslice"])
+    counts = attach(counts, slices.drop("__slice_n"), groups + ["__vslice"])
     counts = counts.select(*groups, value_col, (F.col("__before_slice") + F.col("__before_value")).alias("__before"))
 
-    ranked = _null_safe_join(df, counts, groups + [value_col])
+    ranked = attach(df, counts, groups + [value_col])
     if method == "rank":
         rank = F.col("__before") + 1
         return ranked.withColumn(rank_col, rank.cast("int")).drop("__before")
@@ -93,6 +89,6 @@ def rank_within_groups(
                                    "__before_tie")
     within = Window.partitionBy(*tie_keys, "__idslice").orderBy(F.col(tie_breaker).asc_nulls_last())
     ranked = ranked.withColumn("__tie_pos", F.row_number().over(within))
-    ranked = _null_safe_join(ranked, tie_slices.drop("__tie_n"), tie_keys + ["__idslice"])
+    ranked = attach(ranked, tie_slices.drop("__tie_n"), tie_keys + ["__idslice"])
     rank = F.col("__before") + F.col("__before_tie") + F.col("__tie_pos")
     return ranked.withColumn(rank_col, rank.cast("int")).drop("__before", "__idslice", "__before_tie", "__tie_pos")

@@ -19,17 +19,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.joins import attach
+
 #: Item ids per slice of a customer's day.
 SLICE_WIDTH = 65536
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = right.select(*[F.col(c).alias(f"__seg_{c}") for c in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = [F.col(c).eqNullSafe(F.col(f"__seg_{c}")) for c in keys]
-    return left.join(renamed, on=cond, how="inner").drop(*[f"__seg_{c}" for c in keys])
-
-
 def running_total_by_segment(
     df: DataFrame, group_col: str, segment_col: str, value_col: str, out_col: str
 ) -> DataFrame:
@@ -41,7 +36,7 @@ def running_total_by_segment(
     seg = df.groupBy(group_col, segment_col).agg(F.sum(value_col).alias("__seg_sum"))
     w = Window.partitionBy(group_col).orderBy(segment_col).rowsBetween(Window.unboundedPreceding, 0)
     seg = seg.withColumn(out_col, F.sum("__seg_sum").over(w)).drop("__seg_sum")
-    return _null_safe_join(df, seg, [group_col, segment_col])
+    return attach(df, seg, [group_col, segment_col])
 
 
 def previous_in_sequence(
@@ -75,12 +70,12 @@ def previous_in_sequence(
     )
     across = Window.partitionBy(group_col).orderBy(segment_col)
     days = days.withColumn("__prev_day_last", F.lag("__day_last").over(across)).drop("__day_last")
-    slices = _null_safe_join(slices, days, [group_col, segment_col]).select(
+    slices = attach(slices, days, [group_col, segment_col]).select(
         *slice_keys,
         F.when(F.col("__slice_pos") == 1, F.col("__prev_day_last")).otherwise(F.col("__prev_slice_last"))
         .alias("__prev_slice"),
     )
-    out = _null_safe_join(rows, slices, slice_keys)
+    out = attach(rows, slices, slice_keys)
     return out.withColumn(
         out_col, F.when(F.col("__pos") == 1, F.col("__prev_slice")).otherwise(F.col("__lag"))
     ).drop("__slice", "__pos", "__lag", "__prev_slice")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import duck
 from orderlens.functions.numeric import MONEY, amount, money_sum, ratio2
+from orderlens.operators.joins import attach
 from orderlens.operators.sequences import previous_in_sequence, running_total_by_segment
 from orderlens.sources.star import Star
 
@@ -55,9 +56,7 @@ def items_with_customer_total(star: Star) -> DataFrame:
     """Every fact row beside its customer's total revenue (NULL customers share one total)."""
     f = star.fact
     totals = f.groupBy("customer_key").agg(money_sum("sales").alias("customer_sales"))
-    totals = totals.withColumnRenamed("customer_key", "__ck")
-    joined = f.join(totals, F.col("customer_key").eqNullSafe(F.col("__ck")), "inner")
-    return joined.select("order_id", "customer_key", "customer_sales")
+    return attach(f, totals, ["customer_key"]).select("order_id", "customer_key", "customer_sales")
 
 
 def customer_running_sales(star: Star) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import duck
 from orderlens.functions.numeric import MONEY, amount, money_sum, ratio2
 from orderlens.functions.text import late_any_case
+from orderlens.operators.aggregates import staged
 from orderlens.operators.topk import top_k
 from orderlens.sources.star import Star
 
@@ -109,8 +110,11 @@ def orders_above_average(star: Star, k: int = 50) -> DataFrame:
 
 def avg_order_value_by_status(star: Star) -> DataFrame:
     """Per status, the exact mean of (order, status) revenue totals, largest first."""
-    per_order = star.fact.groupBy("order_id", "delivery_status").agg(F.sum("sales").alias("t"))
-    out = per_order.groupBy("delivery_status").agg(ratio2(F.sum("t"), F.count("t")).alias("avg_order_value"))
+    out = staged(
+        star.fact,
+        ["order_id", "delivery_status"], [F.sum("sales").alias("t")],
+        ["delivery_status"], [ratio2(F.sum("t"), F.count("t")).alias("avg_order_value")],
+    )
     return out.orderBy(F.col("avg_order_value").desc_nulls_first(), F.col("delivery_status"))
 
 
