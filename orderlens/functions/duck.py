@@ -1,4 +1,4 @@
-"""Builders of DuckDB SQL text used by the analyses' reference statements.
+"""Builders of DuckDB SQL text used by the analyses' DuckDB statements.
 
 Every analysis module carries DuckDB SQL that states its result independently of Spark; the tests run
 that SQL over the same Parquet tables and compare.  DuckDB's decimal ``avg`` and ``/`` return DOUBLE,

@@ -125,7 +125,10 @@ def product_quantities(star: Star) -> DataFrame:
 
 
 def top_products_by_quantity(star: Star, k: int = 30) -> DataFrame:
-    """The ``k`` products with the most units (column named as in the original report)."""
+    """The ``k`` products with the most units; the column keeps the name ``average_quantity``.
+
+    With one row per product its "average" is the product's total, which is what the column holds.
+    """
     q = product_quantities(star)
     return top_k(q, k, [F.col("average_quantity").desc_nulls_first(), F.col("product_key")])
 

@@ -1,6 +1,6 @@
 """Small queries that each show one relational building block on the star schema.
 
-They document how each construct of the original worksheets is written with DataFrames - scans,
+They document how each SQL construct the reports are built from is written with DataFrames - scans,
 views, snapshots, projections, predicates, subqueries, joins, aggregates, sorts and scalar
 functions - and each has a DuckDB statement of the same result.  Analyses elsewhere cover windows,
 top-k, formatting and date truncation.

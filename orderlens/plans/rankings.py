@@ -43,8 +43,8 @@ def customer_smallest_orders(star: Star, n: int = 3, total_col: str = "total_sal
                              rank_col: str = "customer_ranking", descending: bool = False) -> DataFrame:
     """Each customer's orders whose revenue rank is at most ``n`` (ties kept).
 
-    The rank is ascending (smallest orders first), as the worksheets compute their "top" orders;
-    ``descending=True`` gives the largest orders instead (NULL totals first).
+    The rank is ascending (smallest orders first) by default; ``descending=True`` gives the largest
+    orders instead (NULL totals first).
     """
     totals = customer_order_totals(star, total_col)
     order = F.col(total_col).desc_nulls_first() if descending else F.col(total_col).asc_nulls_last()

@@ -4,10 +4,11 @@ All windows run over monthly rows (one per country or market and month), produce
 first, so a window partition holds at most one row per month.  Expressions sharing a partition and
 order share one shuffle and sort.
 
-Two orders are offered over the monthly mart.  The reports that follow the original worksheets order
-a market's months by year and then *month name* (April, August, December, February, ...), so their
-"previous" and "three-month" figures are not chronological; :func:`market_trend_calendar` gives the
-calendar-order reading.  Months without rows are absent, so lags and frames step over gaps.
+Two orders are offered over the monthly mart.  By default the market reports order a market's months
+by year and then *month name* (April, August, December, February, ...), so their "previous" and
+"three-month" figures are not chronological; ``month_order="calendar"`` and
+:func:`market_trend_calendar` give the calendar-order reading.  Months without rows are absent, so
+lags and frames step over gaps.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def country_mom_growth(star: Star, scale: int = 100) -> DataFrame:
 
 
 def _market_order(month_order: str) -> WindowSpec:
-    """A market's months by year, then month name (``"name"``, as the worksheets) or number (``"calendar"``)."""
+    """A market's months by year, then month name (``"name"``, the default) or number (``"calendar"``)."""
     if month_order not in ("name", "calendar"):
         raise ValueError(f"unknown month order {month_order!r}")
     return ordered(["market"], ["year", "month_name" if month_order == "name" else "month"])
@@ -90,7 +91,7 @@ def market_growth_kpi(mart: DataFrame, rows: int = 3, month_order: str = "name")
 def market_revenue_growth(mart: DataFrame, month_order: str = "name", fill_previous: bool = False) -> DataFrame:
     """Previous value (0 when none), change and growth fraction.
 
-    The change is NULL on a market's first row, as the worksheets compute it; ``fill_previous=True``
+    The change is NULL on a market's first row by default; ``fill_previous=True``
     takes the missing previous value as 0 there too, so the first change equals the revenue.
     """
     w = _market_order(month_order)
@@ -135,7 +136,7 @@ def market_moving_average(mart: DataFrame, rows: int = 3, month_order: str = "na
 def market_trend_dashboard(mart: DataFrame, month_order: str = "name", rows: int | None = None) -> DataFrame:
     """Growth fraction, running total and mean revenue, in month-name order by default.
 
-    The mean is cumulative (``rows=None``), as the worksheets compute it; ``rows=3`` gives a trailing
+    The mean is cumulative by default (``rows=None``); ``rows=3`` gives a trailing
     three-row mean instead.
     """
     w = _market_order(month_order)
