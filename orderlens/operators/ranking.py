@@ -15,6 +15,8 @@ ranking here never puts more than a bounded number of rows into one window parti
 
 All counts are map-side combined aggregations, and the results are attached with equi-joins on
 (group, value) or (group, value, id slice), which adaptive execution splits if a key is still skewed.
+Groups and (group, value) pairs travel as structs, which are never NULL and compare NULL fields as
+equal, so NULL customers and NULL totals join like any other value with plain equi-joins.
 """
 
 from __future__ import annotations
@@ -25,7 +27,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.joins import attach
 
 #: Width of a value slice (in the value's units: 100.00 of money holds at most 10,000 cent values).
 VALUE_SLICE_WIDTH = Decimal("100")
@@ -65,30 +66,34 @@ def rank_within_groups(
         raise ValueError(f"unknown ranking method {method!r}")
     if method == "row_number" and tie_breaker is None:
         raise ValueError("row_number needs an integral tie_breaker column")
-    groups = list(group_cols)
     value = F.col(value_col)
-    vslice = F.floor(value / F.lit(Decimal(str(value_slice_width)))).alias("__vslice")
-
-    counts = df.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("__n")).withColumn("__vslice", vslice)
-    slices = counts.groupBy(*groups, "__vslice").agg(F.sum("__n").alias("__slice_n"))
-    slices = _exclusive_prefix(slices, groups, [_ordered(F.col("__vslice"), ascending)], "__slice_n", "__before_slice")
-    counts = _exclusive_prefix(counts, groups + ["__vslice"], [_ordered(value, ascending)], "__n", "__before_value")
-    counts = attach(counts, slices.drop("__slice_n"), groups + ["__vslice"])
-    counts = counts.select(*groups, value_col, (F.col("__before_slice") + F.col("__before_value")).alias("__before"))
-
-    ranked = attach(df, counts, groups + [value_col])
+    keyed = df.withColumn("__g", F.struct(*group_cols)).withColumn("__gv", F.struct(F.col("__g"), value))
+    vslice = F.floor(value / F.lit(Decimal(str(value_slice_width))))
+
+    counts = keyed.groupBy("__g", "__gv", value_col).agg(F.count(F.lit(1)).alias("__n"))
+    # The slice of a NULL value is NULL; the struct copy lets it join like any other slice.
+    counts = counts.withColumn("__vslice", vslice).withColumn("__vs", F.struct("__vslice"))
+    slices = counts.groupBy("__g", "__vs", "__vslice").agg(F.sum("__n").alias("__slice_n"))
+    slices = _exclusive_prefix(slices, ["__g"], [_ordered(F.col("__vslice"), ascending)], "__slice_n",
+                               "__before_slice")
+    counts = _exclusive_prefix(counts, ["__g", "__vs"], [_ordered(value, ascending)], "__n", "__before_value")
+    counts = counts.join(slices.select("__g", "__vs", "__before_slice"), ["__g", "__vs"]).select(
+        "__gv", (F.col("__before_slice") + F.col("__before_value")).alias("__before")
+    )
+
+    ranked = keyed.join(counts, "__gv")
     if method == "rank":
         rank = F.col("__before") + 1
-        return ranked.withColumn(rank_col, rank.cast("int")).drop("__before")
+        return ranked.withColumn(rank_col, rank.cast("int")).drop("__g", "__gv", "__before")
 
-    tie_keys = groups + [value_col]
-    idslice = F.floor(F.col(tie_breaker) / F.lit(id_slice_width))
-    ranked = ranked.withColumn("__idslice", idslice)
-    tie_slices = ranked.groupBy(*tie_keys, "__idslice").agg(F.count(F.lit(1)).alias("__tie_n"))
-    tie_slices = _exclusive_prefix(tie_slices, tie_keys, [F.col("__idslice").asc_nulls_last()], "__tie_n",
+    ranked = ranked.withColumn("__idslice", F.floor(F.col(tie_breaker) / F.lit(id_slice_width)))
+    tie_slices = ranked.groupBy("__gv", "__idslice").agg(F.count(F.lit(1)).alias("__tie_n"))
+    tie_slices = _exclusive_prefix(tie_slices, ["__gv"], [F.col("__idslice").asc_nulls_last()], "__tie_n",
                                    "__before_tie")
-    within = Window.partitionBy(*tie_keys, "__idslice").orderBy(F.col(tie_breaker).asc_nulls_last())
+    within = Window.partitionBy("__gv", "__idslice").orderBy(F.col(tie_breaker).asc_nulls_last())
     ranked = ranked.withColumn("__tie_pos", F.row_number().over(within))
-    ranked = attach(ranked, tie_slices.drop("__tie_n"), tie_keys + ["__idslice"])
+    ranked = ranked.join(tie_slices.drop("__tie_n"), ["__gv", "__idslice"])
     rank = F.col("__before") + F.col("__before_tie") + F.col("__tie_pos")
-    return ranked.withColumn(rank_col, rank.cast("int")).drop("__before", "__idslice", "__before_tie", "__tie_pos")
+    return ranked.withColumn(rank_col, rank.cast("int")).drop(
+        "__g", "__gv", "__before", "__idslice", "__before_tie", "__tie_pos"
+    )

@@ -10,6 +10,9 @@ connect the pieces through small tables:
   a slice holds at most ``slice_width`` item ids; the first item of a slice takes the last item of the
   previous slice of the same day (a window over the day's slices), and the first slice of a day takes
   the last item of the customer's previous day (a window over the customer's days).
+
+The group is carried as a one-field struct, which is never NULL and compares NULL customers as equal,
+so windows and joins share one hash partitioning and the item rows are shuffled only once.
 """
 
 from __future__ import annotations
@@ -51,31 +54,32 @@ def previous_in_sequence(
     """Add ``out_col``: ``value_col`` of the preceding row within the group.
 
     Rows are ordered by ``segment_col`` and then ``order_within``, whose first column must be an
-    integral id.  The group's first row gets NULL.
+    integral id; the segment and that id must not be NULL (the group may be).  The group's first row
+    gets NULL.
     """
     first = order_within[0]
-    slice_keys = [group_col, segment_col, "__slice"]
-    rows = df.withColumn("__slice", F.floor(F.col(first) / F.lit(slice_width)))
+    rows = df.withColumn("__g", F.struct(group_col)).withColumn(
+        "__slice", F.floor(F.col(first) / F.lit(slice_width))
+    )
+    slice_keys = ["__g", segment_col, "__slice"]
     inside = Window.partitionBy(*slice_keys).orderBy(*order_within)
     rows = rows.withColumn("__pos", F.row_number().over(inside)).withColumn("__lag", F.lag(value_col).over(inside))
 
     order_struct: Column = F.struct(*order_within)
     slices = rows.groupBy(*slice_keys).agg(F.max_by(value_col, order_struct).alias("__slice_last"))
-    day = Window.partitionBy(group_col, segment_col).orderBy(F.col("__slice").asc_nulls_first())
+    day = Window.partitionBy("__g", segment_col).orderBy(F.col("__slice").asc_nulls_first())
     slices = slices.withColumn("__slice_pos", F.row_number().over(day)).withColumn(
         "__prev_slice_last", F.lag("__slice_last").over(day)
     )
-    days = slices.groupBy(group_col, segment_col).agg(
-        F.max_by("__slice_last", F.col("__slice")).alias("__day_last")
-    )
-    across = Window.partitionBy(group_col).orderBy(segment_col)
+    days = slices.groupBy("__g", segment_col).agg(F.max_by("__slice_last", F.col("__slice")).alias("__day_last"))
+    across = Window.partitionBy("__g").orderBy(segment_col)
     days = days.withColumn("__prev_day_last", F.lag("__day_last").over(across)).drop("__day_last")
-    slices = attach(slices, days, [group_col, segment_col]).select(
+    slices = slices.join(days, ["__g", segment_col]).select(
         *slice_keys,
         F.when(F.col("__slice_pos") == 1, F.col("__prev_day_last")).otherwise(F.col("__prev_slice_last"))
         .alias("__prev_slice"),
     )
-    out = attach(rows, slices, slice_keys)
+    out = rows.join(slices, slice_keys)
     return out.withColumn(
         out_col, F.when(F.col("__pos") == 1, F.col("__prev_slice")).otherwise(F.col("__lag"))
-    ).drop("__slice", "__pos", "__lag", "__prev_slice")
+    ).drop("__g", "__slice", "__pos", "__lag", "__prev_slice")
