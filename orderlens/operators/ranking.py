@@ -81,18 +81,17 @@ def rank_within_groups(
         "__gv", (F.col("__before_slice") + F.col("__before_value")).alias("__before")
     )
 
-    ranked = keyed.join(counts, "__gv")
     if method == "rank":
-        rank = F.col("__before") + 1
-        return ranked.withColumn(rank_col, rank.cast("int")).drop("__g", "__gv", "__before")
+        ranked = keyed.join(counts, "__gv")
+        return ranked.withColumn(rank_col, (F.col("__before") + 1).cast("int")).drop("__g", "__gv", "__before")
 
-    ranked = ranked.withColumn("__idslice", F.floor(F.col(tie_breaker) / F.lit(id_slice_width)))
-    tie_slices = ranked.groupBy("__gv", "__idslice").agg(F.count(F.lit(1)).alias("__tie_n"))
+    keyed = keyed.withColumn("__idslice", F.floor(F.col(tie_breaker) / F.lit(id_slice_width)))
+    tie_slices = keyed.groupBy("__gv", "__idslice").agg(F.count(F.lit(1)).alias("__tie_n"))
     tie_slices = _exclusive_prefix(tie_slices, ["__gv"], [F.col("__idslice").asc_nulls_last()], "__tie_n",
-                                   "__before_tie")
+                                   "__before_tie").drop("__tie_n")
     within = Window.partitionBy("__gv", "__idslice").orderBy(F.col(tie_breaker).asc_nulls_last())
-    ranked = ranked.withColumn("__tie_pos", F.row_number().over(within))
-    ranked = ranked.join(tie_slices.drop("__tie_n"), ["__gv", "__idslice"])
+    positioned = keyed.withColumn("__tie_pos", F.row_number().over(within))
+    ranked = positioned.join(tie_slices, ["__gv", "__idslice"]).join(counts, "__gv")
     rank = F.col("__before") + F.col("__before_tie") + F.col("__tie_pos")
     return ranked.withColumn(rank_col, rank.cast("int")).drop(
         "__g", "__gv", "__before", "__idslice", "__before_tie", "__tie_pos"
