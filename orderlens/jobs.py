@@ -285,6 +285,10 @@ def late_definition_reconciliation(spark: SparkSession, folder: str) -> DataFram
     return delivery.late_definition_reconciliation(_star(spark, folder))
 
 
+def late_delivery_by_lane(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.late_delivery_by_lane(_star(spark, folder))
+
+
 def star_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
     report = integrity.star_integrity_checks(_star(spark, folder))
     return write_table(report, run_output_path(spark, folder, "star_integrity_checks"))

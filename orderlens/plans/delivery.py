@@ -87,8 +87,40 @@ def late_definition_reconciliation(star: Star) -> DataFrame:
     )
 
 
+def late_delivery_by_lane(star: Star, rate: float = 0.30) -> DataFrame:
+    """Per (shipping mode, order country): items, flagged items, their share, and both risk rules.
+
+    ``risky_rounded`` tests the share rounded to cents against ``rate``; ``risky_exact`` tests the
+    unrounded share (``flagged > rate * items``), so a share just above the rate shows the difference.
+    """
+    lanes = star.joined("shipment", "location").groupBy("shipping_mode", "order_country").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_if(F.col("late_delivery_risk")).alias("late_items"),
+    )
+    threshold = F.lit(Decimal(str(rate)))
+    share = ratio2(F.col("late_items"), F.col("items"))
+    return lanes.select(
+        "shipping_mode", "order_country", "items", "late_items",
+        share.alias("late_share"),
+        (share > threshold).alias("risky_rounded"),
+        (F.col("late_items") > threshold * F.col("items")).alias("risky_exact"),
+    )
+
+
 # DuckDB statements of the same results, used by the tests.
 
+LATE_DELIVERY_BY_LANE_SQL = f"""
+SELECT shipping_mode, order_country, items, late_items, late_share,
+       late_share > 0.30 AS risky_rounded, late_items * 100 > 30 * items AS risky_exact
+FROM (SELECT s.shipping_mode, l.order_country, count(*) AS items,
+             count(*) FILTER (WHERE f.late_delivery_risk) AS late_items,
+             {duck.ratio2('count(*) FILTER (WHERE f.late_delivery_risk)', 'count(*)', num_scale=0)} AS late_share
+      FROM fact_order_item f
+      JOIN dim_shipment s ON f.shipment_key = s.shipment_key
+      JOIN dim_order_location l ON f.order_location_key = l.order_location_key
+      GROUP BY s.shipping_mode, l.order_country)
+"""
+
 _MODE_DASHBOARD = f"""
 SELECT s.shipping_mode,
        CAST(sum(f.order_item_quantity) AS BIGINT) AS total_order_items,

@@ -109,6 +109,7 @@ CASES = [
     ("customer_cohort_month", jobs.customer_cohort_month, lifecycle.CUSTOMER_COHORT_MONTH_SQL),
     ("customer_cohort_retention", jobs.customer_cohort_retention, lifecycle.CUSTOMER_COHORT_RETENTION_SQL),
     ("monthly_category_kpi", jobs.monthly_category_kpi, categories.MONTHLY_CATEGORY_KPI_SQL),
+    ("late_delivery_by_lane", jobs.late_delivery_by_lane, delivery.LATE_DELIVERY_BY_LANE_SQL),
     ("customer_repeat_rate", jobs.customer_repeat_rate, categories.CUSTOMER_REPEAT_RATE_SQL),
 ]
 
