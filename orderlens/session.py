@@ -74,15 +74,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     ``_checkpoints`` folder inside the SQL warehouse directory is used and registered, because the
     warehouse is the location every executor can reach.
     """
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Spark Connect sessions expose no SparkContext; the server applies spark.checkpoint.dir.
+        context = None
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root
 
 
