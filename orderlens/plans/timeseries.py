@@ -13,15 +13,15 @@ lags and frames step over gaps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from orderlens.functions import duck
 from orderlens.functions.numeric import MONEY, money_sum, ratio2
 from orderlens.operators.windows import difference, ordered, previous, rolling_mean2, rolling_sum, running_sum
-from orderlens.plans.mart import monthly_market_revenue_frame
 from orderlens.sources.star import Star
 
+
 def _zero():
     return F.lit(0).cast(MONEY)
 
@@ -164,50 +164,72 @@ def market_trend_calendar(mart: DataFrame, rows: int = 3) -> DataFrame:
     )
 
 
+def _seasonal_rule(cutoff: Column) -> tuple[Column, Column, list[Column]]:
+    """Forecast of month ``cutoff + 1`` from the rows up to ``cutoff`` (calendar index), with its method.
+
+    Returns the forecast, the method label and the rule's three inputs; to be used in an aggregation
+    over one market's monthly rows.
+    """
+    idx, rev = F.col("idx"), F.col("tot_revenue")
+    target = cutoff + 1
+    upto = idx <= cutoff
+
+    def within(cond: Column) -> Column:
+        return F.when(upto & cond, rev)
+
+    year_ago = F.max(within(idx == target - 12))
+    last12 = F.sum(within(idx > target - 13))
+    prior12 = F.sum(within((idx > target - 25) & (idx <= target - 13)))
+    last3 = F.sum(within(idx > target - 4))
+    n3 = F.count(within(idx > target - 4))
+    seasonal = ratio2(year_ago.cast("decimal(20,2)") * last12.cast("decimal(20,2)"), prior12)
+    use_seasonal = year_ago.isNotNull() & (F.coalesce(prior12, F.lit(0)) > 0)
+    value = F.when(use_seasonal, seasonal).otherwise(ratio2(last3, n3))
+    method = F.when(use_seasonal, "seasonal_yoy").otherwise("mean_last_3")
+    return value, method, [year_ago, last12, prior12]
+
+
 def market_revenue_forecast(mart: DataFrame) -> DataFrame:
-    """Next month's revenue per market after the market's last month in the mart.
+    """Next month's revenue per market after the market's last month in the mart, with a backtest.
 
     The forecast is the same calendar month one year earlier, scaled by the year-over-year growth of
     the latest twelve months against the twelve before them.  Without a year-ago month or a prior
     year, it falls back to the mean of the latest three months.  ``method`` says which rule applied.
-    Rows in the mart that are months apart by gaps are placed by calendar index, not by row position.
+    Months are placed by calendar index, so gaps in the mart are gaps in time, not skipped rows.
+
+    The backtest applies the same rule as if the market's last month were still unknown and compares
+    it with that month's actual revenue (``backtest_abs_pct_error`` is the absolute error in percent
+    of the actual), a quick check of how well the rule tracks each market.
     """
     idx = F.col("year") * 12 + F.col("month") - 1
     m = mart.select("market", idx.alias("idx"), "tot_revenue")
     last = m.groupBy("market").agg(F.max("idx").alias("last_idx"))
     m = m.join(last, "market")
-    rev = F.col("tot_revenue")
-    target = F.col("last_idx") + 1
+    last_idx = F.col("last_idx")
+    value, method, (year_ago, last12, prior12) = _seasonal_rule(last_idx)
+    back_value, _, _ = _seasonal_rule(last_idx - 1)
+    actual = F.max(F.when(F.col("idx") == last_idx, F.col("tot_revenue")))
     agg = m.groupBy("market", "last_idx").agg(
-        F.max(F.when(F.col("idx") == target - 12, rev)).alias("year_ago"),
-        F.sum(F.when(F.col("idx") > target - 13, rev)).alias("last12"),
-        F.sum(F.when((F.col("idx") > target - 25) & (F.col("idx") <= target - 13), rev)).alias("prior12"),
-        F.sum(F.when(F.col("idx") > target - 4, rev)).alias("last3"),
-        F.count(F.when(F.col("idx") > target - 4, rev)).alias("n3"),
-    )
-    seasonal = ratio2(
-        F.col("year_ago").cast("decimal(20,2)") * F.col("last12").cast("decimal(20,2)"),
-        F.col("prior12"),
+        value.alias("forecast_revenue"),
+        method.alias("method"),
+        year_ago.cast(MONEY).alias("same_month_last_year"),
+        last12.cast(MONEY).alias("last_12_months_revenue"),
+        prior12.cast(MONEY).alias("prior_12_months_revenue"),
+        back_value.alias("backtest_forecast"),
+        actual.cast(MONEY).alias("backtest_actual"),
     )
-    use_seasonal = F.col("year_ago").isNotNull() & (F.coalesce(F.col("prior12"), F.lit(0)) > 0)
-    nxt = F.col("last_idx") + 1
+    nxt = last_idx + 1
+    error = ratio2(F.abs(F.col("backtest_forecast") - F.col("backtest_actual")) * 100, F.col("backtest_actual"))
     return agg.select(
         "market",
-        (F.floor(nxt / 12)).cast("int").alias("forecast_year"),
+        F.floor(nxt / 12).cast("int").alias("forecast_year"),
         (nxt % 12 + 1).cast("int").alias("forecast_month"),
-        F.when(use_seasonal, seasonal).otherwise(ratio2(F.col("last3"), F.col("n3"))).alias("forecast_revenue"),
-        F.when(use_seasonal, "seasonal_yoy").otherwise("mean_last_3").alias("method"),
-        F.col("year_ago").cast(MONEY).alias("same_month_last_year"),
-        F.col("last12").cast(MONEY).alias("last_12_months_revenue"),
-        F.col("prior12").cast(MONEY).alias("prior_12_months_revenue"),
+        "forecast_revenue", "method", "same_month_last_year", "last_12_months_revenue",
+        "prior_12_months_revenue", "backtest_forecast", "backtest_actual",
+        error.alias("backtest_abs_pct_error"),
     )
 
 
-def mart_for(star: Star) -> DataFrame:
-    """The monthly mart rows the market time series read."""
-    return monthly_market_revenue_frame(star)
-
-
 # DuckDB statements of the same results, used by the tests.
 
 _COUNTRY_MONTHS = """

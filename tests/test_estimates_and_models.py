@@ -4,7 +4,7 @@ the late-flag model on held-out rows, and the integrity report's laws."""
 from __future__ import annotations
 
 from collections import defaultdict
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import duckdb
 import pytest
@@ -52,6 +52,24 @@ def test_approx_quantiles_within_rank_error(spark, sf_mid):
             assert below - 0.01 * n - 1 <= target <= at_or_below + 0.01 * n + 1, (market, col, v)
 
 
+def _half_up(value):
+    return None if value is None else value.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+def _rule(series, cutoff):
+    target = cutoff + 1
+    known = {i: v for i, v in series.items() if i <= cutoff}
+    year_ago = known.get(target - 12)
+    last12 = [v for i, v in known.items() if i >= target - 12 and v is not None]
+    prior12 = [v for i, v in known.items() if target - 24 <= i <= target - 13 and v is not None]
+    last3 = [v for i, v in known.items() if i >= target - 3 and v is not None]
+    with localcontext() as ctx:
+        ctx.prec = 60
+        if year_ago is not None and prior12 and sum(prior12) > 0:
+            return _half_up(year_ago * sum(last12) / sum(prior12)), "seasonal_yoy"
+        return _half_up(sum(last3) / len(last3)) if last3 else None, "mean_last_3"
+
+
 def _brute_force_forecast(rows):
     by_market = defaultdict(dict)
     for year, month, market, revenue in rows:
@@ -59,20 +77,15 @@ def _brute_force_forecast(rows):
     out = {}
     for market, series in by_market.items():
         last = max(series)
-        target = last + 1
-        year_ago = series.get(target - 12)
-        last12 = [v for i, v in series.items() if target - 12 <= i <= last and v is not None]
-        prior12 = [v for i, v in series.items() if target - 24 <= i <= target - 13 and v is not None]
-        last3 = [v for i, v in series.items() if target - 3 <= i <= last and v is not None]
-        if year_ago is not None and prior12 and sum(prior12) > 0:
-            value = year_ago * sum(last12) / sum(prior12)
-            method = "seasonal_yoy"
-        else:
-            value = sum(last3) / len(last3) if last3 else None
-            method = "mean_last_3"
-        if value is not None:
-            value = value.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
-        out[market] = (target // 12, target % 12 + 1, value, method)
+        value, method = _rule(series, last)
+        backtest, _ = _rule(series, last - 1)
+        actual = series[last]
+        error = None
+        if backtest is not None and actual not in (None, 0):
+            with localcontext() as ctx:
+                ctx.prec = 60
+                error = _half_up(abs(backtest - actual) * 100 / actual)
+        out[market] = ((last + 1) // 12, (last + 1) % 12 + 1, value, method, backtest, actual, error)
     return out
 
 
@@ -83,7 +96,8 @@ def test_forecast_matches_brute_force(spark, folder_name, sf_mid, odd_dir):
     mart = monthly_market_revenue_frame(star)
     rows = [(r["year"], r["month"], r["market"], r["tot_revenue"]) for r in mart.collect()]
     want = _brute_force_forecast(rows)
-    got = {r["market"]: (r["forecast_year"], r["forecast_month"], r["forecast_revenue"], r["method"])
+    got = {r["market"]: (r["forecast_year"], r["forecast_month"], r["forecast_revenue"], r["method"],
+                         r["backtest_forecast"], r["backtest_actual"], r["backtest_abs_pct_error"])
            for r in timeseries.market_revenue_forecast(mart).collect()}
     assert got == want
 
