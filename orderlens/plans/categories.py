@@ -5,9 +5,9 @@
 * :func:`customer_repeat_rate` - for each first-purchase cohort month, how many customers bought
   again within 30, 90 and 365 days of their first purchase day.
 
-Both reduce fact rows first (to one row per location, day, product and order, or per customer and
-day) so the later joins and windows handle those rows, never raw items, and no window spans more than
-one category-market series or one customer's days.
+The category report aggregates items to one row per category, market and month before its window,
+and the repeat report reduces items to one row per customer and day before its joins, so no window
+spans more than one category-market series and no join handles raw items.
 """
 
 from __future__ import annotations
@@ -26,13 +26,10 @@ REPEAT_WINDOWS = (30, 90, 365)
 
 def monthly_category_kpi(star: Star) -> DataFrame:
     """Per (category, market, month): revenue, units, distinct orders and change from the previous month."""
-    pre = star.fact.groupBy("order_location_key", "order_date_key", "product_key", "order_id").agg(
-        F.sum("sales").alias("s"), F.sum("order_item_quantity").alias("q")
-    )
-    joined = star.joined("location", "date", "product", fact=pre)
+    joined = star.joined("location", "date", "product")
     months = joined.groupBy("category_key", "market", "year", "month").agg(
-        money_sum("s").alias("revenue"),
-        F.sum("q").cast("bigint").alias("units"),
+        money_sum("sales").alias("revenue"),
+        F.sum("order_item_quantity").cast("bigint").alias("units"),
         F.countDistinct("order_id").alias("orders"),
     )
     w = ordered(["category_key", "market"], ["year", "month"])

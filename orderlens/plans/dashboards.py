@@ -54,12 +54,11 @@ def executive_kpi(star: Star) -> DataFrame:
 
 def monthly_product_kpi(star: Star) -> DataFrame:
     """Per market and month: product-level order counts summed, revenue and the best product name."""
-    pre = star.fact.groupBy("order_location_key", "order_date_key", "product_key", "order_id").agg(
-        F.sum("sales").alias("s")
-    )
-    joined = star.joined("location", "date", "product", fact=pre)
+    # Items are joined to products directly: a pre-aggregation would have to keep the order id for the
+    # distinct order count, so it would hardly reduce the rows and only add a shuffle.
+    joined = star.joined("location", "date", "product")
     per_product = joined.groupBy(*_MONTH, "product_name").agg(
-        F.sum("s").alias("product_revenue"),
+        F.sum("sales").alias("product_revenue"),
         F.countDistinct("order_id").alias("product_orders"),
     )
     out = per_product.groupBy(*_MONTH).agg(
