@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import duck
-from orderlens.functions.numeric import MONEY, amount, money_sum, ratio2
+from orderlens.functions.numeric import MONEY, amount, exact_mean2, money_sum
 from orderlens.operators.joins import attach
 from orderlens.operators.sequences import previous_in_sequence, running_total_by_segment
 from orderlens.sources.star import Star
@@ -86,7 +86,7 @@ def customer_previous_sale(star: Star) -> DataFrame:
 def status_shipping_risk(star: Star, days: int = 4) -> DataFrame:
     """Per status, the exact mean real shipping days (cents) and ``Risky`` when it exceeds ``days``."""
     per = star.fact.groupBy("delivery_status").agg(
-        ratio2(F.sum("days_for_shipping_real"), F.count("days_for_shipping_real")).alias("avg_shipping")
+        exact_mean2("days_for_shipping_real").alias("avg_shipping")
     )
     flag = F.when(F.col("avg_shipping") > days, "Risky").otherwise("Safe")
     return per.withColumn("risk_flag", flag)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import duck
-from orderlens.functions.numeric import money_sum, ratio2
+from orderlens.functions.numeric import exact_mean2, money_sum, ratio2
 from orderlens.functions.text import format_money, late_any_case, late_exact
 from orderlens.sources.star import Star
 
@@ -22,7 +22,7 @@ def _mode_dashboard(star: Star) -> DataFrame:
     joined = star.joined("shipment")
     return joined.groupBy("shipping_mode").agg(
         F.sum("order_item_quantity").cast("bigint").alias("total_order_items"),
-        ratio2(F.sum("days_for_shipping_real"), F.count("days_for_shipping_real")).alias("avg_shipping_days"),
+        exact_mean2("days_for_shipping_real").alias("avg_shipping_days"),
         money_sum("sales").alias("total_revenue"),
         F.count_if(F.col("late_delivery_risk")).alias("late_delivery_count"),
         F.count(F.lit(1)).alias("__rows"),
