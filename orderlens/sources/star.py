@@ -15,6 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.sources.schemas import TABLES
 
@@ -56,6 +57,28 @@ class Star:
             date=read_table(spark, folder, "dim_date"),
         )
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str | None = None) -> "Star":
+        """Read the six tables (or views) by name from the session catalog.
+
+        Columns are selected by their declared names and cast to their declared types, so a catalog
+        table with extra columns or wider types still yields the model's schema; a missing column
+        fails at analysis time.
+        """
+        def table(name: str) -> DataFrame:
+            qualified = f"{database}.{name}" if database else name
+            frame = spark.table(qualified)
+            return frame.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLES[name].fields])
+
+        return cls(
+            fact=table("fact_order_item"),
+            customer=table("dim_customer"),
+            product=table("dim_product"),
+            location=table("dim_order_location"),
+            shipment=table("dim_shipment"),
+            date=table("dim_date"),
+        )
+
     def with_fact(self, fact: DataFrame) -> "Star":
         """The same dimensions around another fact DataFrame (for example the current versions)."""
         return Star(fact, self.customer, self.product, self.location, self.shipment, self.date)

@@ -35,3 +35,16 @@ def test_pre_aggregated_rows_can_take_the_fact_place(spark, odd_dir):
     per_location = star.fact.groupBy("order_location_key").agg(F.sum("sales").alias("s"))
     joined = star.joined("location", fact=per_location)
     assert set(joined.columns) == {"order_location_key", "s", "market", "order_country", "order_city"}
+
+
+def test_catalog_tables_give_the_same_results(spark, odd_dir):
+    from orderlens.plans import dashboards
+    from orderlens.sources.star import read_table
+
+    for name in TABLES:
+        read_table(spark, odd_dir, name).createOrReplaceTempView(name)
+    from_catalog = Star.from_catalog(spark)
+    from_files = Star.load(spark, odd_dir)
+    a = dashboards.executive_kpi(from_catalog)
+    b = dashboards.executive_kpi(from_files)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
