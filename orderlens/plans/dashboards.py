@@ -52,20 +52,36 @@ def executive_kpi(star: Star) -> DataFrame:
     ).orderBy("market", "year", "month")
 
 
-def monthly_product_kpi(star: Star) -> DataFrame:
-    """Per market and month: product-level order counts summed, revenue and the best product name."""
+def monthly_product_kpi(star: Star, distinct_orders: bool = False) -> DataFrame:
+    """Per market and month: order counts, revenue and the best product name.
+
+    By default ``total_orders`` sums each product name's distinct orders, so an order with two
+    product names counts twice; ``distinct_orders=True`` counts the month's distinct orders instead.
+    Both counts come from one grouping-sets aggregation (one scan, one shuffle): per (month, product
+    name, order) and per (month, order).
+    """
     # Items are joined to products directly: a pre-aggregation would have to keep the order id for the
     # distinct order count, so it would hardly reduce the rows and only add a shuffle.
     joined = star.joined("location", "date", "product")
-    per_product = joined.groupBy(*_MONTH, "product_name").agg(
-        F.sum("sales").alias("product_revenue"),
-        F.countDistinct("order_id").alias("product_orders"),
+    sets = [[*_MONTH, "product_name", "order_id"]] + ([[*_MONTH, "order_id"]] if distinct_orders else [])
+    parts = joined.groupingSets(sets, *_MONTH, "product_name", "order_id").agg(
+        F.sum("sales").alias("rev"), F.grouping("product_name").alias("is_order_row")
+    )
+    product_rows = parts.where(F.col("is_order_row") == 0)
+    per_product = product_rows.groupBy(*_MONTH, "product_name").agg(
+        F.sum("rev").alias("product_revenue"),
+        F.count("order_id").alias("product_orders"),
     )
     out = per_product.groupBy(*_MONTH).agg(
         F.sum("product_orders").cast("bigint").alias("total_orders"),
         money_sum("product_revenue").alias("revenue"),
         top_member("product_revenue", "product_name").alias("top"),
     )
+    if distinct_orders:
+        orders = parts.where(F.col("is_order_row") == 1).groupBy(*_MONTH).agg(
+            F.count("order_id").alias("month_orders")
+        )
+        out = out.join(orders, _MONTH).withColumn("total_orders", F.col("month_orders"))
     return out.select(
         "market", "year", "month_name", "total_orders", "revenue",
         F.col("top.product_name").alias("top_product_name"),

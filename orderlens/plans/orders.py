@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import duck
-from orderlens.functions.numeric import MONEY, amount, money_sum, ratio2
+from orderlens.functions.numeric import MONEY, amount, exact_mean2, money_sum, ratio2
 from orderlens.functions.text import late_any_case
 from orderlens.operators.aggregates import staged
 from orderlens.operators.topk import top_k
@@ -124,12 +124,18 @@ def product_quantities(star: Star) -> DataFrame:
     )
 
 
-def top_products_by_quantity(star: Star, k: int = 30) -> DataFrame:
+def top_products_by_quantity(star: Star, k: int = 30, measure: str = "total") -> DataFrame:
     """The ``k`` products with the most units; the column keeps the name ``average_quantity``.
 
-    With one row per product its "average" is the product's total, which is what the column holds.
+    With one row per product its "average" is the product's total, which is what the column holds by
+    default; ``measure="mean"`` ranks by the exact mean quantity per item row instead (in cents).
     """
-    q = product_quantities(star)
+    if measure == "total":
+        q = product_quantities(star)
+    elif measure == "mean":
+        q = star.fact.groupBy("product_key").agg(exact_mean2("order_item_quantity").alias("average_quantity"))
+    else:
+        raise ValueError(f"unknown measure {measure!r}")
     return top_k(q, k, [F.col("average_quantity").desc_nulls_first(), F.col("product_key")])
 
 

@@ -205,3 +205,16 @@ def test_other_readings(spark, edge):
     fraction = {(r["market"], r["month"]): r["mom_growth_percentage"]
                 for r in timeseries.country_mom_growth(star, scale=1).collect()}
     assert fraction[("France", 2)] == D("-0.67")
+
+
+def test_product_readings(spark, edge):
+    from orderlens.plans import dashboards, orders
+    from orderlens.sources.star import Star
+
+    star = Star.load(spark, edge)
+    distinct = {(r["market"], r["year"], r["month_name"]): r["total_orders"]
+                for r in dashboards.monthly_product_kpi(star, distinct_orders=True).collect()}
+    assert distinct[("Europe", 2020, "January")] == 1
+    means = {r["product_key"]: r["average_quantity"] for r in orders.top_products_by_quantity(star, measure="mean").collect()}
+    # Product 2 sold 2 and 5 units on two rows, plus 1 unit on a third row: mean 8 / 3.
+    assert means[2] == D("2.67")
