@@ -36,8 +36,11 @@ def features(star: Star) -> DataFrame:
     f = star.fact
     ship = star.shipment.select("shipment_key", "shipping_mode")
     loc = star.location.select("order_location_key", "market", "order_country")
-    rows = f.join(ship, "shipment_key", "left").join(loc, "order_location_key", "left")
-    order_date = F.to_date(F.col("order_date_key").cast("string"), "yyyyMMdd")
+    days = star.date.select(F.col("date_key").alias("order_date_key"), "full_date")
+    rows = f.join(ship, "shipment_key", "left").join(loc, "order_location_key", "left").join(
+        days, "order_date_key", "left"
+    )
+    order_date = F.col("full_date")
     unknown = F.lit("unknown")
     mode = F.coalesce(F.col("shipping_mode"), unknown)
     market = F.coalesce(F.col("market"), unknown)
@@ -49,8 +52,8 @@ def features(star: Star) -> DataFrame:
         market.alias("market"),
         F.coalesce(F.col("order_country"), unknown).alias("order_country"),
         F.concat_ws("|", mode, market).alias("mode_market"),
-        F.month(order_date).cast("double").alias("order_month"),
-        F.dayofweek(order_date).cast("double").alias("weekday"),
+        F.coalesce(F.month(order_date), F.lit(0)).cast("double").alias("order_month"),
+        F.coalesce(F.dayofweek(order_date), F.lit(0)).cast("double").alias("weekday"),
         F.log1p(F.coalesce(F.col("order_item_quantity"), F.lit(0)).cast("double")).alias("log_quantity"),
         F.round(F.log1p(F.greatest(F.coalesce(F.col("sales"), F.lit(0)).cast("double"), F.lit(0.0))), 1)
         .alias("log_sales"),
