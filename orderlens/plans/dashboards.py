@@ -121,8 +121,11 @@ def monthly_shipping_kpi(star: Star) -> DataFrame:
 
 def customer_segment_kpi(star: Star) -> DataFrame:
     """Per segment and month: revenue, buying customers, revenue per customer and the top customer."""
-    pre = star.fact.groupBy("customer_key", "order_date_key").agg(F.sum("sales").alias("s"))
-    joined = star.joined("customer", "date", fact=pre)
+    # Dates are attached in the map stage, so items are reduced to one row per customer and month
+    # before the join to the growing customer dimension.
+    month = ["year", "month", "month_name"]
+    pre = star.joined("date").groupBy("customer_key", *month).agg(F.sum("sales").alias("s"))
+    joined = star.joined("customer", fact=pre)
     keys = ["year", "month", "month_name", "customer_segment"]
     per_customer = joined.groupBy(*keys, "customer_key").agg(F.sum("s").alias("customer_rev"))
     out = per_customer.groupBy(*keys).agg(

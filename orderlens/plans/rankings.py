@@ -56,8 +56,10 @@ def top_products_per_country(star: Star, n: int = 5, geography: str = "order_cou
 
     ``geography="market"`` ranks within the location's market instead of its country.
     """
-    pre = star.fact.groupBy("order_location_key", "product_key").agg(F.sum("sales").alias("s"))
-    joined = star.joined("location", "product", fact=pre)
+    # The small location dimension is attached in the map stage, so items are reduced to one row per
+    # (place, product) before the join to the growing product dimension.
+    pre = star.joined("location").groupBy(geography, "product_key").agg(F.sum("sales").alias("s"))
+    joined = star.joined("product", fact=pre)
     per = joined.groupBy(F.col(geography).alias("market"), "product_name").agg(
         money_sum("s").alias("total_revenue")
     )
@@ -106,8 +108,10 @@ def country_year_product_leaderboard(star: Star, n: int = 5, geography: str = "o
 
     ``geography="market"`` builds the leaderboard per market instead of per country.
     """
-    pre = star.fact.groupBy("order_location_key", "order_date_key", "product_key").agg(F.sum("sales").alias("s"))
-    joined = star.joined("location", "date", "product", fact=pre)
+    # Location and date are attached in the map stage, so items are reduced to one row per
+    # (place, year, product) before the join to the growing product dimension.
+    pre = star.joined("location", "date").groupBy(geography, "year", "product_key").agg(F.sum("sales").alias("s"))
+    joined = star.joined("product", fact=pre)
     per = joined.groupBy(
         F.col(geography).alias("market"), "year", "product_name", "category_key"
     ).agg(money_sum("s").alias("total_revenue"))
