@@ -46,9 +46,10 @@ def customer_cohort_month(star: Star) -> DataFrame:
 
 def customer_cohort_retention(star: Star) -> DataFrame:
     """Per first-purchase cohort month and months since it: customers active then, and cohort size."""
-    days = star.fact.where(F.col("customer_key").isNotNull()).select("customer_key", "order_date_key").distinct()
+    # The date dimension is attached in the map stage; items then reduce to distinct customer-months.
+    buyers = star.fact.where(F.col("customer_key").isNotNull())
     active = (
-        star.joined("date", fact=days)
+        star.joined("date", fact=buyers)
         .select("customer_key", F.trunc("full_date", "month").alias("active_month"))
         .distinct()
     )
