@@ -327,7 +327,7 @@ def country_mom_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _mart(spark: SparkSession, folder: str) -> DataFrame:
-    return mart.monthly_market_revenue(_star(spark, folder))
+    return mart.monthly_market_revenue_frame(_star(spark, folder))
 
 
 def market_rolling_revenue(spark: SparkSession, folder: str) -> DataFrame:

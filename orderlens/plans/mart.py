@@ -32,9 +32,14 @@ def monthly_market_revenue_frame(star: Star) -> DataFrame:
     )
 
 
-def monthly_market_revenue(star: Star, view_name: str = MONTHLY_MART_VIEW) -> DataFrame:
-    """Build the monthly mart and publish it as view ``view_name`` (replacing an earlier one)."""
-    return replace_view(monthly_market_revenue_frame(star), view_name)
+def monthly_market_revenue(star: Star, view_name: str = MONTHLY_MART_VIEW, store: bool = True) -> DataFrame:
+    """Build the monthly mart and publish it under ``view_name``, replacing an earlier one.
+
+    With ``store=True`` the mart's rows are stored once (a reliable checkpoint) and later reads by name
+    reuse them; with ``store=False`` the name is a plain view re-evaluated on every read.
+    """
+    frame = monthly_market_revenue_frame(star)
+    return snapshot(frame, view_name) if store else replace_view(frame, view_name)
 
 
 def customer_revenue_frame(fact: DataFrame) -> DataFrame:
