@@ -25,14 +25,25 @@ def available() -> dict:
 
 def main(argv: list[str] | None = None) -> None:
     registry = available()
-    parser = argparse.ArgumentParser(prog="orderlens", description="Run one orderlens analysis.")
-    parser.add_argument("analysis", choices=sorted(registry))
+    if argv is None:
+        import sys
+
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        print("\n".join(sorted(registry)))
+        return
+    parser = argparse.ArgumentParser(
+        prog="orderlens", description="Run one orderlens analysis (`--list` prints the analyses)."
+    )
+    parser.add_argument("analysis", metavar="ANALYSIS", help="name of the analysis, see --list")
     parser.add_argument("folder", help="folder holding <table>.parquet files")
     parser.add_argument("--output", help="write the result as a new Parquet table here")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", help="Spark master URL (default: the cluster's)")
     parser.add_argument("--input-bytes", type=int, help="size of the fact table on disk, for sizing")
     args = parser.parse_args(argv)
+    if args.analysis not in registry:
+        parser.error(f"unknown analysis {args.analysis!r}; see --list")
 
     extra = sizing_conf(args.input_bytes) if args.input_bytes else None
     spark = build_session(master=args.master, extra_conf=extra)
