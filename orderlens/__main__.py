@@ -30,7 +30,9 @@ def main(argv: list[str] | None = None) -> None:
 
         argv = sys.argv[1:]
     if argv[:1] == ["--list"]:
-        print("\n".join(sorted(registry)))
+        for name in sorted(registry):
+            doc = (registry[name].__doc__ or "").strip().split("\n")[0]
+            print(f"{name:44} {doc}")
         return
     parser = argparse.ArgumentParser(
         prog="orderlens", description="Run one orderlens analysis (`--list` prints the analyses)."
