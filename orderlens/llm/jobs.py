@@ -9,15 +9,21 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.llm import mixing, packing
+from orderlens.llm import language, mixing, packing, pages, toxicity
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def id_fold(folds: int, fold: int, id_col: str = "doc_id") -> Column:
+    """Whether a row is in one of several folds, by the CRC-32 of its id written as text."""
+    return F.crc32(F.col(id_col).cast("string")) % folds == fold
+
+
 def tokenizer_json(name: str = "word_bpe_49k.json") -> str:
     """The text of a tokenizer file; tasks get it with their code, so executors need no such folder."""
     return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
@@ -31,3 +37,19 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents repeated or dropped so that large sources weigh less: shares go by the root of size."""
     return mixing.mix_sources(read_table(spark, folder, "documents"), flatten=0.5)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a third of the ids is held out from learning."""
+    return language.identify_languages(read_table(spark, folder, "documents"), id_fold(3, 1))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is held out from learning."""
+    return toxicity.score_toxicity(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), id_fold(5, 0))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract_pages(read_table(spark, folder, "pages"))

@@ -12,11 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.session import checkpoint_root
-
-
-#: The table of sources is sent to every executor up to this size; a larger one is joined by a shuffle.
-MOST_BROADCAST_BYTES = 16 * 1024 * 1024
+from orderlens.llm.small_tables import broadcast_if_small
 
 
 def poisson_steps(rate: Column) -> Column:
@@ -69,12 +65,8 @@ def mix_sources(docs: DataFrame, flatten: float = 0.5, weights: DataFrame | None
     ``docs`` is replaced).  Null ids, texts and sources are values like any other.  Equal rows draw equal
     numbers.  An empty table gives no rows.
     """
-    checkpoint_root(docs.sparkSession)
-    rates = source_rates(docs, flatten, weights, source_col, text_col).select(
-        F.struct(F.col("source"), poisson_steps(F.col("rate")).alias("steps")).alias("_drawn")).checkpoint()
-    size = rates.agg(F.count(F.lit(1)) * 100 + F.sum(F.size("_drawn.steps")) * 8).first()[0] or 0
-    if size <= MOST_BROADCAST_BYTES:
-        rates = F.broadcast(rates)
+    rates = broadcast_if_small(source_rates(docs, flatten, weights, source_col, text_col).select(
+        F.struct(F.col("source"), poisson_steps(F.col("rate")).alias("steps")).alias("_drawn")))
     # 52 bits of the hash, in the middle of their interval: never 0 and never 1
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), 12) + F.lit(0.5)) / F.lit(2.0 ** 52)
     copies = F.size(F.filter(F.col("_drawn.steps"), lambda step: step < F.col("_point")))
