@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language, mixing, packing, pages, toxicity
+from orderlens.llm import language, mixing, packing, pages, toxicity, word_model
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +53,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return pages.extract_pages(read_table(spark, folder, "pages"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document; a seventh of the ids is held out from learning."""
+    return word_model.score_texts(read_table(spark, folder, "documents"), id_fold(7, 2))
