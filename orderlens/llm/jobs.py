@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language, mixing, packing, pages, toxicity, word_model
+from orderlens.llm import language, minhash, mixing, packing, pages, toxicity, word_model
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +58,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document; a seventh of the ids is held out from learning."""
     return word_model.score_texts(read_table(spark, folder, "documents"), id_fold(7, 2))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of five-word shingles are at least 75 % alike."""
+    return minhash.near_duplicates(read_table(spark, folder, "documents"))
