@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language, minhash, mixing, packing, pages, toxicity, word_model
+from orderlens.llm import language, minhash, mixing, packing, pages, repeats, toxicity, word_model
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +63,9 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of five-word shingles are at least 75 % alike."""
     return minhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document, the words it loses to passages repeated in the corpus, and a digest of the rest."""
+    cleaned = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

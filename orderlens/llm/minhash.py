@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.components import components
 from orderlens.llm.small_tables import broadcast_if_small, stored
-from orderlens.llm.words import WordHashes, shingle_hashes, text_bytes
+from orderlens.llm.words import WordHashes, few_rows, shingle_hashes, text_bytes
 
 BANDS, ROWS = 32, 4
 MINIMA = BANDS * ROWS
@@ -70,7 +70,7 @@ def sign_texts(docs: DataFrame, size: int) -> DataFrame:
     """(doc_id, n_shingles, node, bands, planes) of columns (doc_id, text); node is null without shingles."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in few_rows(whole)):
             sizes, nodes, bands, planes = [], [], [], []
             for text in text_bytes(batch.column(1)):
                 shingles = shingle_set(text, size)
@@ -108,7 +108,7 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, pe
     holders = broadcast_if_small(nodes.join(wanted, "node").select("doc_id", F.col("node").alias("wanted")))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in few_rows(whole)):
             found = [(node, shingles.tobytes()) for node, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True)
                      if set_node(shingles := shingle_set(text, size)) == node]  # an id may stand for several texts
             yield pa.RecordBatch.from_arrays(

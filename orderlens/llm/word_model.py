@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.language import cluster
 from orderlens.llm.small_tables import stored
-from orderlens.llm.words import WordHashes, text_bytes
+from orderlens.llm.words import WordHashes, few_rows
 
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 FREQUENT_WORDS = 255
 _DOCS_AT_ONCE = 4096
+_COUNTED_AT_ONCE = 1024
 _NULL_ID = np.iinfo(np.int64).min
 _hashes = WordHashes()
 
@@ -60,7 +61,7 @@ class Contexts:
 
 def _text_words(column: pa.Array) -> list[np.ndarray]:
     """Word hashes of each text in lower case; the empty word ends every text."""
-    return [_hashes.of([*text.lower().split(), b""]) for text in text_bytes(column)]
+    return [_hashes.of([*((text.as_py() or "").encode("utf-8").lower().split()), b""]) for text in column]
 
 
 def _counted(keys: np.ndarray) -> pa.RecordBatch:
@@ -72,8 +73,8 @@ def fit_contexts(texts: DataFrame, classes: int = 12) -> Contexts:
     """Find the most frequent words of all texts and class them by the frequent words around them."""
 
     def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for batch in few_rows(whole, _COUNTED_AT_ONCE):
                 yield _counted(np.concatenate(_text_words(batch.column(0))))
 
     end = int(np.array(_hashes[b""], np.uint64).view(np.int64))
@@ -85,7 +86,7 @@ def fit_contexts(texts: DataFrame, classes: int = 12) -> Contexts:
 
     def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(side * side, np.int64)
-        for batch in batches:
+        for batch in (part for whole in batches for part in few_rows(whole)):
             for text in _text_words(batch.column(0)):
                 total += np.bincount(plain.before(text) * side + plain.ranks(text), minlength=len(total))
         places = np.flatnonzero(total)
@@ -108,9 +109,7 @@ def count_pairs(docs: DataFrame, contexts: Contexts) -> DataFrame:
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in few_rows(whole, _COUNTED_AT_ONCE)):
             texts = _text_words(batch.column(1))
             words = np.concatenate(texts)
             context = np.concatenate([contexts.of(text) for text in texts])

@@ -6,6 +6,8 @@ tab, form feed, carriage return), which is what ``bytes.split`` yields.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -16,10 +18,16 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
+def few_rows(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch, so that only a few texts are unpacked into Python objects at a time."""
+    for at in range(0, batch.num_rows, rows):
+        yield batch.slice(at, rows)
+
+
 class WordHashes(dict):
     """Hashes of words, remembered until :attr:`most` distinct words have been seen."""
 
-    most = 1_000_000
+    most = 200_000
 
     def __missing__(self, word: bytes) -> int:
         self[word] = value = xxhash.xxh3_64_intdigest(word)
