@@ -12,7 +12,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language, minhash, mixing, packing, pages, repeats, toxicity, word_model
+from orderlens.llm import (
+    language,
+    minhash,
+    mixing,
+    neighbours,
+    packing,
+    pages,
+    repeats,
+    toxicity,
+    vector_duplicates,
+    word_model,
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +80,13 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Size of every document, the words it loses to passages repeated in the corpus, and a digest of the rest."""
     cleaned = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label whose cosine is at least 0.93."""
+    return vector_duplicates.link_vectors(read_table(spark, folder, "embeddings"))
