@@ -67,7 +67,7 @@ def estimated_similarity(planes: Column, others: Column) -> Column:
 
 
 def sign_texts(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, node, bands, planes) of columns (doc_id, text); node is null without shingles."""
+    """(doc_id, row, n_shingles, node, bands, planes) of columns (doc_id, text, row); node is null without shingles."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in few_rows(whole)):
@@ -80,11 +80,11 @@ def sign_texts(docs: DataFrame, size: int) -> DataFrame:
                 bands.append(found[0])
                 planes.append(found[1])
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                 pa.array(bands, pa.list_(pa.int64())), pa.array(planes, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "node", "bands", "planes"])
+                names=["doc_id", "row", "n_shingles", "node", "bands", "planes"])
 
-    return docs.mapInArrow(sign, "doc_id long, n_shingles long, node long, bands array<long>, planes array<long>")
+    return docs.mapInArrow(sign, "doc_id long, row long, n_shingles long, node long, bands array<long>, planes array<long>")
 
 
 def candidate_pairs(nodes: DataFrame, small_bucket: int = 16, pivots: int = 3) -> DataFrame:
@@ -135,12 +135,12 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, pe
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group texts whose shingle sets have a Jaccard similarity of ``percent`` or more, directly or in steps.
 
-    Returns one row per row of ``docs``: doc_id, n_shingles, component_id (the smallest id in the group) and
-    kept (whether the row's id is that one).  Texts that are null, empty or without words stand alone.
+    Returns one row per row of ``docs``: doc_id, n_shingles, component_id (the smallest id in the group),
+    kept (whether the row's id is that one) and row (a hash of id and text).  Texts that are null, empty or without words stand alone.
     A row without an id is linked like others but never names a group; it is kept only where no row of its
     group has an id.  Rows with equal ids are separate texts.
     """
-    read = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    read = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("row"))
     signed = stored(sign_texts(read, size))
     nodes = stored(signed.where("node is not null and doc_id is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
@@ -166,6 +166,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, id_col: s
     named = nodes.join(groups, "node").groupBy("component").agg(F.min("doc_id").alias("group_id"))
     names = nodes.join(groups, "node", "left").join(named, "component", "left").select(
         "node", F.coalesce("group_id", "doc_id").alias("component_id"))
-    return (signed.select("doc_id", "n_shingles", "node").join(names, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())))
+    return (signed.select("doc_id", "n_shingles", "node", "row").join(names, "node", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "row")
+            .select("doc_id", "n_shingles", "component_id",
+                    F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull()).alias("kept"), "row"))
+
+
+def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Rows of ``docs`` with one row left of each group of :func:`near_duplicates`, and all their columns.
+
+    The row with the group's smallest id stays; of several with that id one is chosen by a hash.
+    """
+    kept = near_duplicates(docs, size, percent, id_col, text_col).where("kept")
+    named = kept.where("component_id is not null").groupBy("component_id").agg(F.min("row").alias("_row")).select("_row")
+    rows = named.union(kept.where("component_id is null").select("row")).distinct()
+    keyed = docs.withColumn("_row", F.xxhash64(id_col, text_col))
+    return keyed.join(rows, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")

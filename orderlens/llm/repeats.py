@@ -138,12 +138,12 @@ def covered(size: int, spans: list[dict[str, int]], window: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 35, reflow: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All columns of ``docs``, the text without repeated passages, and the columns n_words and n_removed.
 
     A word is removed if it lies in ``window`` consecutive words that also start anywhere else, in the same
-    text or another.  The words left are joined by one space; so is the text of a document that loses none.
-    A null text becomes empty.  Of repeated rows every one loses its passages.  Columns of ``docs`` named
+    text or another.  The words left are joined by one space; ``reflow`` says whether that also goes for a
+    document that loses none, which otherwise stays as it is.  A null text becomes empty.  Of repeated rows every one loses its passages.  Columns of ``docs`` named
     n_words or n_removed are replaced.
     """
     docs = docs.drop("n_words", "n_removed")
@@ -161,7 +161,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
                 if found:
                     words = [word for word, gone in zip(words, covered(len(words), found, window).tolist(), strict=True) if not gone]
                 removed.append(sizes[-1] - len(words))
-                texts.append(b" ".join(words).decode("utf-8"))
+                texts.append(b" ".join(words).decode("utf-8") if reflow or removed[-1] else text or "")
             columns = batch.columns[:-1]
             columns[place] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(

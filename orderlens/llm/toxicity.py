@@ -34,7 +34,7 @@ _APART = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
 _WORD = re.compile(r"[^\W\d_]+")
 _LONGEST_ODD = 64
 _BORDER, _OTHER, _LETTERS = 0, 27, 28
-_REMEMBERED = 500_000
+_REMEMBERED = 200_000
 
 
 def letter_codes(text: str) -> np.ndarray:
@@ -155,8 +155,8 @@ def fit_restorer(docs: DataFrame, text_col: str = "text") -> Restorer:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_LETTERS ** 3, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                total += np.bincount(trigram_slots(text or ""), minlength=len(total))
+            for text in batch.column(0):
+                total += np.bincount(trigram_slots(text.as_py() or ""), minlength=len(total))
         slots = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64()), pa.array(total[slots])], names=["slot", "n"])
 
@@ -215,9 +215,22 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, sampled
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = np.array([model.score(text) for text in batch.column(2).to_pylist()], np.float64)
+            scores = np.array([model.score(text.as_py()) for text in batch.column(2)], np.float64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))],
                 names=["doc_id", "held_out", "score", "predicted"])
 
     return docs.select(F.col(id_col).cast("long"), F.coalesce(held_out, F.lit(False)), F.col(text_col)).mapInArrow(score, SCORES)
+
+
+def remove_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5, sampled: int = 20_000,
+                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Rows of ``docs`` whose toxicity is under ``least``, with all their columns; learnt from all labels."""
+    model = fit_toxicity(docs, labels, F.lit(True), sampled, id_col=id_col, text_col=text_col)
+    place = docs.columns.index(text_col)
+
+    def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([model.score(text.as_py()) < least for text in batch.column(place)], pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)
