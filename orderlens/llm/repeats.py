@@ -43,13 +43,28 @@ class Runs:
         return mix((self.sums[ends] - self.sums[starts]) * self.back[starts] + (ends - starts).astype(np.uint64))
 
 
+def first_smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Place of the smallest of each ``width`` consecutive values, the first of equal ones; by their high halves.
+
+    Minima run forwards and backwards through blocks of ``width``; every stretch is the end of one block
+    and the beginning of the next.
+    """
+    count = len(values) - width + 1
+    placed = np.full(-(-len(values) // width) * width, np.iinfo(np.uint64).max, np.uint64)
+    placed[:len(values)] = (values & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(values), dtype=np.uint64)
+    blocks = placed.reshape(-1, width)
+    onwards = np.minimum.accumulate(blocks, axis=1).ravel()
+    back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    return (np.minimum(back[:count], onwards[width - 1:width - 1 + count]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
 def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(anchor phrase's hash, first run, last run) of each stretch of runs with one anchor."""
     phrases = shingle_hashes(words, PHRASE)
     within = window - PHRASE + 1
     if len(phrases) < within:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    at = np.lib.stride_tricks.sliding_window_view(phrases, within).argmin(axis=1) + np.arange(len(phrases) - within + 1)
+    at = first_smallest(phrases, within)
     first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
     return phrases[at[first]], first, np.append(first[1:], len(at)) - 1
 
@@ -123,8 +138,9 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
 
     edge_runs = stored(
         _packed(docs, "text").join(looked_at, "row").select("row", "text", "edges")
-        .mapInArrow(runs, "run long, row long, start int, inside boolean").distinct())
-    repeated = edge_runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
+        .mapInArrow(runs, "run long, row long, start int, inside boolean"))
+    places = F.struct("row", "start")  # equal rows have equal places and count once
+    repeated = edge_runs.groupBy("run").agg(F.min(places).alias("one"), F.max(places).alias("other")).where("one <> other").select("run")
     edges = edge_runs.where("not inside").join(repeated, "run").select("row", F.col("start").alias("first"), F.col("start").alias("last"))
     insides = again.join(wholes.where("copies > 1").select("phrase", "whole"), ["phrase", "whole"]).select("row", "first", "last")
     return edges.union(insides).groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
