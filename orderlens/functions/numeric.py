@@ -6,8 +6,9 @@ that by computing the rounded result with one exact integral division:
 
     round_half_away(100 * n / d) = floor((200 * |n| + |d|) / (2 * |d|)), with the sign of n * d.
 
-The division is Spark's ``div`` (integral division of exact decimals), so everything stays inside
-whole-stage code generation.
+The remainder is taken off first, so that the decimal quotient is whole and needs no rounding.  (Spark's
+``div`` would return a long, which wraps for large quotients.)  Everything stays inside whole-stage code
+generation.
 """
 
 from __future__ import annotations
@@ -37,9 +38,11 @@ def ratio2(numerator: Column | str, denominator: Column | str) -> Column:
     d = _col(denominator)
     safe_d = F.when(d != 0, d)
     two_hundred = F.lit(Decimal(200)).cast(T.DecimalType(3, 0))
-    hundredths = F.call_function("div", F.abs(n) * two_hundred + F.abs(safe_d), F.abs(safe_d) * 2)
+    dividend, divisor = F.abs(n) * two_hundred + F.abs(safe_d), F.abs(safe_d) * 2
+    whole = T.DecimalType(30, 0)
+    hundredths = ((dividend - dividend % divisor).cast(T.DecimalType(38, 4)) / divisor.cast(T.DecimalType(38, 4))).cast(whole)
     signed = F.when((n < 0) != (safe_d < 0), -hundredths).otherwise(hundredths)
-    return (signed.cast(T.DecimalType(20, 0)) / F.lit(100)).cast(MONEY)
+    return (signed.cast(whole) / F.lit(100)).cast(MONEY)
 
 
 def round2(value: Column | str) -> Column:

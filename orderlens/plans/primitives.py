@@ -94,10 +94,12 @@ def filter_is_null(star: Star) -> DataFrame:
 
 
 def filter_is_true(star: Star) -> DataFrame:
-    """Per status, rows whose flag IS TRUE and rows whose flag = true (equal counts; NULL is neither)."""
+    """Per status, rows that pass and fail the tests IS TRUE and = true; a NULL flag fails only the first."""
     return star.fact.groupBy("delivery_status").agg(
         F.count_if(F.col("late_delivery_risk").eqNullSafe(True)).alias("flag_is_true"),
         F.count_if(F.col("late_delivery_risk") == F.lit(True)).alias("flag_equals_true"),
+        F.count_if(~F.col("late_delivery_risk").eqNullSafe(True)).alias("flag_is_not_true"),
+        F.count_if(F.col("late_delivery_risk") != F.lit(True)).alias("flag_differs_from_true"),
     )
 
 
@@ -279,7 +281,9 @@ FILTER_IS_NULL_SQL = "SELECT order_item_id, order_id, sales FROM fact_order_item
 
 FILTER_IS_TRUE_SQL = """
 SELECT delivery_status, count(*) FILTER (WHERE late_delivery_risk IS TRUE) AS flag_is_true,
-       count(*) FILTER (WHERE late_delivery_risk = true) AS flag_equals_true
+       count(*) FILTER (WHERE late_delivery_risk = true) AS flag_equals_true,
+       count(*) FILTER (WHERE late_delivery_risk IS NOT TRUE) AS flag_is_not_true,
+       count(*) FILTER (WHERE late_delivery_risk <> true) AS flag_differs_from_true
 FROM fact_order_item GROUP BY delivery_status
 """
 

@@ -31,7 +31,7 @@ from orderlens.functions.numeric import MONEY
 from orderlens.session import join_path, output_path
 from orderlens.sources.star import Star
 from orderlens.streaming.tables import PartitionedVersionedTable
-from orderlens.streaming.upsert import FACT_FILE, current_table, merge_into, read_feed
+from orderlens.streaming.upsert import current_table, merge_into, read_fact_feed
 
 TOTALS_FIELDS = [
     T.StructField("items", T.LongType()),
@@ -155,14 +155,14 @@ def run_customer_revenue_stream(spark: SparkSession, feed: DataFrame, base: str,
 def monthly_market_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly market mart over the fact feed in ``folder``, counting each item's latest version."""
     base = output_path(spark, folder, "monthly_market_revenue_stream")
-    feed = read_feed(spark, folder, FACT_FILE)
+    feed = read_fact_feed(spark, folder)
     return run_monthly_market_revenue_stream(spark, feed, Star.load(spark, folder), base)
 
 
 def customer_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer revenue over the fact feed in ``folder``, counting each item's latest version."""
     base = output_path(spark, folder, "customer_revenue_stream")
-    feed = read_feed(spark, folder, FACT_FILE)
+    feed = read_fact_feed(spark, folder)
     return run_customer_revenue_stream(spark, feed, base)
 
 

@@ -21,8 +21,6 @@ from orderlens.session import join_path, output_path
 from orderlens.sources.schemas import FACT_ORDER_ITEM
 from orderlens.streaming.tables import PartitionedVersionedTable
 
-FACT_FILE = "fact_order_item.parquet"
-
 
 def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The latest version per ``order_item_id`` over the current rows and a new batch."""
@@ -39,6 +37,14 @@ def read_feed(spark: SparkSession, feed_dir: str, file_glob: str = "*.parquet",
     return reader.parquet(feed_dir)
 
 
+def read_fact_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The table ``fact_order_item`` in ``folder`` as a stream, stored as one file or as a folder of parts.
+
+    A streaming source takes a folder or a pattern; the pattern matches just the table's own name.
+    """
+    return spark.readStream.schema(FACT_ORDER_ITEM).parquet(join_path(folder, "fact_order_item.parque[t]"))
+
+
 def order_month() -> Column:
     """The partition of a current-table row: its order month as yyyymm (-1 without an order date)."""
     return F.coalesce(F.floor(F.col("order_date_key") / 100), F.lit(-1)).cast("long")
@@ -105,7 +111,7 @@ def run_upsert(spark: SparkSession, feed: DataFrame, table_path: str, checkpoint
 def upsert_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the fact feed found in ``folder`` into its current table and return that table."""
     base = output_path(spark, folder, "upsert_order_items")
-    feed = read_feed(spark, folder, FACT_FILE)
+    feed = read_fact_feed(spark, folder)
     return run_upsert(spark, feed, join_path(base, "table"), join_path(base, "checkpoint"))
 
 

@@ -67,3 +67,9 @@ def test_sizing_scales_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 8
     assert int(large["spark.sql.shuffle.partitions"]) == 200_000
     assert large["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 * 1024)
+
+
+def test_ratio2_of_large_quotients(spark):
+    rows = [(Decimal("1000000000000000.00"), Decimal("0.01")), (Decimal("-1000000000000000.00"), Decimal("0.03"))]
+    got = [r[0] for r in spark.createDataFrame(rows, "n decimal(28,2), d decimal(28,2)").select(ratio2("n", "d")).collect()]
+    assert got == [Decimal(10) ** 17, Decimal("-33333333333333333.33")]

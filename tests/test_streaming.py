@@ -20,6 +20,7 @@ from orderlens.sources.star import Star
 from orderlens.streaming.marts import run_customer_revenue_stream, run_monthly_market_revenue_stream
 from orderlens.streaming.upsert import merge_latest, read_feed, run_upsert
 from tests.compare import assert_same
+from tests.conftest import data_root
 
 DIMS = ["dim_customer", "dim_product", "dim_order_location", "dim_shipment", "dim_date"]
 LATEST_SQL = """
@@ -131,3 +132,15 @@ def test_customer_stream_matches_batch_over_latest(spark, odd_dir, feed_setup):
     expected = customer_revenue_frame(merge_latest(None, star.fact))
     assert streamed.exceptAll(expected).count() == 0
     assert expected.exceptAll(streamed).count() == 0
+
+
+def test_feed_jobs_read_a_table_of_part_files(spark, tmp_path):
+    from orderlens import jobs
+
+    source = f"{data_root()}/sf0.001"
+    for name in ("fact_order_item", "dim_customer", "dim_product", "dim_order_location", "dim_shipment", "dim_date"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (jobs.monthly_market_revenue_stream, jobs.customer_revenue_stream, jobs.upsert_order_items):
+        parts, single = job(spark, str(tmp_path)), job(spark, source)
+        assert parts.count() == single.count() > 0
+        assert parts.exceptAll(single).count() == 0
