@@ -2,8 +2,9 @@
 
 1. Every text becomes the set of its word shingles, and texts with equal sets are one node from then on.
 2. A node's minima under many hash functions are cut into bands; nodes that agree on a whole band are
-   candidates.  In a small bucket every pair is one, in a large bucket every member is paired with a few
-   fixed members, so the number of pairs stays in proportion to the number of nodes.
+   candidates.  In a small bucket every pair is one.  A large bucket is first divided by the size of the
+   sets, so that a short text isn't lost among long ones that quote it; in a part that is still large every
+   member is paired with a few fixed members, so the number of pairs stays in proportion to that of nodes.
 3. Two bits of every minimum are kept, as bit planes.  Counting the places where two nodes' planes agree,
    less the agreement that chance gives, estimates their similarity and drops most false candidates.
 4. The others are confirmed on the full sets: first the best candidate of every node, then those that
@@ -12,6 +13,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -87,17 +89,26 @@ def sign_texts(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(sign, "doc_id long, row long, n_shingles long, node long, bands array<long>, planes array<long>")
 
 
-def candidate_pairs(nodes: DataFrame, small_bucket: int = 16, pivots: int = 3) -> DataFrame:
-    """Distinct pairs (a < b) of nodes that share a band, as the module describes for small and large buckets."""
-    members = nodes.select(F.explode("bands").alias("band"), "node")
+def in_buckets(members: DataFrame, pivots: int) -> DataFrame:
+    """Columns (band, node, n_shingles) of buckets with several nodes, with each bucket's size and fixed members."""
     buckets = members.groupBy("band").agg(
         F.count(F.lit(1)).alias("members"),
         F.array_distinct(F.array(*(F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(pivots)))).alias("pivots")
     ).where("members > 1")
-    shared = stored(members.join(buckets, "band"))
-    few = shared.where(F.col("members") <= small_bucket).select("band", "node")
+    return stored(members.join(buckets, "band"))
+
+
+def candidate_pairs(nodes: DataFrame, percent: int, small_bucket: int = 16, pivots: int = 3) -> DataFrame:
+    """Distinct pairs (a < b) of nodes that share a band, as the module describes for small and large buckets."""
+    shared = in_buckets(nodes.select(F.explode("bands").alias("band"), "node", "n_shingles"), pivots)
+    # similar sets have similar sizes: at most one step apart, so they meet in one of two neighbouring steps
+    step = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 0.001))
+    by_size = in_buckets(
+        shared.where(F.col("members") > small_bucket).select("band", "node", "n_shingles", F.explode(F.array(step, step + 1)).alias("step"))
+        .select(F.xxhash64("band", "step").alias("band"), "node", "n_shingles"), pivots)
+    few = shared.where(F.col("members") <= small_bucket).union(by_size.where(F.col("members") <= small_bucket))
     within = few.select("band", F.col("node").alias("a")).join(few.select("band", F.col("node").alias("b")), "band").select("a", "b")
-    starred = shared.where(F.col("members") > small_bucket).select(F.explode("pivots").alias("a"), F.col("node").alias("b"))
+    starred = by_size.where(F.col("members") > small_bucket).select(F.explode("pivots").alias("a"), F.col("node").alias("b"))
     return within.where("a < b").union(
         starred.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
 
@@ -150,7 +161,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, id_col: s
     least = percent / 100 - 5 * (agree * (1 - agree) / MINIMA) ** 0.5 / 0.75
     side = nodes.select("node", "n_shingles", "planes")
     pairs = stored(
-        candidate_pairs(nodes)
+        candidate_pairs(nodes, percent)
         .join(side.toDF("a", "n_a", "planes_a"), "a").join(side.toDF("b", "n_b", "planes_b"), "b")
         .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
         .select("a", "b", estimated_similarity(F.col("planes_a"), F.col("planes_b")).alias("similarity"))

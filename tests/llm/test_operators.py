@@ -92,6 +92,14 @@ def test_near_duplicates_match_all_pairs(docs, rows, none):
     assert len({group[k] for k, s in enumerate(sets) if s}) == left.where(F.col("text").rlike(r"\S")).count()
 
 
+def test_short_texts_meet_in_a_large_bucket_of_long_ones(spark):
+    sizes = {k: 100 + k // 1000 if k % 1000 == 0 else 1000 for k in range(2000)}
+    nodes = spark.createDataFrame([(k, n, [5]) for k, n in sizes.items()], "node long, n_shingles long, bands array<long>")
+    pairs = minhash.candidate_pairs(nodes, 75)
+    assert pairs.where("a = 0 and b = 1000").count() == 1
+    assert pairs.count() < 10 * len(sizes)
+
+
 def test_repeated_passages_match_all_windows(docs, rows, none):
     texts = [words_of(row[1]) for row in rows]
     runs = Counter(tuple(w[k:k + 35]) for w in texts for k in range(len(w) - 34))
