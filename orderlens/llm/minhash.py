@@ -24,19 +24,18 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.components import components
 from orderlens.llm.small_tables import broadcast_if_small, stored
-from orderlens.llm.words import WordHashes, few_rows, shingle_hashes, text_bytes
+from orderlens.llm.words import few_rows, shingle_hashes, text_bytes, word_hashes
 
 BANDS, ROWS = 32, 4
 MINIMA = BANDS * ROWS
 PLANES = 2 * MINIMA // 64
 _FACTORS = np.random.default_rng(7).integers(1, 2 ** 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ELEMENTS_AT_ONCE = 4096
-_hashes = WordHashes()
 
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
     """Sorted hashes of a text's distinct shingles in lower case; a shorter text is one shingle."""
-    words = _hashes.of(text.lower().split())
+    words = word_hashes.of(text.lower().split())
     return np.unique(shingle_hashes(words, min(size, len(words)))) if len(words) else words
 
 

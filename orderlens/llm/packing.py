@@ -25,7 +25,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = PIECES + ", sequence_id long, offset long"
 
 #: Distinct words whose ids one Python worker remembers before it starts afresh (about 150 bytes each).
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 
 
 class WordEncoder:

@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.llm.small_tables import stored
-from orderlens.llm.words import WordHashes, few_rows, mix, shingle_hashes
+from orderlens.llm.words import few_rows, mix, shingle_hashes, word_hashes
 
 PHRASE = 8
 _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 1 << 64)
-_hashes = WordHashes()
 
 
 class Runs:
@@ -70,7 +69,7 @@ def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def _words(text: str | None) -> np.ndarray:
-    return _hashes.of((text or "").encode("utf-8").split())
+    return word_hashes.of((text or "").encode("utf-8").split())
 
 
 def index_entries(texts: DataFrame, window: int) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.language import cluster
 from orderlens.llm.small_tables import stored
-from orderlens.llm.words import WordHashes, few_rows
+from orderlens.llm.words import few_rows, word_hashes
 
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
@@ -30,7 +30,6 @@ FREQUENT_WORDS = 255
 _DOCS_AT_ONCE = 4096
 _COUNTED_AT_ONCE = 1024
 _NULL_ID = np.iinfo(np.int64).min
-_hashes = WordHashes()
 
 
 class Contexts:
@@ -61,7 +60,7 @@ class Contexts:
 
 def _text_words(column: pa.Array) -> list[np.ndarray]:
     """Word hashes of each text in lower case; the empty word ends every text."""
-    return [_hashes.of([*((text.as_py() or "").encode("utf-8").lower().split()), b""]) for text in column]
+    return [word_hashes.of([*((text.as_py() or "").encode("utf-8").lower().split()), b""]) for text in column]
 
 
 def _counted(keys: np.ndarray) -> pa.RecordBatch:
@@ -77,7 +76,7 @@ def fit_contexts(texts: DataFrame, classes: int = 12) -> Contexts:
             for batch in few_rows(whole, _COUNTED_AT_ONCE):
                 yield _counted(np.concatenate(_text_words(batch.column(0))))
 
-    end = int(np.array(_hashes[b""], np.uint64).view(np.int64))
+    end = int(np.array(word_hashes[b""], np.uint64).view(np.int64))
     top = (texts.select("text").mapInArrow(words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
            .where(F.col("key") != end).orderBy(F.desc("n"), "key").take(FREQUENT_WORDS))
     frequent = np.sort(np.array([row["key"] for row in top], np.int64).view(np.uint64))
@@ -196,7 +195,7 @@ def score_texts(docs: DataFrame, held_out: Column, rounds: int = 8, id_col: str
     scores, total = pair_scores(stored(count_pairs(read, contexts)), rounds)
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, end = TaskContext.get().partitionId() << 32, _hashes[b""]
+        block, end = TaskContext.get().partitionId() << 32, word_hashes[b""]
         for batch in batches:
             for at in range(0, batch.num_rows, _DOCS_AT_ONCE):
                 part = batch.slice(at, _DOCS_AT_ONCE)

@@ -39,6 +39,10 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+#: One memory for all operators, as Spark keeps a Python worker from one job to the next.
+word_hashes = WordHashes()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every bit depends on all bits (a one-to-one finaliser)."""
     values = values ^ (values >> np.uint64(32))
