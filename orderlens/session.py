@@ -72,7 +72,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).  When neither is set, a
     ``_checkpoints`` folder inside the SQL warehouse directory is used and registered, because the
-    warehouse is the location every executor can reach.
+    warehouse is the location every executor can reach.  On a cluster, a warehouse on a machine's own
+    disk is refused, since every executor would write to a folder of its own.
     """
     try:
         context = spark.sparkContext
@@ -84,6 +85,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = context.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if context is not None and not context.master.startswith("local") and warehouse.startswith(("/", "file:")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = warehouse.rstrip("/") + "/_checkpoints"
     if context is not None and not context.getCheckpointDir():
         context.setCheckpointDir(root)
