@@ -9,6 +9,8 @@
    less the agreement that chance gives, estimates their similarity and drops most false candidates.
 4. The others are confirmed on the full sets: first the best candidate of every node, then those that
    would still join two components.
+5. Members of a large part that are still in different components are compared in blocks: first their bit
+   planes, then the full sets of those that may be similar.  A block returns only links that join components.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +70,13 @@ def estimated_similarity(planes: Column, others: Column) -> Column:
     return ((1 - differ / MINIMA) - 0.25) / 0.75
 
 
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two shingle sets share ``percent`` of their union."""
+    both = np.sort(np.concatenate([x, y]), kind="stable")
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= percent * (len(both) - common)
+
+
 def sign_texts(docs: DataFrame, size: int) -> DataFrame:
     """(doc_id, row, n_shingles, node, bands, planes) of columns (doc_id, text, row); node is null without shingles."""
 
@@ -97,24 +107,28 @@ def in_buckets(members: DataFrame, pivots: int) -> DataFrame:
     return stored(members.join(buckets, "band"))
 
 
-def candidate_pairs(nodes: DataFrame, percent: int, small_bucket: int = 16, pivots: int = 3) -> DataFrame:
-    """Distinct pairs (a < b) of nodes that share a band, as the module describes for small and large buckets."""
+def small_and_large_parts(nodes: DataFrame, percent: int, small_bucket: int = 16, pivots: int = 3) -> tuple[DataFrame, DataFrame]:
+    """Members of small buckets or parts of buckets, and those of parts that are still large."""
     shared = in_buckets(nodes.select(F.explode("bands").alias("band"), "node", "n_shingles"), pivots)
     # similar sets have similar sizes: at most one step apart, so they meet in one of two neighbouring steps
     step = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 0.001))
     by_size = in_buckets(
         shared.where(F.col("members") > small_bucket).select("band", "node", "n_shingles", F.explode(F.array(step, step + 1)).alias("step"))
         .select(F.xxhash64("band", "step").alias("band"), "node", "n_shingles"), pivots)
-    few = shared.where(F.col("members") <= small_bucket).union(by_size.where(F.col("members") <= small_bucket))
+    return (shared.where(F.col("members") <= small_bucket).union(by_size.where(F.col("members") <= small_bucket)),
+            by_size.where(F.col("members") > small_bucket))
+
+
+def candidate_pairs(few: DataFrame, many: DataFrame) -> DataFrame:
+    """Distinct pairs (a < b): all within each small part, and those of fixed members with all others of a large one."""
     within = few.select("band", F.col("node").alias("a")).join(few.select("band", F.col("node").alias("b")), "band").select("a", "b")
-    starred = by_size.where(F.col("members") > small_bucket).select(F.explode("pivots").alias("a"), F.col("node").alias("b"))
+    starred = many.select(F.explode("pivots").alias("a"), F.col("node").alias("b"))
     return within.where("a < b").union(
         starred.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
 
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those pairs whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def full_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """(node, shingles) of the wanted nodes, read from one text of each."""
     holders = broadcast_if_small(nodes.join(wanted, "node").select("doc_id", F.col("node").alias("wanted")))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,23 +139,108 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, pe
                 [pa.array([node for node, _ in found], pa.int64()), pa.array([data for _, data in found], pa.binary())],
                 names=["node", "shingles"])
 
-    sets = docs.join(holders, "doc_id").select("wanted", "text").mapInArrow(read, "node long, shingles binary").dropDuplicates(["node"])
+    return docs.join(holders, "doc_id").select("wanted", "text").mapInArrow(read, "node long, shingles binary").dropDuplicates(["node"])
+
+
+def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those pairs whose full shingle sets are similar enough."""
+    sets = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), nodes, docs, size)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (x, y))
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                similar.append(100 * common >= percent * (len(both) - common))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(similar, pa.bool_()))
+            found = [similar(*(np.frombuffer(side.as_buffer(), np.uint64) for side in pair), percent)
+                     for pair in zip(batch.column(2), batch.column(3), strict=True)]
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(found, pa.bool_()))
 
     return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
             .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
 
+def in_blocks(members: DataFrame, key: str, weight: Column, most: int) -> DataFrame:
+    """Deal out the members of every key to blocks (key, x, y) so that any two of different components meet.
+
+    Of such a pair at least one is outside the key's largest component.  Only those members ask, and all
+    answer: x is the block of the one that asks and y that of the one that answers, each of a total weight of about ``most``.
+    """
+    groups = members.groupBy(key, "component").agg(F.sum(weight).alias("weight"))
+    parts = groups.groupBy(key).agg(
+        F.max_by("component", F.struct("weight", "component")).alias("main"),
+        F.ceil((F.sum("weight") - F.max("weight")) / most).alias("xs"), F.ceil(F.sum("weight") / most).alias("ys")).where("xs > 0")
+    dealt, place = members.join(parts, key), F.xxhash64("node")
+    ask = dealt.where("component <> main").select(
+        *members.columns, F.lit(True).alias("asks"), F.pmod(place, "xs").alias("x"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("ys") - 1)).alias("y"))
+    answer = dealt.select(
+        *members.columns, F.lit(False).alias("asks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("xs") - 1)).alias("x"), F.pmod(place, "ys").alias("y"))
+    return ask.union(answer)
+
+
+class Side:
+    """The members of a block that ask, or those that answer."""
+
+    def __init__(self, block: pa.Table, asks: bool):
+        rows = block.filter(pc.equal(block["asks"], asks))
+        self.node, self.component, self.sizes = (rows[c].to_numpy() for c in ("node", "component", "n_shingles"))
+        self.planes = np.array(rows["planes"].to_pylist(), np.int64).reshape(-1, PLANES).view(np.uint64)
+        self.shingles = rows["shingles"].to_pylist() if "shingles" in rows.column_names else []
+
+    def differing(self, k: int, others: Side) -> np.ndarray:
+        """At how many minima the two bits of member ``k`` differ from those of each of the others."""
+        differ, half = self.planes[k] ^ others.planes, PLANES // 2
+        return np.bitwise_count(differ[:, :half] | differ[:, half:]).sum(axis=1, dtype=np.int64)
+
+    def may_link(self, k: int, others: Side, percent: int, least: float) -> np.ndarray:
+        """Places of the others that are in another component and, by size and bit planes, may be similar to member ``k``."""
+        small, large = np.minimum(self.sizes[k], others.sizes), np.maximum(self.sizes[k], others.sizes)
+        near = self.differing(k, others) <= MINIMA * 0.75 * (1 - least)
+        return np.flatnonzero(near & (100 * small >= percent * large) & (self.component[k] != others.component))
+
+
+def links_in_large_parts(many: DataFrame, nodes: DataFrame, groups: DataFrame, docs: DataFrame, size: int, percent: int,
+                         least: float) -> DataFrame:
+    """Links between components that have members in one large part, enough of them to join all that are linked."""
+    known = nodes.select("node", "n_shingles", "planes").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+    def may_meet(block: pa.Table) -> pa.Table:
+        ask, answer = Side(block, True), Side(block, False)
+        met = np.full(len(answer.node), -1)  # one that asks and stands for all that are joined through this member
+        a, b = [], []
+        for k, node in enumerate(ask.node):
+            found = ask.may_link(k, answer, percent, least)
+            if len(found):
+                before, fresh = np.unique(met[found]), found[met[found] < 0]
+                before = before[before >= 0]
+                others = np.concatenate([answer.node[fresh], ask.node[before]])
+                met[fresh] = k
+                met[np.isin(met, before)] = k
+                a.append(np.full(len(others), node))
+                b.append(others)
+        none = [np.empty(0, np.int64)]
+        return pa.table({"a": np.concatenate(a or none), "b": np.concatenate(b or none)})
+
+    members = many.select("band", "node").join(known, "node")
+    meeting = stored(in_blocks(members, "band", F.lit(1), 2048).groupBy("band", "x", "y").applyInArrow(may_meet, "a long, b long"))
+    clusters = stored(components(meeting).withColumnRenamed("component", "cluster"))
+
+    def link(block: pa.Table) -> pa.Table:
+        ask, answer = Side(block, True), Side(block, False)
+        sets, a, b = [np.frombuffer(data, np.uint64) for data in answer.shingles], [], []
+        for k, data in enumerate(ask.shingles):
+            shingles, found = np.frombuffer(data, np.uint64), ask.may_link(k, answer, percent, least)
+            for other in found[np.argsort(ask.differing(k, answer)[found], kind="stable")]:
+                one, joined = ask.component[k], answer.component[other]
+                if one != joined and similar(shingles, sets[other], percent):
+                    a.append(ask.node[k])
+                    b.append(answer.node[other])
+                    for side in (ask, answer):
+                        side.component = np.where(side.component == joined, one, side.component)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    sets = full_sets(clusters.select("node"), nodes, docs, size)
+    return (in_blocks(clusters.join(known, "node").join(sets, "node"), "cluster", F.col("n_shingles"), 1_000_000)
+            .groupBy("cluster", "x", "y").applyInArrow(link, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group texts whose shingle sets have a Jaccard similarity of ``percent`` or more, directly or in steps.
 
@@ -159,8 +258,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, id_col: s
     agree = percent / 100 * 0.75 + 0.25
     least = percent / 100 - 5 * (agree * (1 - agree) / MINIMA) ** 0.5 / 0.75
     side = nodes.select("node", "n_shingles", "planes")
+    few, many = small_and_large_parts(nodes, percent)
     pairs = stored(
-        candidate_pairs(nodes, percent)
+        candidate_pairs(few, many)
         .join(side.toDF("a", "n_a", "planes_a"), "a").join(side.toDF("b", "n_b", "planes_b"), "b")
         .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
         .select("a", "b", estimated_similarity(F.col("planes_a"), F.col("planes_b")).alias("similarity"))
@@ -171,8 +271,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, id_col: s
     rest = (pairs.join(best, ["a", "b"], "left_anti")
             .join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
             .where(~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False))).select("a", "b"))
-    links = links.union(confirmed(stored(rest), nodes, read, size, percent))
+    links = stored(links.union(confirmed(stored(rest), nodes, read, size, percent)))
     groups = stored(components(links))
+    groups = stored(components(links.union(links_in_large_parts(many, nodes, groups, read, size, percent, least))))
     named = nodes.join(groups, "node").groupBy("component").agg(F.min("doc_id").alias("group_id"))
     names = nodes.join(groups, "node", "left").join(named, "component", "left").select(
         "node", F.coalesce("group_id", "doc_id").alias("component_id"))

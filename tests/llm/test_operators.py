@@ -95,11 +95,25 @@ def test_near_duplicates_match_all_pairs(docs, rows, none):
 def test_short_texts_meet_in_a_large_bucket_of_long_ones(spark):
     sizes = {k: 100 + k // 1000 if k % 1000 == 0 else 1000 for k in range(2000)}
     nodes = spark.createDataFrame([(k, n, [5]) for k, n in sizes.items()], "node long, n_shingles long, bands array<long>")
-    pairs = minhash.candidate_pairs(nodes, 75)
+    pairs = minhash.candidate_pairs(*minhash.small_and_large_parts(nodes, 75))
     assert pairs.where("a = 0 and b = 1000").count() == 1
     assert pairs.count() < 10 * len(sizes)
 
 
+def test_no_link_is_lost_among_many_texts_of_one_template(spark):
+    """Texts that share a template of just under the wanted similarity, and a few that are alike beyond it."""
+    rng = random.Random(11)
+    template = sentence(rng, 160)
+    texts = [f"{template} {sentence(rng, 30)}" for _ in range(300)]
+    texts += [f"{text.rsplit(' ', 8)[0]} {sentence(rng, 8)}" for text in texts[:40]]
+    sets = [{tuple(words[k:k + 5]) for k in range(len(words) - 4)} for words in map(words_of, texts)]
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert len(links) == 40
+    expected = {k: k for k in range(len(texts))} | dict(links)
+    found = minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == expected
+
+
 def test_repeated_passages_match_all_windows(docs, rows, none):
     texts = [words_of(row[1]) for row in rows]
     runs = Counter(tuple(w[k:k + 35]) for w in texts for k in range(len(w) - 34))
