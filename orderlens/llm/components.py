@@ -73,3 +73,16 @@ def components(links: DataFrame) -> DataFrame:
             break
         now = stored(_contract(_star(now)))
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(now.select("b", "b").distinct())
+
+
+def joined_components(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The result of :func:`components` once further links are added to the graph it was found for.
+
+    Links are followed between whole components, so those found before aren't searched again.
+    """
+    between = (links.join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
+               .select(F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b")).where("a <> b").distinct())
+    above = stored(components(between))
+    moved = (groups.join(above.toDF("component", "top"), "component", "left")
+             .select("node", F.coalesce("top", "component").alias("component")))
+    return moved.union(above.join(groups, "node", "left_anti").select("node", "component"))

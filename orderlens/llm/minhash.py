@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.components import components
+from orderlens.llm.components import components, joined_components
 from orderlens.llm.small_tables import broadcast_if_small, stored
 from orderlens.llm.words import few_rows, shingle_hashes, text_bytes, word_hashes
 
@@ -266,14 +266,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, id_col: s
         .select("a", "b", estimated_similarity(F.col("planes_a"), F.col("planes_b")).alias("similarity"))
         .where(F.col("similarity") >= least))
     best = pairs.groupBy("b").agg(F.max_by("a", F.struct("similarity", "a")).alias("a")).select("a", "b")
-    links = stored(confirmed(best, nodes, read, size, percent))
-    groups = stored(components(links))
+    groups = stored(components(confirmed(best, nodes, read, size, percent)))
     rest = (pairs.join(best, ["a", "b"], "left_anti")
             .join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
             .where(~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False))).select("a", "b"))
-    links = stored(links.union(confirmed(stored(rest), nodes, read, size, percent)))
-    groups = stored(components(links))
-    groups = stored(components(links.union(links_in_large_parts(many, nodes, groups, read, size, percent, least))))
+    groups = stored(joined_components(groups, confirmed(stored(rest), nodes, read, size, percent)))
+    groups = stored(joined_components(groups, links_in_large_parts(many, nodes, groups, read, size, percent, least)))
     named = nodes.join(groups, "node").groupBy("component").agg(F.min("doc_id").alias("group_id"))
     names = nodes.join(groups, "node", "left").join(named, "component", "left").select(
         "node", F.coalesce("group_id", "doc_id").alias("component_id"))

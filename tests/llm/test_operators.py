@@ -72,6 +72,13 @@ def test_components_of_chains_and_stars(spark):
     assert found == {k: 10 for k in range(10, 41)} | {k: 100 for k in (*range(100, 130), 200)}
 
 
+def test_further_links_join_components(spark):
+    groups = components.components(spark.createDataFrame([(1, 2), (2, 3), (5, 6), (8, 9)], "a long, b long"))
+    more = spark.createDataFrame([(6, 3), (3, 5), (2, 1), (20, 9), (30, 31)], "a long, b long")
+    found = dict(map(tuple, components.joined_components(groups, more).collect()))
+    assert found == {1: 1, 2: 1, 3: 1, 5: 1, 6: 1, 8: 8, 9: 8, 20: 8, 30: 30, 31: 30}
+
+
 def test_near_duplicates_match_all_pairs(docs, rows, none):
     sets = []
     for _, text, *_ in rows:
