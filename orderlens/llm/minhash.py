@@ -4,7 +4,7 @@
 2. A node's minima under many hash functions are cut into bands; nodes that agree on a whole band are
    candidates.  In a small bucket every pair is one.  A large bucket is first divided by the size of the
    sets, so that a short text isn't lost among long ones that quote it; in a part that is still large every
-   member is paired with a few fixed members, so the number of pairs stays in proportion to that of nodes.
+   member is paired with one of them, another in each part, so there are no more pairs than members.
 3. Two bits of every minimum are kept, as bit planes.  Counting the places where two nodes' planes agree,
    less the agreement that chance gives, estimates their similarity and drops most false candidates.
 4. The others are confirmed on the full sets: first the best candidate of every node, then those that
@@ -98,31 +98,31 @@ def sign_texts(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(sign, "doc_id long, row long, n_shingles long, node long, bands array<long>, planes array<long>")
 
 
-def in_buckets(members: DataFrame, pivots: int) -> DataFrame:
-    """Columns (band, node, n_shingles) of buckets with several nodes, with each bucket's size and fixed members."""
+def in_buckets(members: DataFrame) -> DataFrame:
+    """Columns (band, node, n_shingles) of buckets with several nodes, with each bucket's size and one member as its pivot."""
     buckets = members.groupBy("band").agg(
         F.count(F.lit(1)).alias("members"),
-        F.array_distinct(F.array(*(F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(pivots)))).alias("pivots")
+        F.min_by("node", F.xxhash64("node", "band")).alias("pivot")
     ).where("members > 1")
     return stored(members.join(buckets, "band"))
 
 
-def small_and_large_parts(nodes: DataFrame, percent: int, small_bucket: int = 16, pivots: int = 3) -> tuple[DataFrame, DataFrame]:
+def small_and_large_parts(nodes: DataFrame, percent: int, small_bucket: int = 16) -> tuple[DataFrame, DataFrame]:
     """Members of small buckets or parts of buckets, and those of parts that are still large."""
-    shared = in_buckets(nodes.select(F.explode("bands").alias("band"), "node", "n_shingles"), pivots)
+    shared = in_buckets(nodes.select(F.explode("bands").alias("band"), "node", "n_shingles"))
     # similar sets have similar sizes: at most one step apart, so they meet in one of two neighbouring steps
     step = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 0.001))
     by_size = in_buckets(
         shared.where(F.col("members") > small_bucket).select("band", "node", "n_shingles", F.explode(F.array(step, step + 1)).alias("step"))
-        .select(F.xxhash64("band", "step").alias("band"), "node", "n_shingles"), pivots)
+        .select(F.xxhash64("band", "step").alias("band"), "node", "n_shingles"))
     return (shared.where(F.col("members") <= small_bucket).union(by_size.where(F.col("members") <= small_bucket)),
             by_size.where(F.col("members") > small_bucket))
 
 
 def candidate_pairs(few: DataFrame, many: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b): all within each small part, and those of fixed members with all others of a large one."""
+    """Distinct pairs (a < b): all within each small part, and those of a large part's pivot with its other members."""
     within = few.select("band", F.col("node").alias("a")).join(few.select("band", F.col("node").alias("b")), "band").select("a", "b")
-    starred = many.select(F.explode("pivots").alias("a"), F.col("node").alias("b"))
+    starred = many.select(F.col("pivot").alias("a"), F.col("node").alias("b"))
     return within.where("a < b").union(
         starred.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))).distinct()
 
