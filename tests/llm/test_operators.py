@@ -216,6 +216,19 @@ def test_word_model_beats_single_words(docs, rows, none):
     assert word_model.score_texts(none, jobs.id_fold(7, 2)).count() == 0
 
 
+def test_word_model_counts_pairs_of_rare_words(spark):
+    rng = random.Random(8)
+    # invented words: each left one is followed by its own right one, and none is frequent
+    chosen = [rng.sample(range(600), 40) for _ in range(300)]
+    whole = [" ".join(f"left{k} right{k}" for k in text) for text in chosen]
+    parted = [" ".join(f"left{a} right{b}" for a, b in zip(text, text[1:] + text[:1], strict=True)) for text in chosen[:20]]
+    table = spark.createDataFrame(list(enumerate(whole + parted)), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r for r in word_model.score_texts(table, (F.col("doc_id") < 20) | (F.col("doc_id") >= 300)).collect()}
+    for k in range(20):
+        assert found[k].base_score == pytest.approx(found[300 + k].base_score)
+        assert found[k].score > found[300 + k].score + 40
+
+
 def test_page_text_follows_the_host(spark):
     page = '<html><nav><a href="/">Menu</a></nav><div class="c1">{}</div><div class="ad box">Buy &amp; buy {}</div><footer>End</footer>'
     rows = [(k, f"https://a.example/{k}", page.format("<h1>T</h1><p>Long te<b>xt</b> &lt;here&gt; " + "word " * 30, "")) for k in range(5)]
