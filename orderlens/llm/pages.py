@@ -38,6 +38,13 @@ _ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|replies|disqus|sidebar|side|widget|related|"
     r"cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|breadcrumbs?|menu|nav\w*|footer|header|"
     r"search|login|pagination|pager)(?:$|[\s_-])", re.IGNORECASE)
+#: Names with such a part tell how a page is laid out (``no-sidebar``, ``comments-open``), not what an element is.
+_LAYOUT = re.compile(r"(?:^|[_-])(?:has|no|not|with|without|open|closed|enabled|disabled)(?:$|[_-])", re.IGNORECASE)
+
+
+def named_aside(names: str) -> bool:
+    """Whether any class, id or role among ``names`` means something beside the main text."""
+    return any(_ASIDE.search(name) and not _LAYOUT.search(name) for name in names.split())
 
 
 class Container(NamedTuple):
@@ -95,9 +102,11 @@ def text_blocks(html: str) -> list[Block]:
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(tag[3]))
             above = opened[-1]
             path = f"{above.path}/{name}" + "".join(f".{n}" for n in sorted(re.sub(r"\d+", "", names).lower().split()))
-            aside = above.aside or name in _NEVER_MAIN or bool(names and _ASIDE.search(names)) or (
+            main = name in ("article", "main") or "main" in names.split()
+            whole = name in ("html", "body") or (main and above.article is None)
+            aside = above.aside or name in _NEVER_MAIN or (not whole and named_aside(names)) or (
                 name == "header" and above.article is None)
-            article = above.article or (path if not aside and (name in ("article", "main") or "main" in names.split()) else None)
+            article = above.article or (path if not aside and main else None)
             opened.append(Container(name, path, article, aside))
     pieces.append(rest[at:])
     end_block()

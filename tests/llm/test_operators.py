@@ -238,6 +238,13 @@ def test_page_text_follows_the_host(spark):
     assert found[9].text == "Short" and found[10].text == found[11].text == ""
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="single no-sidebar"><article><p>All of it</article>', '<body class="has-sidebar"><div><p>All of it</div>',
+    '<body><article class="post comments-open"><p>All of it</article>', '<body><main id="content" class="widget"><p>All of it</main>'])
+def test_names_about_layout_leave_the_text(page):
+    assert pages.main_text(page + '<div class="site-footer">End</div><div class="comments">Reply</div>', None) == "All of it"
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(1)
