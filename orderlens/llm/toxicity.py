@@ -27,8 +27,8 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "¡": "i",
 }
 _SIGNS = "".join(map(re.escape, LOOKALIKES))
-#: A word with signs between its letters or for its first, or with a letter three times.
-_ODD = re.compile(rf"[^\W\d_][{_SIGNS}.\-_*]+[^\W\d_]|^[{_SIGNS}][^\W\d_]{{2}}|([^\W\d_])\1\1")
+#: What may hide a word: a sign that stands for a letter, separators between letters, or a doubled letter.
+_ODD = re.compile(rf"[{_SIGNS}]|[^\W\d_][.\-_*]+[^\W\d_]|([^\W\d_])\1")
 #: Four or more single characters set apart by one space each.
 _APART = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
 _WORD = re.compile(r"[^\W\d_]+")
@@ -103,7 +103,7 @@ class Restorer:
         An odd spelling of over 64 characters is read in overlapping parts of that length.
         """
         found = _WORD.findall(token)
-        if _ODD.search(token):
+        if found and _ODD.search(token):
             step = _LONGEST_ODD // 2
             found += [self.restore(token[k:k + _LONGEST_ODD]) for k in range(0, max(1, len(token) - step), step)]
         return found

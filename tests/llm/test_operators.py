@@ -201,6 +201,17 @@ def test_hidden_insults_are_restored(spark):
     assert toxicity.remove_toxic(table, labels).count() == 300 - 60 + 3
 
 
+def test_insults_with_signs_at_the_end_or_doubled_letters_are_restored(spark):
+    rng = random.Random(6)
+    # invented texts; the two mild insults mark those labelled toxic
+    made = [(k, f"{sentence(rng, 20)} {rng.choice(['idiot', 'moron']) if k % 5 == 0 else 'person'} {sentence(rng, 5)}", int(k % 5 == 0)) for k in range(300)]
+    hidden = ["you 1d107", "a moroon", "an idiiot", "a good person!"]
+    table = spark.createDataFrame([*((k, text) for k, text, _ in made), *enumerate(hidden, 1000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, toxic) for k, _, toxic in made], "doc_id long, toxic int")
+    found = {r.doc_id: r.predicted for r in toxicity.score_toxicity(table, labels, jobs.id_fold(5, 0)).collect()}
+    assert [found[k] for k in range(1000, 1004)] == [1, 1, 1, 0]
+
+
 def test_word_model_beats_single_words(docs, rows, none):
     found = word_model.score_texts(docs, jobs.id_fold(7, 2)).collect()
     texts = [(doc_id, [*words_of((text or "").lower()), b""]) for doc_id, text, *_ in rows]
