@@ -1,7 +1,7 @@
 """Extract the main text of web pages with the help of other pages of the same host.
 
-Pages of a host share a template.  Each page's containers are scored by their text outside links, and the
-page votes for the generalised path (tags and classes, without numbers) of the best.  The path with most
+Pages of a host share a template.  Each page's containers are scored by all text in them outside links, and
+the page votes for the generalised path (tags and classes, without numbers) of the best.  The path with most
 votes on a host is then used for all its pages, so a page with a short article and a long advert is read
 like its neighbours.
 """
@@ -33,6 +33,8 @@ _CONTAINERS = frozenset(
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong"
     " sub sup time tt u var wbr".split())
+_PARTS = frozenset("ul ol dl table tbody tr th".split())
+_NEARLY_ALL = 0.9
 _NEVER_MAIN = frozenset("nav footer aside form dialog menu".split())
 _ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|replies|disqus|sidebar|side|widget|related|"
@@ -101,7 +103,7 @@ def text_blocks(html: str) -> list[Block]:
         elif not tag[3].endswith("/"):
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(tag[3]))
             above = opened[-1]
-            path = f"{above.path}/{name}" + "".join(f".{n}" for n in sorted(re.sub(r"\d+", "", names).lower().split()))
+            path = f"{above.path}/{name}" + "".join(f".{n}" for n in sorted(re.sub(r"[\d/]+", "", names).lower().split()))
             main = name in ("article", "main") or "main" in names.split()
             whole = name in ("html", "body") or (main and above.article is None)
             aside = above.aside or name in _NEVER_MAIN or (not whole and named_aside(names)) or (
@@ -114,12 +116,35 @@ def text_blocks(html: str) -> list[Block]:
 
 
 def best_path(blocks: list[Block]) -> str | None:
-    """The path of the container with most text outside links; an article is one container with all in it."""
-    scores: Counter[str] = Counter()
+    """The path of the article if the page has one, else of the deepest container with nearly all text outside links.
+
+    A container's text includes that of all containers in it.  Lists, tables, elements that are repeated and
+    those with text beside them in a container below the body are parts of a text, so the one around is taken.
+    """
+    articles: Counter[str] = Counter()
+    inside: Counter[str] = Counter()
+    holders: dict[str, set[int]] = {}
     for container, text, linked in blocks:
-        if not container.aside:
-            scores[container.article or container.path] += max(0, len(text) - 2 * linked) * (3 if container.article else 1)
-    return max(scores, key=lambda path: (scores[path], path)) if scores else None
+        if container.aside:
+            continue
+        score = max(0, len(text) - 2 * linked)
+        if container.article:
+            articles[container.article] += score * 3
+            continue
+        if score:
+            holders.setdefault(container.path, set()).add(id(container))
+        steps = container.path.split("/")
+        for depth in range(1, len(steps) + 1):
+            inside["/".join(steps[:depth])] += score
+    if articles and (best := max(articles, key=lambda path: (articles[path], path))) and articles[best] >= inside[""]:
+        return best
+    if not inside:
+        return None
+    tag = {path: path.rsplit("/", 1)[-1].split(".")[0] for path in inside}
+    beside = tuple(path + "/" for path in holders if tag[path] not in ("", "html", "body"))
+    whole = [path for path in inside if inside[path] >= _NEARLY_ALL * inside[""] and len(holders.get(path, ())) < 2
+             and tag[path] not in _PARTS and not path.startswith(beside)]
+    return max(whole, key=lambda path: (path.count("/"), path))
 
 
 def main_text(html: str | None, path: str | None) -> str:

@@ -9,6 +9,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -256,6 +257,18 @@ def test_names_about_layout_leave_the_text(page):
     assert pages.main_text(page + '<div class="site-footer">End</div><div class="comments">Reply</div>', None) == "All of it"
 
 
+@pytest.mark.parametrize("inner", [
+    "<p>First words<ul><li>{0}<li>{0}</ul><p>Last words", "<p>First words<table><tr><td>{0}<td>{0}</table>",
+    '<section class="a"><p>First words</section><section class="b"><p>{0}</section>',
+    '<div class="part"><p>First words</div><div class="part"><p>{0}</div>'])
+def test_a_container_has_the_text_of_its_lists_tables_and_sections(inner):
+    long = "word " * 12
+    page = f'<body><div><a href="/">Other pages</a></div><div class="content">{inner.format(long)}</div>'
+    path = pages.best_path(pages.text_blocks(page))
+    assert path == "/body/div.content"
+    assert pages.main_text(page, path) == " ".join(re.sub("<[^>]*>", " ", inner.format(long)).split())
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(1)
