@@ -238,7 +238,7 @@ def test_word_model_counts_pairs_of_rare_words(spark):
     found = {r.doc_id: r for r in word_model.score_texts(table, (F.col("doc_id") < 20) | (F.col("doc_id") >= 300)).collect()}
     for k in range(20):
         assert found[k].base_score == pytest.approx(found[300 + k].base_score)
-        assert found[k].score > found[300 + k].score + 40
+        assert found[k].score > found[300 + k].score + 80
 
 
 def test_page_text_follows_the_host(spark):
