@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import (
+    byte_pairs,
+    infilling,
     language,
     minhash,
     mixing,
@@ -90,3 +92,22 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings of one label whose cosine is at least 0.93."""
     return vector_duplicates.link_vectors(read_table(spark, folder, "embeddings"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's byte-pair tokens, and a digest of the text decoded from them."""
+    tokenizer = tokenizer_json("byte_bpe_50k.json")
+    encoded = byte_pairs.encode_texts(read_table(spark, folder, "documents"), tokenizer).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), "ids")
+    return byte_pairs.decode_ids(encoded, tokenizer).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of the documents rearranged for fill-in-the-middle training, as digests of the new and the old text."""
+    rearranged = infilling.fill_in_middle(read_table(spark, folder, "documents"))
+    return rearranged.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.in_reading_order(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
