@@ -11,24 +11,25 @@ nodes above it.  What words have in common at their beginning is encoded once.
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.llm.words import few_rows
+from orderlens.llm.words import Recent, few_rows, giving_back, kept
 
 #: How byte-level tokenizers of this kind split a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Distinct words and pairs of tokens that a task remembers before it starts afresh (about 200 bytes each).
-REMEMBERED = 500_000
+#: Distinct words that a process remembers for certain, and pairs of tokens before it starts afresh (about 200 bytes each).
+REMEMBERED = 250_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -62,7 +63,9 @@ class Merges:
         self.parts = {token: (*pair, rank) for pair, (rank, token) in self.merged.items()}
         if len(self.parts) != len(self.merged):
             raise ValueError("two merges make the same token")
-        self.crossings: dict[tuple[int, int], int | None] = {}
+        if not set(letters) <= set(vocabulary):
+            raise ValueError("some bytes have no token")
+        self.crossings = Crossings(self)
 
     @cached_property
     def beginnings(self) -> dict[bytes, int | None]:
@@ -75,7 +78,7 @@ class Merges:
         if token not in self.parts:
             return True
         left, right, _ = self.parts[token]
-        return self._crossing(left, right) == token
+        return self.crossing(left, right) == token
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The pieces at one side of a token as merges build it up, each with the rank at which it grows."""
@@ -88,7 +91,7 @@ class Merges:
             rank = self.parts[token][2]
             token = self.parts[token][side]
 
-    def _crossing(self, left: int, right: int) -> int | None:
+    def crossing(self, left: int, right: int) -> int | None:
         """The token that merging the bytes of both tokens first makes across their border, if any."""
         lefts, rights = self._edge(left, 1), self._edge(right, 0)
         i = j = 0
@@ -104,20 +107,28 @@ class Merges:
             else:
                 j += 1
 
-    def can_follow(self, left: int, right: int) -> bool:
-        pair = left, right
-        if pair not in self.crossings:
-            if len(self.crossings) > REMEMBERED:
-                self.crossings.clear()
-            self.crossings[pair] = self._crossing(left, right)
-        return self.crossings[pair] is None
+
+class Crossings(dict):
+    """What :meth:`Merges.crossing` says of pairs of tokens, remembered; None where one can follow the other."""
+
+    def __init__(self, merges: Merges):
+        super().__init__()
+        self.merges = merges
+
+    def __missing__(self, pair: tuple[int, int]) -> int | None:
+        if len(self) > REMEMBERED:
+            self.clear()
+        self[pair] = token = self.merges.crossing(*pair)
+        return token
 
 
 def trie(words: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
     """The branches of a trie of words, depth-first: each word with the depth at which it leaves the one before."""
     before = b""
     for word in sorted(words):
-        yield len(commonprefix((before, word))), word
+        most = min(len(before), len(word))
+        differing = int.from_bytes(before[:most]) ^ int.from_bytes(word[:most])
+        yield most - (differing.bit_length() + 7) // 8, word
         before = word
 
 
@@ -131,7 +142,9 @@ class Encoder:
         self.split_exactly = Tokenizer.from_str(tokenizer_json).pre_tokenizer.pre_tokenize_str
         self.pattern = regex.compile(WORDS)
         self.added = regex.compile("(" + "|".join(map(regex.escape, self.merges.added)) + ")") if self.merges.added else None
-        self.known: dict[str, bytes] = {}
+        self.four_bytes = {i: i.to_bytes(4, "little") for i in (*self.merges.bytes_of, *self.merges.added.values())}
+        #: The ids of words and of added tokens.
+        self.known = Recent(REMEMBERED)
         #: Characters that the pattern and the tokenizer take for the same kind, and those that they don't.
         self.agreed, self.disputed = set(map(chr, range(128))), set()
 
@@ -151,26 +164,27 @@ class Encoder:
         return self.pattern.findall(text)
 
     def _learn(self, words: Iterable[str]) -> None:
-        beginnings, can_follow = self.merges.beginnings, self.merges.can_follow
-        tokens, borders, open_at = [0], [0], [()]  # of each node on the way to the current one
+        beginnings, crossings, four_bytes = self.merges.beginnings, self.merges.crossings, self.four_bytes
+        tokens, borders, open_at = [0], [0], [[]]  # of each node on the way to the current one
         for shared, word in trie(word.encode() for word in words):
             del tokens[shared + 1:], borders[shared + 1:], open_at[shared + 1:]
+            begun = open_at[-1]
             for depth in range(shared + 1, len(word) + 1):
-                begun = [k for k in (*open_at[-1], depth - 1) if word[k:depth] in beginnings]
+                begun = [border for border in begun if word[border:depth] in beginnings]
+                begun.append(depth - 1)
                 open_at.append(begun)
                 for border in begun:
                     token = beginnings[word[border:depth]]
-                    if token is not None and (not border or can_follow(tokens[border], token)):
+                    if token is not None and (not border or crossings[tokens[border], token] is None):
                         tokens.append(token)
                         borders.append(border)
                         break
-                else:
-                    raise ValueError(f"no encoding of {word[:depth]!r}")
             ids, at = [], len(word)
             while at:
-                ids.append(tokens[at])
+                ids.append(four_bytes[tokens[at]])
                 at = borders[at]
-            self.known[word.decode()] = np.array(ids[::-1], "<i4").tobytes()
+            ids.reverse()
+            self.known.found[word.decode()] = b"".join(ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers."""
@@ -180,11 +194,14 @@ class Encoder:
             pieces = self.added.split(text) if self.added else [text]
             split.append([word for k, piece in enumerate(pieces)
                           for word in ([self.merges.added[piece]] if k % 2 else self._words(piece))])
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self.known |= {i: np.array([i], "<i4").tobytes() for i in self.merges.added.values()}
-        self._learn(set().union(*split).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        new = self.known.missing(set().union(*split))
+        self.known.found |= {i: self.four_bytes[i] for i in self.merges.added.values()}
+        self._learn(new.difference(self.merges.added.values()))
+        return [b"".join(map(self.known.found.__getitem__, words)) for words in split]
+
+
+def _encoder(tokenizer_json: str) -> Encoder:
+    return kept(("byte pairs", zlib.crc32(tokenizer_json.encode("utf-8"))), lambda: Encoder(tokenizer_json))
 
 
 def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -195,14 +212,14 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
     gives an empty one.  A text is encoded whole, however long it is.
     """
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_json)
-        for batch in (part for whole in batches for part in few_rows(whole, 250)):
+        encoder = _encoder(tokenizer_json)
+        for batch in (part for whole in batches for part in few_rows(whole, 1000)):
             found = encoder.encode([text or "" for text in batch.column(1).to_pylist()])
             ends = np.cumsum([0, *(len(ids) // 4 for ids in found)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["doc_id", "ids"])
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(encode, "doc_id long, ids array<int>")
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(giving_back(encode, keeps=True), "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, tokenizer_json: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
@@ -215,12 +232,14 @@ def decode_ids(encoded: DataFrame, tokenizer_json: str, ids_col: str = "ids", te
     schema = T.StructType([*rows.schema.fields[:-1], T.StructField(text_col, T.StringType())])
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges = Merges(tokenizer_json)
+        merges = _encoder(tokenizer_json).merges
         bytes_of = merges.bytes_of | {i: name.encode() for name, i in merges.added.items()}
         for batch in (part for whole in batches for part in few_rows(whole, 250)):
             *others, ids = batch.columns
-            texts = [None if row is None else b"".join(map(bytes_of.__getitem__, row)).decode("utf-8", "replace")
-                     for row in ids.to_pylist()]
+            pieces = list(map(bytes_of.__getitem__, ids.flatten().tolist()))
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0)).tolist()
+            texts = [b"".join(pieces[start:end]).decode("utf-8", "replace") if there else None
+                     for start, end, there in zip([0, *ends], ends, ids.is_valid().tolist())]
             yield pa.RecordBatch.from_arrays([*others, pa.array(texts, pa.string())], names=schema.names)
 
-    return rows.mapInArrow(decode, schema)
+    return rows.mapInArrow(giving_back(decode, keeps=True), schema)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.components import components, joined_components
 from orderlens.llm.small_tables import broadcast_if_small, stored
-from orderlens.llm.words import few_rows, shingle_hashes, text_bytes, word_hashes
+from orderlens.llm.words import few_rows, giving_back, shingle_hashes, text_bytes, word_hashes
 
 BANDS, ROWS = 32, 4
 MINIMA = BANDS * ROWS
@@ -95,7 +95,7 @@ def sign_texts(docs: DataFrame, size: int) -> DataFrame:
                 pa.array(bands, pa.list_(pa.int64())), pa.array(planes, pa.list_(pa.int64()))],
                 names=["doc_id", "row", "n_shingles", "node", "bands", "planes"])
 
-    return docs.mapInArrow(sign, "doc_id long, row long, n_shingles long, node long, bands array<long>, planes array<long>")
+    return docs.mapInArrow(giving_back(sign), "doc_id long, row long, n_shingles long, node long, bands array<long>, planes array<long>")
 
 
 def in_buckets(members: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def full_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame, size: int) -
                 [pa.array([node for node, _ in found], pa.int64()), pa.array([data for _, data in found], pa.binary())],
                 names=["node", "shingles"])
 
-    return docs.join(holders, "doc_id").select("wanted", "text").mapInArrow(read, "node long, shingles binary").dropDuplicates(["node"])
+    return docs.join(holders, "doc_id").select("wanted", "text").mapInArrow(giving_back(read), "node long, shingles binary").dropDuplicates(["node"])
 
 
 def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:

@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.llm.words import text_bytes
+from orderlens.llm.words import Recent, few_rows, giving_back, kept, text_bytes
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = PIECES + ", sequence_id long, offset long"
 
-#: Distinct words whose ids one Python worker remembers before it starts afresh (about 150 bytes each).
-REMEMBERED_WORDS = 200_000
+#: Distinct words whose ids a Python process remembers for certain (about 170 bytes each, and for up to twice as many).
+REMEMBERED_WORDS = 300_000
 
 
 class WordEncoder:
@@ -45,49 +45,34 @@ class WordEncoder:
         self.between, self.between_id = next(iter(special.items()), (None, None))
         normalizer = self.tokenizer.normalizer
         self.folds_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
-        self.known: dict[bytes, bytes] = {}
+        self.known = Recent(REMEMBERED_WORDS)
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
         for text in texts:
             plain = self.folds_case and not any(mark in text for mark in self.marks)
             words = (text.lower() if plain else text).split()
-            new = list(set(words).difference(self.known))
-            if new:
-                self._learn(new)
-            yield b"".join(map(self.known.__getitem__, words))
+            if new := self.known.missing(set(words)):
+                self._learn(list(new))
+            yield b"".join(map(self.known.found.__getitem__, words))
 
     def _learn(self, words: list[bytes]) -> None:
         apart = [w for w in words if self.between is None or any(mark in w for mark in self.marks)]
         for word in apart:
             ids = self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
-            self.known[word] = np.array(ids, "<u4").tobytes()
+            self.known.found[word] = np.array(ids, "<u4").tobytes()
         together = words if not apart else list(set(words).difference(apart))
         if not together:
             return
         joined = self.between.join(w.decode("utf-8") for w in together)
-        ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, "<u4")
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
         ends = np.append(np.flatnonzero(ids == self.between_id), len(ids)) * 4
         data, start = ids.tobytes(), 0
         for word, end in zip(together, ends.tolist(), strict=True):
-            self.known[word] = data[start:end]
+            self.known.found[word] = data[start:end]
             start = end + 4
 
 
-_encoders: dict[int, WordEncoder] = {}
-
-
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder per Python worker and tokenizer; Spark keeps workers between tasks."""
-    key = zlib.crc32(tokenizer_json.encode("utf-8"))
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = WordEncoder(tokenizer_json)
-    return _encoders[key]
-
-
 def cut_pieces(ids: bytes, max_tokens: int) -> Iterator[tuple[int, int, int, int]]:
     """(piece, start, length, crc32) of consecutive pieces of at most ``max_tokens`` 4-byte ids."""
     step = 4 * max_tokens
@@ -142,8 +127,8 @@ def document_pieces(docs: DataFrame, tokenizer_json: str, max_tokens: int = 2048
     end = np.array([separator], "<u4").tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json)
-        for batch in batches:
+        encoder = kept(("words", zlib.crc32(tokenizer_json.encode("utf-8"))), lambda: WordEncoder(tokenizer_json))
+        for batch in (part for whole in batches for part in few_rows(whole)):
             rows = [
                 (doc_id, *piece)
                 for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(text_bytes(batch.column(1))), strict=True)
@@ -155,7 +140,7 @@ def document_pieces(docs: DataFrame, tokenizer_json: str, max_tokens: int = 2048
                 [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(cut, PIECES)
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(giving_back(cut, keeps=True), PIECES)
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, max_tokens: int = 2048, separator: int = 0,

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.llm.small_tables import stored
-from orderlens.llm.words import few_rows, mix, shingle_hashes, word_hashes
+from orderlens.llm.words import few_rows, giving_back, mix, shingle_hashes, word_hashes
 
 PHRASE = 8
 _BASE = 0x9E3779B97F4A7C15
@@ -88,7 +88,7 @@ def index_entries(texts: DataFrame, window: int) -> DataFrame:
                 pa.array(last.astype(np.int32)), pa.array(phrase.view(np.int64)), pa.array(whole.view(np.int64))],
                 names=["row", "first", "last", "phrase", "whole"])
 
-    return texts.mapInArrow(index, "row long, first int, last int, phrase long, whole long")
+    return texts.mapInArrow(giving_back(index), "row long, first int, last int, phrase long, whole long")
 
 
 def _packed(docs: DataFrame, text_col: str) -> DataFrame:
@@ -104,7 +104,7 @@ def _packed(docs: DataFrame, text_col: str) -> DataFrame:
             columns[place] = pa.array(texts, pa.binary())
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
-    return docs.mapInArrow(pack, schema)
+    return docs.mapInArrow(giving_back(pack), schema)
 
 
 def _unpacked(values: pa.Array) -> Iterator[str | None]:
@@ -137,7 +137,7 @@ def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
 
     edge_runs = stored(
         _packed(docs, "text").join(looked_at, "row").select("row", "text", "edges")
-        .mapInArrow(runs, "run long, row long, start int, inside boolean"))
+        .mapInArrow(giving_back(runs), "run long, row long, start int, inside boolean"))
     places = F.struct("row", "start")  # equal rows have equal places and count once
     repeated = edge_runs.groupBy("run").agg(F.min(places).alias("one"), F.max(places).alias("other")).where("one <> other").select("run")
     edges = edge_runs.where("not inside").join(repeated, "run").select("row", F.col("start").alias("first"), F.col("start").alias("last"))
@@ -183,4 +183,4 @@ def remove_repeats(docs: DataFrame, window: int = 35, reflow: bool = True, id_co
                 [*columns, pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())], names=schema.names)
 
     return (_packed(keyed, text_col).join(spans.withColumnRenamed("row", "_row"), "_row", "left")
-            .select(*docs.columns, "spans").mapInArrow(remove, schema))
+            .select(*docs.columns, "spans").mapInArrow(giving_back(remove), schema))

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.words import giving_back
+
 SCORES = "doc_id long, held_out boolean, score double, predicted int"
 
 #: Letters that digits and signs stand for.
@@ -140,6 +142,11 @@ class ToxicityModel:
             self.known[token] = found
         return found
 
+    def forget(self) -> None:
+        """Free what was remembered of tokens and spellings."""
+        self.known.clear()
+        self.restorer.known.clear()
+
     def score(self, text: str | None) -> float:
         """One minus the chance that none of the text's marked words means toxicity."""
         marked: dict[str, float] = {}
@@ -160,7 +167,7 @@ def fit_restorer(docs: DataFrame, text_col: str = "text") -> Restorer:
         slots = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64()), pa.array(total[slots])], names=["slot", "n"])
 
-    rows = docs.select(text_col).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect()
+    rows = docs.select(text_col).mapInArrow(giving_back(count), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect()
     counts = np.full(_LETTERS ** 3, 0.01)
     for slot, n in rows:
         counts[slot] += n
@@ -194,7 +201,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, sampled: int
                     [pa.array([key] * len(own), pa.int64()), pa.array([toxic] * len(own), pa.int32()), pa.array(own, pa.string())],
                     names=["key", "toxic", "stem"])
 
-    stems_of = rows.select("key", F.col("toxic").cast("int"), "text").mapInArrow(found, "key long, toxic int, stem string")
+    stems_of = rows.select("key", F.col("toxic").cast("int"), "text").mapInArrow(giving_back(found), "key long, toxic int, stem string")
     counts = stems_of.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     texts, toxic_texts = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     usual = (toxic_texts + 0.1) / (texts + 0.2)
@@ -219,8 +226,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, sampled
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))],
                 names=["doc_id", "held_out", "score", "predicted"])
+        model.forget()
 
-    return docs.select(F.col(id_col).cast("long"), F.coalesce(held_out, F.lit(False)), F.col(text_col)).mapInArrow(score, SCORES)
+    return docs.select(F.col(id_col).cast("long"), F.coalesce(held_out, F.lit(False)), F.col(text_col)).mapInArrow(giving_back(score), SCORES)
 
 
 def remove_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5, sampled: int = 20_000,
@@ -232,5 +240,6 @@ def remove_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5, sampled
     def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array([model.score(text.as_py()) < least for text in batch.column(place)], pa.bool_()))
+        model.forget()
 
-    return docs.mapInArrow(clean, docs.schema)
+    return docs.mapInArrow(giving_back(clean), docs.schema)

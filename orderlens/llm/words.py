@@ -6,7 +6,10 @@ tab, form feed, carriage return), which is what ``bytes.split`` yields.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import gc
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +46,57 @@ class WordHashes(dict):
 word_hashes = WordHashes()
 
 
+class Recent:
+    """What was ``found`` out about words.  With over ``most`` of them, those that weren't used lately are forgotten."""
+
+    def __init__(self, most: int):
+        self.most = most
+        self.found: dict[Hashable, bytes] = {}
+        self.older: dict[Hashable, bytes] = {}
+
+    def missing(self, words: set[Hashable]) -> set[Hashable]:
+        """Those of the words that have to be found out about; the others stay until the next call at least."""
+        if len(self.found) > self.most:
+            self.older, self.found = self.found, {}
+        new = words.difference(self.found)
+        again = {word: self.older[word] for word in new if word in self.older}
+        self.found |= again
+        return new.difference(again)
+
+
+_kept: dict[Hashable, object] = {}
+
+
+def kept(key: Hashable, make: Callable[[], object]) -> object:
+    """What tasks of one kind leave to the next in the same Python process; one thing at a time is kept."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def giving_back(run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], keeps: bool = False) -> Callable:
+    """A function for ``mapInArrow`` that leaves no memory behind when its task ends, but for what it has :func:`kept`.
+
+    Spark keeps Python processes for later tasks, and what a process has freed counts against the executor until
+    it is given back to the machine.
+    """
+    @wraps(run)
+    def run_and_give_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not keeps:
+            _kept.clear()
+        try:
+            yield from run(batches)
+        finally:
+            word_hashes.clear()
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+                trim(0)
+
+    return run_and_give_back
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every bit depends on all bits (a one-to-one finaliser)."""
     values = values ^ (values >> np.uint64(32))
