@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators.catalog import write_table
 from orderlens.plans import (
     approx,
+    baskets,
     categories,
+    churn,
+    cleaning,
     customers,
     dashboards,
     delivery,
@@ -22,8 +25,12 @@ from orderlens.plans import (
     mart,
     orders,
     primitives,
+    profit,
+    published,
     rankings,
+    restatement,
     risk_model,
+    scoring,
     timeseries,
 )
 from orderlens import streaming
@@ -182,28 +189,33 @@ def avg_product_quantity(spark: SparkSession, folder: str) -> DataFrame:
 # Snapshots and the monthly mart.
 
 def monthly_market_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the monthly mart and publish it under ``view_name``, replacing an earlier one."""
-    return mart.monthly_market_revenue(_star(spark, folder))
+    """Publish the monthly mart under its name, replacing an earlier one, and read it."""
+    return published.publish_mart(spark, folder)
 
 
 def customer_revenue_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the per-customer revenue once and publish it as view ``view_name``."""
-    return mart.customer_revenue_snapshot(_star(spark, folder))
+    """Take the snapshot of revenue per customer and read it by its name."""
+    return published.take_snapshot(spark, folder, published.CUSTOMER_SNAPSHOT)
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The ``k`` snapshot rows with the largest revenue; NULL revenue counts as largest."""
-    return mart.top_customers(mart.customer_revenue_snapshot(_star(spark, folder)))
+    return mart.top_customers(published.stored(spark, folder, published.CUSTOMER_SNAPSHOT))
 
 
 def segment_revenue_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the per-segment revenue once and publish it as view ``view_name``."""
-    return mart.segment_revenue_snapshot(_star(spark, folder))
+    """Take the snapshot of revenue per segment and read it by its name."""
+    return published.take_snapshot(spark, folder, published.SEGMENT_SNAPSHOT)
 
 
 def segment_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Tier each segment by its total revenue: platinum above, gold between the bounds, else silver."""
-    return mart.segment_tiers(mart.segment_revenue_snapshot(_star(spark, folder)))
+    return mart.segment_tiers(published.stored(spark, folder, published.SEGMENT_SNAPSHOT))
+
+
+def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the mart and both snapshots, and check each against total sales."""
+    return published.publish_marts(spark, folder)
 
 
 def segment_avg_customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,6 +223,43 @@ def segment_avg_customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return mart.segment_avg_customer_revenue(_star(spark, folder))
 
 
+# Reports over current item versions, and comparisons of every product or customer with all others.
+
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of each market month as it was known at the end of every load month."""
+    return restatement.revenue_restatement(_star(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products in the same order, compared with chance."""
+    return baskets.products_bought_together(_star(spark, folder))
+
+
+def customer_churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeat customers per month and segment who stay away unusually long; those customers are written as a table."""
+    return churn.customer_churn_risk(_star(spark, folder), run_output_path(spark, folder, "customers_at_risk"))
+
+
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product's class by its part in total revenue."""
+    return scoring.product_abc_classes(_star(spark, folder))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's scores for recency, number of orders and revenue."""
+    return scoring.customer_rfm_scores(_star(spark, folder))
+
+
+def profit_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, profit, margin and orders with subtotals over places and time."""
+    return profit.profit_report(_star(spark, folder))
+
+
+def clean_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean table of current order items; rows with unknown keys are written to a table of their own."""
+    return cleaning.clean_order_items(_star(spark, folder), run_output_path(spark, folder, "order_items"))
+
+
 # Banding and per-customer sequences.
 
 def item_sales_bands(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,53 +443,49 @@ def country_mom_growth(spark: SparkSession, folder: str) -> DataFrame:
     return timeseries.country_mom_growth(_star(spark, folder))
 
 
-def _mart(spark: SparkSession, folder: str) -> DataFrame:
-    return mart.monthly_market_revenue_frame(_star(spark, folder))
-
-
 def market_rolling_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Rolling sum of the mart's revenue over ``rows`` rows in year, month-name order."""
-    return timeseries.market_rolling_revenue(_mart(spark, folder))
+    return timeseries.market_rolling_revenue(published.stored(spark, folder))
 
 
 def market_growth_kpi(spark: SparkSession, folder: str) -> DataFrame:
     """Previous value (0 when none), change, growth fraction and rolling sum, in month-name order."""
-    return timeseries.market_growth_kpi(_mart(spark, folder))
+    return timeseries.market_growth_kpi(published.stored(spark, folder))
 
 
 def market_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Previous value (0 when none), change and growth fraction."""
-    return timeseries.market_revenue_growth(_mart(spark, folder))
+    return timeseries.market_revenue_growth(published.stored(spark, folder))
 
 
 def market_running_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Running revenue per market in month-name order."""
-    return timeseries.market_running_revenue(_mart(spark, folder))
+    return timeseries.market_running_revenue(published.stored(spark, folder))
 
 
 def market_rolling_kpi(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue beside its rolling sum; ``month`` holds the month name."""
-    return timeseries.market_rolling_kpi(_mart(spark, folder))
+    return timeseries.market_rolling_kpi(published.stored(spark, folder))
 
 
 def market_moving_average(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue beside the exact mean of its trailing ``rows`` rows, rounded to cents."""
-    return timeseries.market_moving_average(_mart(spark, folder))
+    return timeseries.market_moving_average(published.stored(spark, folder))
 
 
 def market_trend_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Growth fraction, running total and mean revenue, in month-name order by default."""
-    return timeseries.market_trend_dashboard(_mart(spark, folder))
+    return timeseries.market_trend_dashboard(published.stored(spark, folder))
 
 
 def market_trend_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Previous month, change, growth, rolling and running revenue in true calendar order."""
-    return timeseries.market_trend_calendar(_mart(spark, folder))
+    return timeseries.market_trend_calendar(published.stored(spark, folder))
 
 
 def market_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next month's revenue per market after the market's last month in the mart, with a backtest."""
-    return timeseries.market_revenue_forecast(_mart(spark, folder))
+    return timeseries.market_revenue_forecast(published.stored(spark, folder))
 
 
 # Customer lifecycle.
@@ -521,17 +566,17 @@ def scan_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def create_view(spark: SparkSession, folder: str) -> DataFrame:
     """Name a query as a view (replacing an earlier one) and read it."""
-    return primitives.create_view(_star(spark, folder))
+    return primitives.create_view(spark, folder)
 
 
 def scan_view(spark: SparkSession, folder: str) -> DataFrame:
     """Read all columns of a named view."""
-    return primitives.scan_view(_star(spark, folder))
+    return primitives.scan_view(spark, folder)
 
 
 def drop_view(spark: SparkSession, folder: str) -> DataFrame:
     """Drop the view if present, define it again, and read the new definition."""
-    return primitives.drop_view_and_redefine(_star(spark, folder))
+    return primitives.drop_view_and_redefine(spark, folder)
 
 
 def temp_table_as(spark: SparkSession, folder: str) -> DataFrame:

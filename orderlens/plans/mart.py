@@ -1,10 +1,6 @@
-"""Snapshots and the monthly market mart.
+"""The monthly market mart and the revenue snapshots: what they hold, and reports read from them.
 
-* The monthly mart (revenue and distinct orders per market and calendar month) is published as a
-  view under a fixed name, replacing any earlier one; every read re-runs it over current data, and
-  the time-series analyses read it.
-* The customer and segment snapshots are stored once (reliable checkpoint in the cluster's shared
-  checkpoint folder) and published under their names; follow-up reads reuse the stored rows.
+:mod:`orderlens.plans.published` stores them and publishes them under fixed names.
 """
 
 from __future__ import annotations
@@ -14,14 +10,9 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import duck
 from orderlens.functions.numeric import amount, money_sum, ratio2, round2
-from orderlens.operators.catalog import replace_view, snapshot
 from orderlens.operators.topk import top_k
 from orderlens.sources.star import Star
 
-MONTHLY_MART_VIEW = "monthly_market_revenue"
-CUSTOMER_SNAPSHOT_VIEW = "customer_revenue"
-SEGMENT_SNAPSHOT_VIEW = "customer_revenues"
-
 
 def monthly_market_revenue_frame(star: Star) -> DataFrame:
     """Revenue and distinct orders per (year, month, market) over rows matching both dimensions."""
@@ -32,16 +23,6 @@ def monthly_market_revenue_frame(star: Star) -> DataFrame:
     )
 
 
-def monthly_market_revenue(star: Star, view_name: str = MONTHLY_MART_VIEW, store: bool = True) -> DataFrame:
-    """Build the monthly mart and publish it under ``view_name``, replacing an earlier one.
-
-    With ``store=True`` the mart's rows are stored once (a reliable checkpoint) and later reads by name
-    reuse them; with ``store=False`` the name is a plain view re-evaluated on every read.
-    """
-    frame = monthly_market_revenue_frame(star)
-    return snapshot(frame, view_name) if store else replace_view(frame, view_name)
-
-
 def customer_revenue_frame(fact: DataFrame) -> DataFrame:
     """Revenue and distinct orders per customer key (NULL key is one row), from the fact alone."""
     return fact.groupBy("customer_key").agg(
@@ -50,11 +31,6 @@ def customer_revenue_frame(fact: DataFrame) -> DataFrame:
     )
 
 
-def customer_revenue_snapshot(star: Star, view_name: str = CUSTOMER_SNAPSHOT_VIEW) -> DataFrame:
-    """Store the per-customer revenue once and publish it as view ``view_name``."""
-    return snapshot(customer_revenue_frame(star.fact), view_name)
-
-
 def top_customers(snapshot_rows: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` snapshot rows with the largest revenue; NULL revenue counts as largest."""
     order = [F.col("customer_revenues").desc_nulls_first(), F.col("customer_key").asc_nulls_last()]
@@ -75,11 +51,6 @@ def segment_revenue_frame(star: Star) -> DataFrame:
     )
 
 
-def segment_revenue_snapshot(star: Star, view_name: str = SEGMENT_SNAPSHOT_VIEW) -> DataFrame:
-    """Store the per-segment revenue once and publish it as view ``view_name``."""
-    return snapshot(segment_revenue_frame(star), view_name)
-
-
 def _tier(value, platinum, gold):
     return (
         F.when(value > amount(platinum), "platinum")

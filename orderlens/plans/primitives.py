@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import duck
 from orderlens.functions.numeric import amount, money_sum, ratio2, round2
 from orderlens.functions.text import late_any_case, late_exact
-from orderlens.operators.catalog import drop_view, replace_view, snapshot
+from orderlens.operators.catalog import publish_query, snapshot
 from orderlens.operators.topk import top_k
 from orderlens.sources.star import Star
 
@@ -28,26 +28,24 @@ def scan_table(star: Star) -> DataFrame:
     return star.location
 
 
-def _market_revenue(star: Star) -> DataFrame:
-    return star.joined("location").groupBy("market").agg(money_sum("sales").alias("revenue"))
+def create_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Name a query over the folder's tables as a view (replacing an earlier one) and read it."""
+    return publish_query(spark, MARKET_REVENUE_VIEW, """
+        SELECT market, CAST(sum(sales) AS DECIMAL(28,2)) AS revenue
+        FROM fact_order_item JOIN dim_order_location USING (order_location_key) GROUP BY market
+        """, folder, ["fact_order_item", "dim_order_location"])
 
 
-def create_view(star: Star) -> DataFrame:
-    """Name a query as a view (replacing an earlier one) and read it."""
-    return replace_view(_market_revenue(star), MARKET_REVENUE_VIEW)
-
-
-def scan_view(star: Star) -> DataFrame:
+def scan_view(spark: SparkSession, folder: str) -> DataFrame:
     """Read all columns of a named view."""
-    create_view(star)
-    return star.fact.sparkSession.table(MARKET_REVENUE_VIEW)
+    create_view(spark, folder)
+    return spark.table(MARKET_REVENUE_VIEW)
 
 
-def drop_view_and_redefine(star: Star) -> DataFrame:
+def drop_view_and_redefine(spark: SparkSession, folder: str) -> DataFrame:
     """Drop the view if present, define it again, and read the new definition."""
-    spark = star.fact.sparkSession
-    drop_view(spark, MARKET_REVENUE_VIEW)
-    return replace_view(_market_revenue(star), MARKET_REVENUE_VIEW)
+    spark.sql(f"DROP VIEW IF EXISTS {MARKET_REVENUE_VIEW}")
+    return create_view(spark, folder)
 
 
 def temp_table_as(star: Star) -> DataFrame:
