@@ -100,7 +100,7 @@ def join_path(root: str, *parts: str) -> str:
 
 #: Storage layout of the jobs' result tables and stream state; a new layout gets new folders, so a
 #: job never resumes state written in an older layout.
-LAYOUT_VERSION = "layout4"
+LAYOUT_VERSION = "layout5"
 
 
 def output_path(spark: SparkSession, source_folder: str, name: str) -> str:

@@ -1,169 +1,33 @@
-"""Marts kept current while order-item versions stream in.
+"""Marts over the order-item feed that count only the latest version of each item.
 
-Only the latest version of each item counts, so a newer version must take back what the older one
-contributed.  Each micro-batch of the feed does this with ordinary DataFrame work:
-
-1. The batch is merged into a current-items table partitioned by order month
-   (:func:`~orderlens.streaming.upsert.merge_into`).  Only the months the batch touches are rewritten,
-   and they hold every item of every order the batch touches.
-2. The touched months as they were before the batch are taken with sign -1 and as they are after it
-   with sign +1.  Per group and order, the signed rows give the change in revenue, non-NULL sales,
-   items, and whether the order entered or left the group; rows the batch did not change cancel out.
-3. Those per-group changes are added to the stored totals, which are partitioned too (the mart by
-   calendar month, customers by hash bucket) so that only changed partitions are rewritten.
-
-Distinct order counts stay exact because an order's presence in a group is decided from all of its
-items in the group before and after the batch.  Rows loaded long after their order date are merged
-like any other; nothing is dropped for being late.  Every table commits per batch id: a restart
-resumes from the stream checkpoint, and a replayed batch recomputes its changes from the
-current-items table's history (the copies before and at that batch), so nothing is counted twice.
+Each run takes in what has arrived, picks the current versions and writes the mart as a new table.  A newer version
+so replaces what an older one contributed, also where it moves to another month, and rows that are loaded long after
+their order date count like any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from orderlens.functions.numeric import MONEY
-from orderlens.session import join_path, output_path
+from orderlens.operators.aggregates import latest_versions
+from orderlens.operators.catalog import write_table
+from orderlens.plans.mart import customer_revenue_frame, monthly_market_revenue_frame
+from orderlens.session import run_output_path
 from orderlens.sources.star import Star
-from orderlens.streaming.tables import PartitionedVersionedTable
-from orderlens.streaming.upsert import current_table, merge_into, read_fact_feed
-
-TOTALS_FIELDS = [
-    T.StructField("items", T.LongType()),
-    T.StructField("nonnull", T.LongType()),
-    T.StructField("revenue", MONEY),
-    T.StructField("orders", T.LongType()),
-]
-MART_KEYS = [
-    T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()),
-    T.StructField("month_name", T.StringType()),
-    T.StructField("market", T.StringType()),
-]
-#: Number of hash buckets the per-customer totals are split into; a batch rewrites the buckets it touches.
-CUSTOMER_BUCKETS = 64
-
-
-def version_changes(items: PartitionedVersionedTable, months: set[int], batch_id: int) -> DataFrame:
-    """Signed item rows: the touched months before batch ``batch_id`` (-1) and after it (+1)."""
-    before = items.read(months, as_of=batch_id - 1).withColumn("sign", F.lit(-1))
-    after = items.read(months, as_of=batch_id).withColumn("sign", F.lit(1))
-    return before.unionByName(after)
-
-
-def group_deltas(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group: change in items, non-NULL sales, revenue and orders present, from signed rows."""
-    per_order = changes.groupBy(*keys, "order_id").agg(
-        F.sum("sign").alias("d_items"),
-        F.sum(F.col("sign") * F.col("sales").isNotNull().cast("int")).alias("d_nonnull"),
-        F.sum(F.col("sign") * F.coalesce(F.col("sales"), F.lit(0))).alias("d_revenue"),
-        F.count_if(F.col("sign") < 0).alias("old_items"),
-        F.count_if(F.col("sign") > 0).alias("new_items"),
-    )
-    presence = (F.col("new_items") > 0).cast("int") - (F.col("old_items") > 0).cast("int")
-    deltas = per_order.groupBy(*keys).agg(
-        F.sum("d_items").alias("d_items"),
-        F.sum("d_nonnull").alias("d_nonnull"),
-        F.sum("d_revenue").alias("d_revenue"),
-        F.sum(presence).alias("d_orders"),
-    )
-    changed = (F.col("d_items") != 0) | (F.col("d_nonnull") != 0) | (F.col("d_revenue") != 0) | (
-        F.col("d_orders") != 0
-    )
-    return deltas.where(changed)
-
-
-def apply_deltas(current: DataFrame, deltas: DataFrame, keys: list[str]) -> DataFrame:
-    """Add per-group changes to the stored group totals; groups left without items disappear."""
-    totals = ["items", "nonnull", "revenue", "orders"]
-    renamed = deltas.select(*[F.col(k).alias(f"__d_{k}") for k in keys], *[f"d_{t}" for t in totals])
-    cond = [F.col(k).eqNullSafe(F.col(f"__d_{k}")) for k in keys]
-    joined = current.join(renamed, cond, "full_outer")
-    return joined.select(
-        *[F.coalesce(F.col(k), F.col(f"__d_{k}")).alias(k) for k in keys],
-        (F.coalesce(F.col("items"), F.lit(0)) + F.coalesce(F.col("d_items"), F.lit(0))).cast("bigint").alias("items"),
-        (F.coalesce(F.col("nonnull"), F.lit(0)) + F.coalesce(F.col("d_nonnull"), F.lit(0))).cast("bigint")
-        .alias("nonnull"),
-        (F.coalesce(F.col("revenue"), F.lit(0)) + F.coalesce(F.col("d_revenue"), F.lit(0))).cast(MONEY)
-        .alias("revenue"),
-        (F.coalesce(F.col("orders"), F.lit(0)) + F.coalesce(F.col("d_orders"), F.lit(0))).cast("bigint")
-        .alias("orders"),
-    ).where(F.col("items") > 0)
-
-
-def _run(feed: DataFrame, items: PartitionedVersionedTable, totals: PartitionedVersionedTable, checkpoint: str,
-         keys: list[str], attach: Callable[[DataFrame], DataFrame]) -> None:
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        months = merge_into(items, batch, batch_id)
-        latest = totals.latest_batch()
-        if not months or (latest is not None and batch_id <= latest):
-            return
-        deltas = group_deltas(attach(version_changes(items, months, batch_id)), keys)
-        touched = {int(r["p"]) for r in deltas.select(totals.partition_of.alias("p")).distinct().collect()}
-        if touched:
-            totals.commit(apply_deltas(totals.read(touched), deltas, keys), touched, batch_id)
-
-    query = (
-        feed.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def run_monthly_market_revenue_stream(spark: SparkSession, feed: DataFrame, star: Star, base: str) -> DataFrame:
-    """Stream the feed into the monthly market mart stored under ``base``; return the mart."""
-    keys = ["year", "month", "month_name", "market"]
-    schema = T.StructType(MART_KEYS + TOTALS_FIELDS)
-    month = (F.col("year") * 100 + F.col("month")).cast("long")
-    totals = PartitionedVersionedTable(spark, join_path(base, "mart"), schema, month)
-    items = current_table(spark, join_path(base, "items"))
-
-    def attach(changes: DataFrame) -> DataFrame:
-        return star.joined("location", "date", fact=changes)
-
-    _run(feed, items, totals, join_path(base, "checkpoint"), keys, attach)
-    return totals.read().select(
-        "year", "month", "month_name", "market",
-        F.when(F.col("nonnull") > 0, F.col("revenue")).cast(MONEY).alias("tot_revenue"),
-        F.col("orders").alias("tot_orders"),
-    )
-
-
-def run_customer_revenue_stream(spark: SparkSession, feed: DataFrame, base: str,
-                                buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
-    """Stream the feed into per-customer revenue and order counts stored under ``base``."""
-    keys = ["customer_key"]
-    schema = T.StructType([T.StructField("customer_key", T.LongType())] + TOTALS_FIELDS)
-    bucket = F.pmod(F.xxhash64("customer_key"), F.lit(buckets)).cast("long")
-    totals = PartitionedVersionedTable(spark, join_path(base, "customers"), schema, bucket)
-    items = current_table(spark, join_path(base, "items"))
-    _run(feed, items, totals, join_path(base, "checkpoint"), keys, lambda changes: changes)
-    return totals.read().select(
-        "customer_key",
-        F.when(F.col("nonnull") > 0, F.col("revenue")).cast(MONEY).alias("customer_revenues"),
-        F.col("orders").alias("total_orders"),
-    )
+from orderlens.streaming.upsert import feed_versions
 
 
 def monthly_market_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly market mart over the fact feed in ``folder``, counting each item's latest version."""
-    base = output_path(spark, folder, "monthly_market_revenue_stream")
-    feed = read_fact_feed(spark, folder)
-    return run_monthly_market_revenue_stream(spark, feed, Star.load(spark, folder), base)
+    """The monthly market mart over the fact feed in ``folder``."""
+    current = latest_versions(feed_versions(spark, folder))
+    frame = monthly_market_revenue_frame(Star.load(spark, folder).with_fact(current))
+    return write_table(frame, run_output_path(spark, folder, "monthly_market_revenue_stream"))
 
 
 def customer_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-customer revenue over the fact feed in ``folder``, counting each item's latest version."""
-    base = output_path(spark, folder, "customer_revenue_stream")
-    feed = read_fact_feed(spark, folder)
-    return run_customer_revenue_stream(spark, feed, base)
+    """Revenue and orders per customer over the fact feed in ``folder``."""
+    frame = customer_revenue_frame(latest_versions(feed_versions(spark, folder)))
+    return write_table(frame, run_output_path(spark, folder, "customer_revenue_stream"))
 
 
 # DuckDB statements of the same results, used by the tests.

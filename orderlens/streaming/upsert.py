@@ -1,31 +1,19 @@
-"""Merge the raw order-item feed into a current table: the latest delivered version of every item.
+"""Take in the raw order-item feed as it arrives, and keep a current table: the latest version of every item.
 
-The feed is read as a stream of Parquet files with the declared fact schema.  Every micro-batch is
-merged into the current table by ``order_item_id``, keeping the row with the greatest ``loaded_at``;
-exact repeats collapse.  The merge is idempotent and order-independent (it keeps a maximum), so
-applying a batch twice, or batches in another order, gives the same table.  The stream's checkpoint
-and the table's commit log let a stopped job resume without losing or repeating a batch.
-
-The current table is partitioned by order month.  Rows arrive roughly in load order and most are
-loaded within days of their order date, so a batch touches the newest months plus the few older ones
-that late rows and corrected versions belong to; only those months are rewritten.
+The feed is a stream of Parquet files with the declared fact schema.  Spark's own file sink appends every batch to a
+table of versions, and with its checkpoint a stopped job resumes without losing or repeating one.  The current table
+is then a plain aggregation: the row with the greatest ``loaded_at`` of each item, however the rows were batched.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.aggregates import latest_versions
-from orderlens.session import join_path, output_path
+from orderlens.operators.catalog import write_table
+from orderlens.session import join_path, output_path, run_output_path
 from orderlens.sources.schemas import FACT_ORDER_ITEM
-from orderlens.streaming.tables import PartitionedVersionedTable
-
-
-def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The latest version per ``order_item_id`` over the current rows and a new batch."""
-    rows = batch if current is None else current.unionByName(batch)
-    return latest_versions(rows, "order_item_id", "loaded_at")
 
 
 def read_feed(spark: SparkSession, feed_dir: str, file_glob: str = "*.parquet",
@@ -45,74 +33,33 @@ def read_fact_feed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.schema(FACT_ORDER_ITEM).parquet(join_path(folder, "fact_order_item.parque[t]"))
 
 
-def order_month() -> Column:
-    """The partition of a current-table row: its order month as yyyymm (-1 without an order date)."""
-    return F.coalesce(F.floor(F.col("order_date_key") / 100), F.lit(-1)).cast("long")
-
-
-def current_table(spark: SparkSession, table_path: str) -> PartitionedVersionedTable:
-    """The current order-item table, partitioned by order month."""
-    return PartitionedVersionedTable(spark, table_path, FACT_ORDER_ITEM, order_month())
+def take_in(feed: DataFrame, base: str) -> DataFrame:
+    """Append what has arrived since the last run to the versions below ``base``; returns all of them."""
+    versions = join_path(base, "versions")
+    query = (
+        feed.writeStream.format("parquet").option("checkpointLocation", join_path(base, "checkpoint"))
+        .trigger(availableNow=True).start(versions)
+    )
+    query.awaitTermination()
+    return feed.sparkSession.read.schema(feed.schema).parquet(versions)
 
 
-def touched_months(table: PartitionedVersionedTable, batch: DataFrame) -> set[int]:
-    """Order months a batch changes: its own rows' months, plus every month holding a row of an
-    order the batch touches (the batch's orders and the orders of older versions of its items).
+def feed_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """All versions of the fact table in ``folder`` that have arrived, which every job over the feed shares.
 
-    All items of every touched order therefore lie in touched months, so per-order figures computed
-    from those months alone are complete.  The lookups are semi-joins that read only the id and date
-    columns of the current table; the returned set is bounded by the calendar.
+    A stream reads each file once.  A table that was replaced therefore gets a stream of its own: the oldest file
+    tells, since files that are added are newer.
     """
-    month = order_month().alias("m")
-    months = {int(r["m"]) for r in batch.select(month).distinct().collect()}
-    if not months:
-        return months
-    existing = table.read().select("order_item_id", "order_id", "order_date_key")
-    older = existing.join(batch.select("order_item_id").distinct(), "order_item_id", "left_semi")
-    orders = batch.select("order_id").unionByName(older.select("order_id")).distinct()
-    related = existing.join(orders, "order_id", "left_semi")
-    months |= {int(r["m"]) for r in related.select(month).distinct().collect()}
-    return months
-
-
-def merge_into(table: PartitionedVersionedTable, batch: DataFrame, batch_id: int) -> set[int]:
-    """Merge one batch into the current table, rewriting only the order months it touches.
-
-    Returns the months batch ``batch_id`` replaced (also when it had been committed before, so a
-    replayed batch reports the same months).  An item whose newer version moved to another month
-    leaves no stale copy behind, because the month of its older version is touched too.
-    """
-    latest = table.latest_batch()
-    if latest is not None and batch_id <= latest:
-        return table.parts_written(batch_id)
-    touched = touched_months(table, batch)
-    if touched:
-        table.commit(merge_latest(table.read(touched), batch), touched, batch_id)
-    return touched
-
-
-def run_upsert(spark: SparkSession, feed: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
-    """Run the merge stream until the feed has no more files, and return the current table."""
-    table = current_table(spark, table_path)
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into(table, batch, batch_id)
-
-    query = (
-        feed.writeStream.foreachBatch(merge_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return table.read()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(join_path(folder, "fact_order_item.parquet"))
+    oldest = files.agg(F.min(F.struct("modificationTime", "path", "length")).alias("file"))
+    since = oldest.select(F.sha1(F.to_json("file"))).first()[0][:12]
+    return take_in(read_fact_feed(spark, folder), join_path(output_path(spark, folder, "feed"), since))
 
 
 def upsert_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the fact feed found in ``folder`` into its current table and return that table."""
-    base = output_path(spark, folder, "upsert_order_items")
-    feed = read_fact_feed(spark, folder)
-    return run_upsert(spark, feed, join_path(base, "table"), join_path(base, "checkpoint"))
+    """Take in the feed found in ``folder``, write the current table and return it."""
+    current = latest_versions(feed_versions(spark, folder))
+    return write_table(current, run_output_path(spark, folder, "upsert_order_items"))
 
 
 # DuckDB statement of the same result, used by the tests.

@@ -1,146 +1,84 @@
-"""The streaming jobs against batch answers, with the feed split into load batches and a restart.
+"""The jobs over the feed against batch answers, with the feed split into load batches and a restart.
 
-The fact table is cut into files by load time; the first files are streamed, the job stops, the rest
-arrive and the job resumes from its checkpoint.  The result must equal the batch computation over the
-latest version of every item, with no batch lost or counted twice.
+The fact table is cut into files by load time; the first files are taken in, the job stops, the rest arrive and the
+job resumes from its checkpoint.  The result must equal the batch computation over the latest version of every item,
+with no batch lost or counted twice.
 """
 
 from __future__ import annotations
 
 import os
-import shutil
-import tempfile
+import time
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
+from orderlens import jobs
+from orderlens.operators.aggregates import latest_versions
 from orderlens.plans.mart import customer_revenue_frame, monthly_market_revenue_frame
 from orderlens.sources.star import Star
-from orderlens.streaming.marts import run_customer_revenue_stream, run_monthly_market_revenue_stream
-from orderlens.streaming.upsert import merge_latest, read_feed, run_upsert
+from orderlens.streaming.marts import CUSTOMER_REVENUE_STREAM_SQL, MONTHLY_MARKET_REVENUE_STREAM_SQL
+from orderlens.streaming.upsert import UPSERT_ORDER_ITEMS_SQL, read_feed, take_in
 from tests.compare import assert_same
-from tests.conftest import data_root
 
-DIMS = ["dim_customer", "dim_product", "dim_order_location", "dim_shipment", "dim_date"]
-LATEST_SQL = """
-SELECT * FROM fact_order_item
-QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY loaded_at DESC) = 1
-"""
+DIMENSIONS = ["dim_customer", "dim_product", "dim_order_location", "dim_shipment", "dim_date"]
+PARTS = 5
+
+
+@pytest.fixture
+def feed(odd_dir, tmp_path):
+    """The folder of a star whose fact table is a folder, and a function that delivers its load batches up to a number."""
+    for name in DIMENSIONS:
+        pq.write_table(pq.read_table(os.path.join(odd_dir, f"{name}.parquet")), tmp_path / f"{name}.parquet")
+    fact = pq.read_table(os.path.join(odd_dir, "fact_order_item.parquet")).sort_by("loaded_at")
+    size = -(-fact.num_rows // PARTS)
+    (tmp_path / "fact_order_item.parquet").mkdir()
+
+    def deliver(upto: int) -> None:
+        for k in range(upto):
+            path = tmp_path / "fact_order_item.parquet" / f"{PARTS - k}.parquet"
+            if not path.exists():
+                pq.write_table(fact.slice(k * size, size), path)
+                time.sleep(0.01)
+
+    return str(tmp_path), deliver
+
+
+def same(found, expected) -> bool:
+    return found.count() == expected.count() > 0 and found.exceptAll(expected).count() == 0
+
+
+def test_batches_are_taken_in_once_across_restarts(spark, odd_dir, feed, tmp_path):
+    folder, deliver = feed
+    for upto in (2, PARTS, PARTS):
+        deliver(upto)
+        arrived = take_in(read_feed(spark, f"{folder}/fact_order_item.parquet", max_files_per_trigger=1), str(tmp_path / "own"))
+    assert same(arrived, Star.load(spark, odd_dir).fact)
+
+
+def test_jobs_follow_the_feed(spark, feed):
+    folder, deliver = feed
+    for upto in (1, 3, PARTS):
+        deliver(upto)
+        star = Star.load(spark, folder)
+        current = latest_versions(star.fact)
+        assert same(jobs.upsert_order_items(spark, folder), current)
+        assert same(jobs.monthly_market_revenue_stream(spark, folder), monthly_market_revenue_frame(star.with_fact(current)))
+        assert same(jobs.customer_revenue_stream(spark, folder), customer_revenue_frame(current))
+
+
+def test_a_table_that_was_written_again_under_its_name_is_read_again(spark, sf_small, odd_dir, tmp_path):
+    for source in (sf_small, odd_dir):
+        for name in (*DIMENSIONS, "fact_order_item"):
+            pq.write_table(pq.read_table(os.path.join(source, f"{name}.parquet")), tmp_path / f"{name}.parquet")
+        assert_same(jobs.upsert_order_items(spark, str(tmp_path)), source, UPSERT_ORDER_ITEMS_SQL)
+        assert_same(jobs.monthly_market_revenue_stream(spark, str(tmp_path)), source, MONTHLY_MARKET_REVENUE_STREAM_SQL)
+        assert_same(jobs.customer_revenue_stream(spark, str(tmp_path)), source, CUSTOMER_REVENUE_STREAM_SQL)
 
 
-def _split_feed(source: str, target: str, parts: int) -> list[str]:
-    table = pq.read_table(os.path.join(source, "fact_order_item.parquet")).sort_by("loaded_at")
-    size = (table.num_rows + parts - 1) // parts
-    paths = []
-    for i in range(parts):
-        path = os.path.join(target, f"part-{i:03d}.parquet")
-        pq.write_table(table.slice(i * size, size), path)
-        paths.append(path)
-    return paths
-
-
-@pytest.fixture()
-def feed_setup(odd_dir):
-    work = tempfile.mkdtemp(prefix="orderlens-stream-")
-    staged = os.path.join(work, "staged")
-    feed = os.path.join(work, "feed")
-    os.makedirs(staged)
-    os.makedirs(feed)
-    files = _split_feed(odd_dir, staged, 5)
-    return work, feed, files
-
-
-def _deliver(files, feed, upto):
-    for path in files[:upto]:
-        dest = os.path.join(feed, os.path.basename(path))
-        if not os.path.exists(dest):
-            shutil.copy(path, dest)
-
-
-def test_upsert_matches_latest_versions_after_restart(spark, odd_dir, feed_setup):
-    work, feed, files = feed_setup
-    table, ckpt = os.path.join(work, "table"), os.path.join(work, "ckpt")
-    _deliver(files, feed, 2)
-    run_upsert(spark, read_feed(spark, feed, max_files_per_trigger=1), table, ckpt)
-    _deliver(files, feed, len(files))
-    current = run_upsert(spark, read_feed(spark, feed, max_files_per_trigger=1), table, ckpt)
-    assert_same(current, odd_dir, LATEST_SQL)
-    again = run_upsert(spark, read_feed(spark, feed, max_files_per_trigger=1), table, ckpt)
-    assert again.count() == current.count()
-
-
-def test_merge_is_idempotent_and_order_free(spark, odd_dir):
+def test_the_latest_version_wins_in_any_order(spark, odd_dir):
     fact = Star.load(spark, odd_dir).fact
-    a = fact.where(F.col("loaded_at") < "2023-01-01")
-    b = fact.where(F.col("loaded_at") >= "2023-01-01")
-    once = merge_latest(merge_latest(None, a), b)
-    twice = merge_latest(merge_latest(once, b), a)
-    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
-    assert once.count() == fact.select("order_item_id").distinct().count()
-
-
-def test_merge_rewrites_only_touched_months_and_follows_moved_items(spark):
-    from datetime import datetime
-    from decimal import Decimal
-
-    from orderlens.sources.schemas import FACT_ORDER_ITEM
-    from orderlens.streaming.upsert import current_table, merge_into
-
-    def row(item, date_key, sales, loaded):
-        return (item, item // 100, 1, 1, 1, 1, date_key, Decimal(sales), 1, Decimal("0.00"), 2,
-                "Shipping on time", False, datetime(2022, 1, loaded))
-
-    table = current_table(spark, tempfile.mkdtemp(prefix="orderlens-parts-"))
-    # Made-up rows: item 101 is corrected later with another order date (a different month).
-    first = spark.createDataFrame([row(101, 20220105, "10.00", 1), row(201, 20220210, "20.00", 1),
-                                   row(301, 20220315, "30.00", 1)], FACT_ORDER_ITEM)
-    merge_into(table, first, 0)
-    assert set(table.current_parts()) == {202201, 202202, 202203}
-    second = spark.createDataFrame([row(101, 20220220, "11.00", 9), row(401, 20220220, "40.00", 9)], FACT_ORDER_ITEM)
-    merge_into(table, second, 1)
-    parts = {part: (batch, rows) for part, (batch, _, rows) in table.current_parts().items()}
-    assert parts[202203] == (0, 1)
-    assert parts[202201] == (1, 0) and parts[202202] == (1, 3)
-    current = {r["order_item_id"]: r["sales"] for r in table.read().collect()}
-    assert current == {101: Decimal("11.00"), 201: Decimal("20.00"), 301: Decimal("30.00"), 401: Decimal("40.00")}
-    merge_into(table, second, 1)
-    assert table.read().count() == 4
-
-
-def test_monthly_mart_stream_matches_batch_over_latest(spark, odd_dir, feed_setup):
-    work, feed, files = feed_setup
-    star = Star.load(spark, odd_dir)
-    _deliver(files, feed, 3)
-    run_monthly_market_revenue_stream(spark, read_feed(spark, feed, max_files_per_trigger=1), star, work)
-    _deliver(files, feed, len(files))
-    streamed = run_monthly_market_revenue_stream(
-        spark, read_feed(spark, feed, max_files_per_trigger=2), star, work
-    )
-    expected = monthly_market_revenue_frame(star.with_fact(merge_latest(None, star.fact)))
-    assert streamed.exceptAll(expected).count() == 0
-    assert expected.exceptAll(streamed).count() == 0
-
-
-def test_customer_stream_matches_batch_over_latest(spark, odd_dir, feed_setup):
-    work, feed, files = feed_setup
-    star = Star.load(spark, odd_dir)
-    _deliver(files, feed, 1)
-    run_customer_revenue_stream(spark, read_feed(spark, feed, max_files_per_trigger=1), work)
-    _deliver(files, feed, len(files))
-    streamed = run_customer_revenue_stream(spark, read_feed(spark, feed, max_files_per_trigger=2), work)
-    expected = customer_revenue_frame(merge_latest(None, star.fact))
-    assert streamed.exceptAll(expected).count() == 0
-    assert expected.exceptAll(streamed).count() == 0
-
-
-def test_feed_jobs_read_a_table_of_part_files(spark, tmp_path):
-    from orderlens import jobs
-
-    source = f"{data_root()}/sf0.001"
-    for name in ("fact_order_item", "dim_customer", "dim_product", "dim_order_location", "dim_shipment", "dim_date"):
-        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
-    for job in (jobs.monthly_market_revenue_stream, jobs.customer_revenue_stream, jobs.upsert_order_items):
-        parts, single = job(spark, str(tmp_path)), job(spark, source)
-        assert parts.count() == single.count() > 0
-        assert parts.exceptAll(single).count() == 0
+    early, late = fact.where("loaded_at < '2023-01-01'"), fact.where("loaded_at >= '2023-01-01'")
+    expected = latest_versions(fact)
+    for rows in (early.unionByName(late), late.unionByName(early), late.unionByName(early).unionByName(late)):
+        assert same(latest_versions(rows), expected)
