@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.words import giving_back
+from orderlens.llm.words import few_rows, giving_back
 
 SCORES = "doc_id long, held_out boolean, score double, predicted int"
 
@@ -36,7 +36,7 @@ _APART = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
 _WORD = re.compile(r"[^\W\d_]+")
 _LONGEST_ODD = 64
 _BORDER, _OTHER, _LETTERS = 0, 27, 28
-_REMEMBERED = 200_000
+_REMEMBERED = 50_000
 
 
 def letter_codes(text: str) -> np.ndarray:
@@ -221,7 +221,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, sampled
     model = fit_toxicity(docs, labels, ~held_out, sampled, id_col=id_col, text_col=text_col)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in few_rows(whole)):
             scores = np.array([model.score(text.as_py()) for text in batch.column(2)], np.float64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))],
@@ -238,7 +238,7 @@ def remove_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5, sampled
     place = docs.columns.index(text_col)
 
     def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in few_rows(whole)):
             yield batch.filter(pa.array([model.score(text.as_py()) < least for text in batch.column(place)], pa.bool_()))
         model.forget()
 
