@@ -19,6 +19,8 @@ from orderlens.plans import (
     customers,
     dashboards,
     delivery,
+    drivers,
+    history,
     integrity,
     items,
     lifecycle,
@@ -260,6 +262,21 @@ def clean_order_items(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_order_items(_star(spark, folder), run_output_path(spark, folder, "order_items"))
 
 
+def order_item_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past state of each order item with its time of validity, written as a table."""
+    return write_table(history.order_item_history(_star(spark, folder)), run_output_path(spark, folder, "order_item_history"))
+
+
+def repurchase_after_late_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """How often customers order again within 90 days after a late order and after any other."""
+    return drivers.repurchase_after_late_delivery(_star(spark, folder))
+
+
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each market's yearly revenue change by new and dropped products, units sold and prices."""
+    return drivers.revenue_change_drivers(_star(spark, folder))
+
+
 # Banding and per-customer sequences.
 
 def item_sales_bands(spark: SparkSession, folder: str) -> DataFrame:

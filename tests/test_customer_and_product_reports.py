@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlens import jobs
 from orderlens.operators.aggregates import latest_versions
 from orderlens.operators.totals import total_beyond
-from orderlens.plans import baskets, churn, cleaning, profit, restatement, scoring
+from orderlens.plans import baskets, churn, cleaning, drivers, history, profit, restatement, scoring
 from orderlens.plans.mart import monthly_market_revenue_frame
 from orderlens.sources.schemas import DIM_CUSTOMER, DIM_DATE, FACT_ORDER_ITEM
 from orderlens.sources.star import Star
@@ -27,6 +27,8 @@ CASES = {
     "customer_rfm_scores": scoring.CUSTOMER_RFM_SCORES_SQL,
     "profit_report": profit.PROFIT_REPORT_SQL,
     "clean_order_items": cleaning.CLEAN_ORDER_ITEMS_SQL,
+    "repurchase_after_late_delivery": drivers.REPURCHASE_AFTER_LATE_DELIVERY_SQL,
+    "revenue_change_drivers": drivers.REVENUE_CHANGE_DRIVERS_SQL,
 }
 
 
@@ -102,3 +104,18 @@ def test_every_item_is_clean_or_set_aside(spark, odd_dir, tmp_path):
     assert aside.count() > 0 and aside.where("size(unknown_keys) = 0").count() == 0
     known = star.product.select("product_key")
     assert aside.where("array_contains(unknown_keys, 'product_key')").join(known, "product_key").count() == 0
+
+
+def test_history_matches_duckdb_and_gives_back_any_moment(spark, odd_dir):
+    past = jobs.order_item_history(spark, odd_dir)
+    assert_same(past.withColumn("changed_columns", F.array_join("changed_columns", ",")), odd_dir, history.ORDER_ITEM_HISTORY_SQL)
+    fact = Star.load(spark, odd_dir).fact
+    moment = "TIMESTAMP '2023-06-15 12:00:00'"
+    then = past.where(f"valid_from <= {moment} AND (valid_to > {moment} OR valid_to IS NULL)").drop("valid_from", "valid_to", "changed_columns")
+    expected = latest_versions(fact.where(f"loaded_at <= {moment}")).select(*then.columns)
+    assert then.count() == expected.count() > 0 and then.exceptAll(expected).count() == 0
+
+
+def test_the_parts_of_a_revenue_change_add_up(spark, odd_dir):
+    rows = jobs.revenue_change_drivers(spark, odd_dir).collect()
+    assert rows and all(r.new_products + r.dropped_products + r.volume_effect + r.price_effect == r.revenue_change for r in rows)
