@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.llm.words import Recent, few_rows, giving_back, kept, text_bytes
+from orderlens.llm.words import Recent, few_rows, giving_back, text_bytes
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = PIECES + ", sequence_id long, offset long"
 
-#: Distinct words whose ids a Python process remembers for certain (about 170 bytes each, and for up to twice as many).
-REMEMBERED_WORDS = 300_000
+#: Distinct words whose ids a task remembers for certain (about 170 bytes each, and for up to twice as many).
+REMEMBERED_WORDS = 150_000
 
 
 class WordEncoder:
@@ -127,7 +127,7 @@ def document_pieces(docs: DataFrame, tokenizer_json: str, max_tokens: int = 2048
     end = np.array([separator], "<u4").tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = kept(("words", zlib.crc32(tokenizer_json.encode("utf-8"))), lambda: WordEncoder(tokenizer_json))
+        encoder = WordEncoder(tokenizer_json)
         for batch in (part for whole in batches for part in few_rows(whole)):
             rows = [
                 (doc_id, *piece)
@@ -140,7 +140,7 @@ def document_pieces(docs: DataFrame, tokenizer_json: str, max_tokens: int = 2048
                 [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(giving_back(cut, keeps=True), PIECES)
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(giving_back(cut), PIECES)
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, max_tokens: int = 2048, separator: int = 0,
