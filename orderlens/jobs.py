@@ -19,6 +19,7 @@ from orderlens.plans import (
     customers,
     dashboards,
     delivery,
+    demand,
     drivers,
     history,
     integrity,
@@ -277,6 +278,16 @@ def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return drivers.revenue_change_drivers(_star(spark, folder))
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for every customer that go with what they have bought."""
+    return baskets.product_recommendations(_star(spark, folder))
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected units of every product in the next three months."""
+    return demand.product_demand_forecast(_star(spark, folder))
+
+
 # Banding and per-customer sequences.
 
 def item_sales_bands(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from orderlens import jobs
 from orderlens.operators.aggregates import latest_versions
 from orderlens.operators.totals import total_beyond
-from orderlens.plans import baskets, churn, cleaning, drivers, history, profit, restatement, scoring
+from orderlens.plans import baskets, churn, cleaning, demand, drivers, history, profit, restatement, scoring
 from orderlens.plans.mart import monthly_market_revenue_frame
 from orderlens.sources.schemas import DIM_CUSTOMER, DIM_DATE, FACT_ORDER_ITEM
 from orderlens.sources.star import Star
-from tests.compare import assert_same
+from tests.compare import assert_same, duck_rows
 
 CASES = {
     "revenue_restatement": restatement.REVENUE_RESTATEMENT_SQL,
     "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "product_recommendations": baskets.PRODUCT_RECOMMENDATIONS_SQL,
     "customer_churn_risk": churn.CUSTOMER_CHURN_RISK_SQL,
     "product_abc_classes": scoring.PRODUCT_ABC_CLASSES_SQL,
     "customer_rfm_scores": scoring.CUSTOMER_RFM_SCORES_SQL,
@@ -119,3 +120,45 @@ def test_history_matches_duckdb_and_gives_back_any_moment(spark, odd_dir):
 def test_the_parts_of_a_revenue_change_add_up(spark, odd_dir):
     rows = jobs.revenue_change_drivers(spark, odd_dir).collect()
     assert rows and all(r.new_products + r.dropped_products + r.volume_effect + r.price_effect == r.revenue_change for r in rows)
+
+
+MONTHLY_UNITS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM fact_order_item QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY loaded_at DESC) = 1)
+SELECT product_key, date_trunc('month', full_date)::DATE AS month, coalesce(sum(order_item_quantity), 0)::DOUBLE AS units
+FROM v JOIN dim_product USING (product_key) JOIN dim_date ON order_date_key = date_key GROUP BY 1, 2
+"""
+
+
+@pytest.mark.parametrize("first", [dt.date(2024, 10, 1), dt.date(2024, 1, 1)])
+def test_demand_forecast_beats_repeating_last_year(spark, sf_mid, first):
+    units = {(product, month): n for product, month, n in duck_rows(sf_mid, MONTHLY_UNITS_SQL)[1]}
+    rows = demand.product_demand_forecast(Star.load(spark, sf_mid), first).collect()
+    sold = {product for product, month in units if month < first}
+    assert {(r.product_key, r.month) for r in rows} == {(p, first.replace(month=first.month + k)) for p in sold for k in range(3)}
+    assert len(rows) == 3 * len(sold) and all(r.forecast_units >= 0 for r in rows)
+    error = sum(abs(r.forecast_units - units.get((r.product_key, r.month), 0)) for r in rows)
+    year_ago = sum(abs(units.get((r.product_key, r.month.replace(year=r.month.year - 1)), 0) - units.get((r.product_key, r.month), 0)) for r in rows)
+    assert error <= 0.9 * year_ago
+
+
+def test_demand_forecast_reads_nothing_from_the_forecast_months_on(spark, odd_dir):
+    star, first = Star.load(spark, odd_dir), dt.date(2023, 7, 1)
+    earlier = star.fact.join(star.date.where(F.col("full_date") < F.lit(first)), F.col("order_date_key") == F.col("date_key"), "left_semi")
+    found = {tuple(r) for r in demand.product_demand_forecast(star, first).collect()}
+    assert found and found == {tuple(r) for r in demand.product_demand_forecast(star.with_fact(earlier), first).collect()}
+
+
+def test_demand_forecast_of_a_new_shop_and_an_empty_one(spark):
+    # Made up: product 1 sells 2 units a month and once 900, product 2 sold once; there is no earlier year to compare with.
+    days = [dt.date(2024, month, 5) for month in range(1, 9)]
+    sales = [(1, day, 900 if day.month == 4 else 2) for day in days] + [(2, days[0], 8)]
+    fact = spark.createDataFrame(
+        [(k, k, 1, product, 1, 1, day.month, Decimal(1), units, None, 1, None, None, dt.datetime(2024, 9, 1))
+         for k, (product, day, units) in enumerate(sales)], FACT_ORDER_ITEM)
+    products = spark.createDataFrame([(1,), (2,)], "product_key long")
+    dates = spark.createDataFrame([(day.month, day, day.year, day.month, day.strftime("%B")) for day in days], DIM_DATE)
+    star = Star(fact, None, products, None, None, dates)
+    found = {(r.product_key, r.month.month): r.forecast_units for r in demand.product_demand_forecast(star, dt.date(2024, 9, 1)).collect()}
+    items = 9 / 12
+    assert found == pytest.approx({(p, m): rate * items for p, rate in ((1, 2.0), (2, 0.0)) for m in (9, 10, 11)})
+    assert demand.product_demand_forecast(star.with_fact(fact.limit(0))).count() == 0
