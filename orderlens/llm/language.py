@@ -8,7 +8,6 @@ of the centroid with the largest cosine, and is marked as rejected where even th
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -21,7 +20,6 @@ UNDETERMINED = "und"
 DIMENSIONS = 8192
 PREDICTIONS = "doc_id long, held_out boolean, lang_pred string, score double, rejected boolean"
 
-_LETTER = re.compile(r"[^\W\d_]")
 #: Upper-case ASCII letters to lower case, every other ASCII character that is no letter to a space.
 _FOLD = bytes((c | 32 if 65 <= c <= 90 else c) if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 _ROWS_AT_ONCE = 256
@@ -75,7 +73,7 @@ class LanguageModel:
                 continue
             near = _unit(trigram_counts(part) * self.weights) @ self.centroids.T
             for text, row, best in zip(part, near, near.argmax(axis=1), strict=True):
-                if text and _LETTER.search(text):
+                if text and any(map(str.isalpha, text)):
                     yield self.languages[best], float(min(max(row[best], 0.0), 1.0))
                 else:
                     yield UNDETERMINED, 0.0
