@@ -24,10 +24,10 @@ TEXTS = "page_id long, url string, text string, n_chars long"
 
 _SKIPPED = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|object|head|title|select|textarea|button)\b.*?(?:</\1\s*>|\Z)",
+    r"|<(script|style|noscript|template|svg|iframe|object|title|select|textarea|button)\b.*?(?:</\1\s*>|\Z)",
     re.IGNORECASE | re.DOTALL)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 _CONTAINERS = frozenset(
     "html body article main section div nav header footer aside form ul ol dl table tbody tr td th dialog menu".split())
 _INLINE = frozenset(
@@ -42,11 +42,37 @@ _ASIDE = re.compile(
     r"search|login|pagination|pager)(?:$|[\s_-])", re.IGNORECASE)
 #: Names with such a part tell how a page is laid out (``no-sidebar``, ``comments-open``), not what an element is.
 _LAYOUT = re.compile(r"(?:^|[_-])(?:has|no|not|with|without|open|closed|enabled|disabled)(?:$|[_-])", re.IGNORECASE)
-
-
-def named_aside(names: str) -> bool:
-    """Whether any class, id or role among ``names`` means something beside the main text."""
-    return any(_ASIDE.search(name) and not _LAYOUT.search(name) for name in names.split())
+#: Inside an article a name only counts if it has no other words than these beside one from above: ``related-posts``
+#: is aside, ``related-work`` is a chapter.
+_PLAIN = frozenset(
+    "area bar block box button buttons container content form inline item items left link links list message panel post posts"
+    " right section site slot stories top unit wrap wrapper".split())
+#: A section's id inside an article is where links to a chapter lead, so only these words say that it is aside.
+_NEVER_CHAPTER = re.compile(r"(?:ads?|advert\w*|comments?|replies|disqus|sidebar|newsletter|breadcrumbs?)(?:$|[_-])", re.IGNORECASE)
+
+
+def attributes(tag: str) -> dict[str, str]:
+    """The class, id and role in the text of a tag, where it has them; the first of each counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(tag):
+        if name.lower() in ("class", "id", "role"):
+            found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def named_aside(names: dict[str, str], tag: str = "", in_article: bool = False) -> bool:
+    """Whether a class, id or role of an element means something beside the main text."""
+    for kind, values in names.items():
+        for name in values.split():
+            if not _ASIDE.search(name) or _LAYOUT.search(name):
+                continue
+            if not in_article:
+                return True
+            if kind == "id" and tag == "section" and not _NEVER_CHAPTER.match(name):
+                continue
+            if all(part in _PLAIN or _ASIDE.search(part) for part in re.split(r"[\d_-]+", name.lower()) if part):
+                return True
+    return False
 
 
 class Container(NamedTuple):
@@ -101,12 +127,13 @@ def text_blocks(html: str) -> list[Block]:
             if depth:
                 del opened[depth:]
         elif not tag[3].endswith("/"):
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(tag[3]))
+            named = attributes(tag[3])
+            names = " ".join(named.values())
             above = opened[-1]
             path = f"{above.path}/{name}" + "".join(f".{n}" for n in sorted(re.sub(r"[\d/]+", "", names).lower().split()))
             main = name in ("article", "main") or "main" in names.split()
             whole = name in ("html", "body") or (main and above.article is None)
-            aside = above.aside or name in _NEVER_MAIN or (not whole and named_aside(names)) or (
+            aside = above.aside or name in _NEVER_MAIN or (not whole and named_aside(named, name, above.article is not None)) or (
                 name == "header" and above.article is None)
             article = above.article or (path if not aside and main else None)
             opened.append(Container(name, path, article, aside))
