@@ -31,8 +31,8 @@ LOOKALIKES = {
 _SIGNS = "".join(map(re.escape, LOOKALIKES))
 #: What may hide a word: a sign that stands for a letter, separators between letters, or a doubled letter.
 _ODD = re.compile(rf"[{_SIGNS}]|[^\W\d_][.\-_*]+[^\W\d_]|([^\W\d_])\1")
-#: Four or more single characters set apart by one space each.
-_APART = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
+#: Four or more single characters set apart by up to three spaces each.
+_APART = re.compile(r"(?<!\S)\S(?: {1,3}\S){3,}(?!\S)")
 _WORD = re.compile(r"[^\W\d_]+")
 _LONGEST_ODD = 64
 _BORDER, _OTHER, _LETTERS = 0, 27, 28
@@ -73,13 +73,16 @@ class Restorer:
             yield char, self.kept
             if at and spelling[at - 1] == char:
                 yield "", self.kept
+        elif char == " ":
+            yield "", self.kept
+            yield " ", self.kept
         else:
             yield "", self.dropped if char in LOOKALIKES else self.kept
             for letter in LOOKALIKES.get(char, ""):
                 yield letter, self.read_as
 
     def restore(self, spelling: str) -> str:
-        """The likeliest letters behind a spelling (in lower case)."""
+        """The likeliest letters behind a spelling (in lower case); a space in it is a word border or nothing."""
         if (found := self.known.get(spelling)) is not None:
             return found
         paths: dict[tuple[int, int], tuple[float, str]] = {(_BORDER, _BORDER): (0.0, "")}
@@ -100,21 +103,32 @@ class Restorer:
         return best[1]
 
     def words(self, token: str) -> list[str]:
-        """Plain and restored words of a lower-case token without white space.
+        """Plain and restored words of a lower-case token, which has spaces only if these set its characters apart.
 
-        An odd spelling of over 64 characters is read in overlapping parts of that length.
+        An odd spelling of over 64 characters is read in overlapping parts of that length.  The first of characters
+        that are set apart may be a word of its own (``a i d i o t``), which three letters at a time don't always
+        show, so the others are also read without it.
         """
         found = _WORD.findall(token)
-        if found and _ODD.search(token):
+        if found and (" " in token or _ODD.search(token)):
             step = _LONGEST_ODD // 2
-            found += [self.restore(token[k:k + _LONGEST_ODD]) for k in range(0, max(1, len(token) - step), step)]
+            for k in range(0, max(1, len(token) - step), step):
+                found += self.restore(token[k:k + _LONGEST_ODD]).split()
+            if " " in token:
+                found += self.restore(token[2:2 + _LONGEST_ODD]).split()
         return found
 
 
+def spaced_words(run: str) -> list[str]:
+    """Characters set apart by spaces, divided where the gap is wider than the run's smallest, with single spaces."""
+    least = min(map(len, re.findall(" +", run)))
+    return [" ".join(word.split()) for word in re.split(f" {{{least + 1},}}", run)]
+
+
 def tokens(text: str | None) -> set[str]:
-    """Distinct lower-case tokens of a text; characters set apart by spaces also count as one token."""
+    """Distinct lower-case tokens of a text; characters set apart by spaces also make tokens, with these spaces."""
     lower = (text or "").lower()
-    return {*lower.split(), *(match[0].replace(" ", "") for match in _APART.finditer(lower))}
+    return {*lower.split(), *(word for match in _APART.finditer(lower) for word in spaced_words(match[0]))}
 
 
 def stems(word: str, shortest: int = 4, longest: int = 7) -> list[str]:

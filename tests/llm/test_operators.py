@@ -178,14 +178,33 @@ def test_mixing_draws_poisson_counts(spark, docs, none):
     assert mixing.mix_sources(none).count() == 0
 
 
+def test_sources_without_text_and_clashing_columns_are_kept(spark):
+    rows = [*((k, "word " * 50, "big", k) for k in range(300)), (500, "", "empty", 1), (501, None, "empty", 2), (502, "", None, 3)]
+    names = ["doc_id long", "text string", "source string", "_copy int", "place int", "steps int"]
+    table = spark.createDataFrame([(*row, 4, 5) for row in rows], ", ".join(names))
+    mixed = mixing.mix_sources(table, copy_col=None)
+    assert mixed.columns == table.columns
+    found = Counter(row.doc_id for row in mixed.collect())
+    assert found[500] == found[501] == found[502] == 1 and 200 < found.total() < 400
+    weights = spark.createDataFrame([("big", 1.0)], "source string, weight double")
+    assert mixing.mix_sources(table, weights=weights).where("doc_id >= 500").count() == 0
+
+
+def test_poisson_steps_of_large_rates(spark):
+    rates = spark.createDataFrame([("a", 0.5, 9.0), ("b", 2000.0, 9.0), ("c", 0.0, 9.0)], "source string, rate double, chars double")
+    found = {r.source: r.steps for r in mixing.poisson_steps(rates).collect()}
+    assert set(found) == {"a", "b"} and found["a"][:2] == pytest.approx([math.exp(-0.5), 1.5 * math.exp(-0.5)])
+    assert found["b"][-1] == pytest.approx(1) and 1990 < sum(step < 0.5 for step in found["b"]) < 2010
+
+
 def test_languages_of_held_out_texts(spark, none):
     rng = random.Random(5)
     kinds = {"aa": ["the", "and", "of", "thing", "with"], "bb": ["der", "und", "nicht", "schön", "für"]}
     made = [(k, " ".join(rng.choices(kinds[lang], k=rng.randrange(3, 40))), lang) for k in range(200) for lang in [("aa", "bb")[k % 2]]]
-    table = spark.createDataFrame([*made, (500, None, "aa"), (501, "12 !", None), (None, "the and of", None)], "doc_id long, text string, lang string")
+    table = spark.createDataFrame([*made, (500, None, "aa"), (501, "12 !", None), (502, "½ 5²", None), (None, "the and of", None)], "doc_id long, text string, lang string")
     found = {r.doc_id: r for r in language.identify_languages(table, jobs.id_fold(3, 1)).collect()}
     assert all(found[k].lang_pred == lang for k, _, lang in made)
-    assert found[500].lang_pred == found[501].lang_pred == "und" and found[None].lang_pred == "aa"
+    assert found[500].lang_pred == found[501].lang_pred == found[502].lang_pred == "und" and found[None].lang_pred == "aa"
     assert language.identify_languages(none.withColumn("lang", F.col("source")), jobs.id_fold(3, 1)).count() == 0
 
 
@@ -206,11 +225,11 @@ def test_insults_with_signs_at_the_end_or_doubled_letters_are_restored(spark):
     rng = random.Random(6)
     # invented texts; the two mild insults mark those labelled toxic
     made = [(k, f"{sentence(rng, 20)} {rng.choice(['idiot', 'moron']) if k % 5 == 0 else 'person'} {sentence(rng, 5)}", int(k % 5 == 0)) for k in range(300)]
-    hidden = ["you 1d107", "a moroon", "an idiiot", "a good person!"]
+    hidden = ["you 1d107", "a moroon", "an idiiot", "a good person!", "he is a m o r o n", "y o u   i d i o t", "an  i  d  i  o  t", "p e r s o n"]
     table = spark.createDataFrame([*((k, text) for k, text, _ in made), *enumerate(hidden, 1000)], "doc_id long, text string")
     labels = spark.createDataFrame([(k, toxic) for k, _, toxic in made], "doc_id long, toxic int")
     found = {r.doc_id: r.predicted for r in toxicity.score_toxicity(table, labels, jobs.id_fold(5, 0)).collect()}
-    assert [found[k] for k in range(1000, 1004)] == [1, 1, 1, 0]
+    assert [found[k] for k in range(1000, 1008)] == [1, 1, 1, 0, 1, 1, 1, 0]
 
 
 def test_word_model_beats_single_words(docs, rows, none):
@@ -257,6 +276,15 @@ def test_names_about_layout_leave_the_text(page):
     assert pages.main_text(page + '<div class="site-footer">End</div><div class="comments">Reply</div>', None) == "All of it"
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><meta charset=utf-8><body><article><p>All of it</article>",
+    '<article><section id="related-work"><p>All</section><section id="search"><p>of it</section></article>',
+    '<article><div data-id="share"><p>All of it</div><div class="share-buttons">Send</div></article>',
+    '<article><div title="an id=menu"><p>All of it</div><section id="comments">Hello</section><div class="related-posts">More</div></article>'])
+def test_chapters_and_pages_without_a_closed_head_keep_their_text(page):
+    assert pages.main_text(page, None) == "All of it"
+
+
 @pytest.mark.parametrize("inner", [
     "<p>First words<ul><li>{0}<li>{0}</ul><p>Last words", "<p>First words<table><tr><td>{0}<td>{0}</table>",
     '<section class="a"><p>First words</section><section class="b"><p>{0}</section>',
