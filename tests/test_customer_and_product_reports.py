@@ -60,6 +60,15 @@ def test_pairs_of_a_huge_order_are_spread_and_complete(spark):
     assert {(a, b): n for a, b, n in baskets.basket_pairs(rows, most=20).collect()} == expected
 
 
+def test_recommendations_are_the_same_however_products_and_customers_are_dealt_out(spark, sf_small):
+    star = Star.load(spark, sf_small)
+    whole = baskets.product_recommendations(star)
+    # Many parts of few shares each, so that a customer's best products come from several of them.
+    parts = baskets.product_recommendations(star, blocks=3, most_shares=20_000)
+    assert whole.count() > 0
+    assert {(r[0], r[1], r[2]): round(r[3], 9) for r in parts.collect()} == {(r[0], r[1], r[2]): round(r[3], 9) for r in whole.collect()}
+
+
 def test_exactly_twice_the_usual_gap_is_no_risk(spark, tmp_path):
     # Made up: purchases on days 1 and 11 give a gap of 10, so 20 days after the 11th is the 31st, the month's last day.
     days = [dt.date(2022, 1, d) for d in (1, 10, 11)] + [dt.date(2022, 2, 27), dt.date(2022, 4, 1)]
