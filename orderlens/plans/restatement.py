@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.numeric import MONEY, MONEY_DIFF
 from orderlens.operators.catalog import compute_once
+from orderlens.operators.joins import deal_out
 from orderlens.sources.star import Star
 
 _MONTH = ["market", "year", "month"]
@@ -26,8 +27,10 @@ def revenue_restatement(star: Star) -> DataFrame:
     """
     loaded = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86_400).cast("int"))
     fact = star.fact.withColumn("known_month", F.trunc(loaded, "month"))
-    version = F.struct("order_id", "order_location_key", "order_date_key", "sales")
-    versions = fact.groupBy("order_item_id", "known_month").agg(F.max_by(version, "loaded_at").alias("version"))
+    state = ["order_id", "order_location_key", "order_date_key", "sales"]
+    version, count = F.struct(*state), star.fact.count()
+    items = deal_out(fact.select("order_item_id", "known_month", "loaded_at", *state), count, "order_item_id")
+    versions = items.groupBy("order_item_id", "known_month").agg(F.max_by(version, "loaded_at").alias("version"))
     newer = F.lead("known_month").over(Window.partitionBy("order_item_id").orderBy("known_month"))
     spans = versions.select("version.*", "known_month", newer.alias("replaced"))
 
@@ -36,7 +39,8 @@ def revenue_restatement(star: Star) -> DataFrame:
                                F.struct(F.col("replaced").alias("known_month"), F.lit(-1).alias("sign"))))
     changes = star.joined("location", "date", fact=spans).select("order_id", *_MONTH, "sales", change.alias("change")).select(
         "order_id", *_MONTH, "sales", "change.*").where("known_month IS NOT NULL")
-    per_order = changes.groupBy("order_id", *_MONTH, "known_month").agg(
+    # Each version makes up to two changes.
+    per_order = deal_out(changes, 2 * count, "order_id", *_MONTH).groupBy("order_id", *_MONTH, "known_month").agg(
         F.sum("sign").alias("items"), F.sum(F.col("sign") * F.col("sales")).alias("revenue"),
         F.sum(F.when(F.col("sales").isNotNull(), F.col("sign"))).alias("sold"))
     # An order enters a market month with its first known item and leaves with the last.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens import jobs
 from orderlens.operators.aggregates import latest_versions
+from orderlens.operators.joins import deal_out
 from orderlens.operators.totals import total_beyond
 from orderlens.plans import baskets, churn, cleaning, demand, drivers, history, profit, restatement, scoring
 from orderlens.plans.mart import monthly_market_revenue_frame
@@ -69,6 +70,15 @@ def test_recommendations_are_the_same_however_products_and_customers_are_dealt_o
     assert {(r[0], r[1], r[2]): round(r[3], 9) for r in parts.collect()} == {(r[0], r[1], r[2]): round(r[3], 9) for r in whole.collect()}
 
 
+def test_large_tables_get_more_partitions_with_equal_keys_together(spark):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.range(100 * usual).select((F.col("id") % 50).alias("key"))
+    dealt = deal_out(rows, 100 * usual, "key", most=25)
+    assert dealt.rdd.getNumPartitions() == 4 * usual
+    assert dealt.withColumn("partition", F.spark_partition_id()).select("key", "partition").distinct().count() == 50
+    assert dealt.count() == 100 * usual
+
+
 def test_exactly_twice_the_usual_gap_is_no_risk(spark, tmp_path):
     # Made up: purchases on days 1 and 11 give a gap of 10, so 20 days after the 11th is the 31st, the month's last day.
     days = [dt.date(2022, 1, d) for d in (1, 10, 11)] + [dt.date(2022, 2, 27), dt.date(2022, 4, 1)]
