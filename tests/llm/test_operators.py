@@ -108,6 +108,13 @@ def test_short_texts_meet_in_a_large_bucket_of_long_ones(spark):
     assert pairs.count() < 10 * len(sizes)
 
 
+def test_a_member_of_many_large_parts_is_looked_up_once(spark):
+    many = spark.createDataFrame([(band, node) for band in range(20) for node in range(40)], "band long, node long")
+    known = spark.createDataFrame([(node, node % 3) for node in range(50)], "node long, component long")
+    found = minhash.with_parts(many, known).collect()
+    assert sorted((r.node, r.component, sorted(r["keys"])) for r in found) == [(node, node % 3, list(range(20))) for node in range(40)]
+
+
 def test_no_link_is_lost_among_many_texts_of_one_template(spark):
     """Texts that share a template of just under the wanted similarity, and a few that are alike beyond it."""
     rng = random.Random(11)
