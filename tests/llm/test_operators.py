@@ -165,6 +165,24 @@ def test_packing_is_gapless_and_keeps_all_ids(docs, rows, none):
     assert packing.pack_documents(none, path.read_text(encoding="utf-8")).count() == 0
 
 
+def test_words_get_the_tokenizers_own_ids_and_share_their_parts():
+    from tokenizers import Tokenizer
+
+    path = Path(os.environ.get("TOKENIZER_DIR", "."), "word_bpe_49k.json")
+    if not path.exists():
+        pytest.skip("no tokenizer files")
+    tokenizer, encoder = Tokenizer.from_file(str(path)), packing.WordEncoder(path.read_text(encoding="utf-8"))
+    # made-up texts with accents that join a letter in lower case only, and with names of special tokens
+    texts = ["T\u0308 e\u0301", "\u00c9t\u00c9 \u0130x 'S x'LL i'm.", "a <|ENDOFTEXT|> b", "a<|endoftext|>B", "x\u00a0y \u2003 \x1c z", "\u4e2d1\u00b2", ""]
+    for text, ids in zip(texts, encoder.encode([text.encode() for text in texts]), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+    encoded = []
+    tokenize = encoder.parts.tokenize
+    encoder.parts.tokenize = lambda part: encoded.append(part) or tokenize(part)
+    list(encoder.encode([b"karvasil, Karvasil karvasil. (karvasil)"]))
+    assert encoded.count("karvasil") == 1
+
+
 def test_bounded_best_fit_closes_the_fullest():
     sequences = packing.OpenSequences(10, 2)
     assert [sequences.place(n) for n in (6, 7, 8, 4, 3)] == [(0, 0), (1, 0), (2, 0), (0, 6), (3, 0)]
