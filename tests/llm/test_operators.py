@@ -345,6 +345,20 @@ def test_neighbours_recall(spark, vectors):
     assert neighbours.nearest(table.where("vec_id < 0"), F.lit(True)).count() == 0
 
 
+def test_queries_search_a_block_together_and_ties_go_to_smaller_ids(monkeypatch):
+    made = np.random.default_rng(8).standard_normal((900, 16))
+    made[300:600] = made[7]
+    ids, asked, measured = np.arange(900)[::-1].copy(), np.arange(0, 900, 20), []
+    distances = neighbours.ProjectedTree.distances
+    monkeypatch.setattr(neighbours.ProjectedTree, "distances", lambda tree, points: measured.append(len(points)) or distances(tree, points))
+    found = list(zip(*neighbours.search(ids, made, ids[asked], made[asked], 20, 1 - 1e-12), strict=True))
+    assert len(measured) == 1
+    for query in asked:
+        scores = (made * made[query]).sum(axis=1)
+        expected = sorted((-score, vec_id) for score, vec_id in zip(scores, ids, strict=True) if vec_id != ids[query])[:20]
+        assert [(-score, vec_id) for query_id, vec_id, score in found if query_id == ids[query]] == expected
+
+
 def test_vector_links_match_all_pairs(spark, vectors):
     table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>, label int")
     good = {k: np.array(v) / np.linalg.norm(v) for k, v, label in vectors if usable(v) and label is not None}
