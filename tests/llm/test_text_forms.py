@@ -79,6 +79,18 @@ def test_forgotten_words_are_encoded_again(tokenizer, tokenizer_json, monkeypatc
         assert ids_of(encoder.encode([text])[0]) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_latin_characters_split_as_in_the_tokenizer_and_endings_are_looked_up_once(tokenizer_json, tokenizer):
+    encoder = byte_pairs.Encoder(tokenizer_json)
+    latin = [chr(code) for code in range(256)]
+    texts = ["".join(f"{a}{b}a{a} {b}1{b}{b}'s" for b in latin) for a in latin]
+    for text in texts:
+        assert encoder._words(text) == [text[a:b] for _, (a, b) in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+    encoder.encode(["kalumbation sorelating"])
+    made = len(encoder.nothing_read.made)
+    assert ids_of(encoder.encode(["kalumbating"])[0]) == tokenizer.encode("kalumbating", add_special_tokens=False).ids
+    assert made <= len(encoder.nothing_read.made) <= made + len("ting")
+
+
 def test_cut_ids_decode_to_replacement_characters(spark, encoder, tokenizer, tokenizer_json):
     first = ids_of(encoder.encode(["🙂"])[0])[:1]
     rows = spark.createDataFrame([(first,), ([],), (None,)], "ids array<int>")
