@@ -80,6 +80,22 @@ def test_further_links_join_components(spark):
     assert found == {1: 1, 2: 1, 3: 1, 5: 1, 6: 1, 8: 8, 9: 8, 20: 8, 30: 30, 31: 30}
 
 
+def test_links_of_near_duplicates_need_one_python_process_a_task(spark, monkeypatch):
+    plans = []
+
+    def noted(table, store=components.stored):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return store(table)
+
+    monkeypatch.setattr(components, "stored", noted)
+    monkeypatch.setattr(minhash, "stored", noted)
+    text = " ".join(f"{word}{k}" for k, word in enumerate(WORDS))
+    found = minhash.near_duplicates(spark.createDataFrame([(1, text), (2, text + " more"), (3, "quite another text")], "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {1: 1, 2: 1, 3: 3}
+    # what stands between two exchanges runs in one task
+    assert max(part.count("InArrow ") for plan in plans for part in plan.split("Exchange")) == 1
+
+
 def test_near_duplicates_match_all_pairs(docs, rows, none):
     sets = []
     for _, text, *_ in rows:
