@@ -159,6 +159,11 @@ def test_repeated_passages_match_all_windows(docs, rows, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_runs_stay_inside_a_text():
+    phrase, first, last = repeats.anchors(np.arange(90, dtype=np.uint64), np.array([0, 34, 36, 0, 20]), 35)
+    assert len(phrase) and first.min() == 34 and last.max() == 35
+
+
 def test_packing_is_gapless_and_keeps_all_ids(docs, rows, none):
     from tokenizers import Tokenizer
 
