@@ -15,6 +15,7 @@ ranking here never puts more than a bounded number of rows into one window parti
 
 All counts are map-side combined aggregations, and the results are attached with equi-joins on
 (group, value) or (group, value, id slice), which adaptive execution splits if a key is still skewed.
+For ``row_number`` both prefixes are added up per id slice first, so the rows are joined only once.
 Groups and (group, value) pairs travel as structs, which are never NULL and compare NULL fields as
 equal, so NULL customers and NULL totals join like any other value with plain equi-joins.
 """
@@ -44,6 +45,19 @@ def _exclusive_prefix(df: DataFrame, partition: Sequence[str], order: Sequence[C
     return df.withColumn(out_col, F.coalesce(F.sum(count_col).over(w), F.lit(0)))
 
 
+def _before_values(counts: DataFrame, ascending: bool, width: Decimal | int) -> DataFrame:
+    """(__gv, __before): the rows of a group before each of its values, from the number __n of rows with that value."""
+    # The slice of a NULL value is NULL; inside a struct it joins like any other slice.
+    counts = counts.select("__n", F.col("__gv.v").alias("__v"), F.struct(
+        F.col("__gv.g").alias("g"), F.floor(F.col("__gv.v") / F.lit(Decimal(str(width)))).alias("slice")).alias("__vs"))
+    slices = counts.groupBy("__vs").agg(F.sum("__n").alias("__slice_n")).withColumn("__g", F.col("__vs.g"))
+    slices = _exclusive_prefix(slices, ["__g"], [_ordered(F.col("__vs.slice"), ascending)], "__slice_n", "__before_slice")
+    counts = _exclusive_prefix(counts, ["__vs"], [_ordered(F.col("__v"), ascending)], "__n", "__before_value")
+    return counts.join(slices.select("__vs", "__before_slice"), "__vs").select(
+        F.struct(F.col("__vs.g").alias("g"), F.col("__v").alias("v")).alias("__gv"),
+        (F.col("__before_slice") + F.col("__before_value")).alias("__before"))
+
+
 def rank_within_groups(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -60,39 +74,27 @@ def rank_within_groups(
     Ascending order puts NULL values after every number; descending order puts them first.  NULL
     values tie with each other, and NULL group keys form their own group.  ``method`` is ``"rank"``
     (ties share a rank, gaps follow) or ``"row_number"`` (ties numbered consecutively by the integral
-    ``tie_breaker`` column, ascending).
+    ``tie_breaker`` column, ascending); rows without a ``tie_breaker`` are counted but not returned.
     """
     if method not in ("rank", "row_number"):
         raise ValueError(f"unknown ranking method {method!r}")
     if method == "row_number" and tie_breaker is None:
         raise ValueError("row_number needs an integral tie_breaker column")
-    value = F.col(value_col)
-    keyed = df.withColumn("__g", F.struct(*group_cols)).withColumn("__gv", F.struct(F.col("__g"), value))
-    vslice = F.floor(value / F.lit(Decimal(str(value_slice_width))))
-
-    counts = keyed.groupBy("__g", "__gv", value_col).agg(F.count(F.lit(1)).alias("__n"))
-    # The slice of a NULL value is NULL; the struct copy lets it join like any other slice.
-    counts = counts.withColumn("__vslice", vslice).withColumn("__vs", F.struct("__vslice"))
-    slices = counts.groupBy("__g", "__vs", "__vslice").agg(F.sum("__n").alias("__slice_n"))
-    slices = _exclusive_prefix(slices, ["__g"], [_ordered(F.col("__vslice"), ascending)], "__slice_n",
-                               "__before_slice")
-    counts = _exclusive_prefix(counts, ["__g", "__vs"], [_ordered(value, ascending)], "__n", "__before_value")
-    counts = counts.join(slices.select("__g", "__vs", "__before_slice"), ["__g", "__vs"]).select(
-        "__gv", (F.col("__before_slice") + F.col("__before_value")).alias("__before")
-    )
-
+    keyed = df.withColumn("__gv", F.struct(F.struct(*group_cols).alias("g"), F.col(value_col).alias("v")))
     if method == "rank":
-        ranked = keyed.join(counts, "__gv")
-        return ranked.withColumn(rank_col, (F.col("__before") + 1).cast("int")).drop("__g", "__gv", "__before")
-
-    keyed = keyed.withColumn("__idslice", F.floor(F.col(tie_breaker) / F.lit(id_slice_width)))
-    tie_slices = keyed.groupBy("__gv", "__idslice").agg(F.count(F.lit(1)).alias("__tie_n"))
-    tie_slices = _exclusive_prefix(tie_slices, ["__gv"], [F.col("__idslice").asc_nulls_last()], "__tie_n",
-                                   "__before_tie").drop("__tie_n")
-    within = Window.partitionBy("__gv", "__idslice").orderBy(F.col(tie_breaker).asc_nulls_last())
-    positioned = keyed.withColumn("__tie_pos", F.row_number().over(within))
-    ranked = positioned.join(tie_slices, ["__gv", "__idslice"]).join(counts, "__gv")
-    rank = F.col("__before") + F.col("__before_tie") + F.col("__tie_pos")
-    return ranked.withColumn(rank_col, rank.cast("int")).drop(
-        "__g", "__gv", "__before", "__idslice", "__before_tie", "__tie_pos"
-    )
+        counts = keyed.groupBy("__gv").agg(F.count(F.lit(1)).alias("__n"))
+        ranked = keyed.join(_before_values(counts, ascending, value_slice_width), "__gv")
+        return ranked.withColumn(rank_col, (F.col("__before") + 1).cast("int")).drop("__gv", "__before")
+
+    keyed = keyed.withColumn("__ids", F.struct(F.floor(F.col(tie_breaker) / F.lit(id_slice_width)).alias("slice")))
+    ties = keyed.groupBy("__gv", "__ids").agg(F.count(F.lit(1)).alias("__tie_n"))
+    ties = _exclusive_prefix(ties, ["__gv"], [F.col("__ids.slice").asc_nulls_last()], "__tie_n", "__before_tie")
+    # The first slice of a tie also tells how many rows tie, so the rows aren't counted again for that.
+    counts = ties.withColumn("__n", F.sum("__tie_n").over(Window.partitionBy("__gv"))).where("__before_tie = 0").select("__gv", "__n")
+    before = ties.join(_before_values(counts, ascending, value_slice_width), "__gv").select(
+        "__gv", "__ids", (F.col("__before") + F.col("__before_tie")).alias("__before"))
+    within = Window.partitionBy("__gv", "__ids").orderBy(F.col(tie_breaker).asc_nulls_last())
+    ranked = keyed.withColumn("__tie_pos", F.row_number().over(within)).join(before, ["__gv", "__ids"])
+    return (ranked.where(F.col(tie_breaker).isNotNull())
+            .withColumn(rank_col, (F.col("__before") + F.col("__tie_pos")).cast("int"))
+            .drop("__gv", "__ids", "__before", "__tie_pos"))

@@ -77,3 +77,11 @@ def test_customer_totals_with_a_hot_customer(spark, hot_dir):
     star = Star.load(spark, hot_dir)
     assert_same(customers.items_with_customer_total(star), hot_dir, customers.ITEMS_WITH_CUSTOMER_TOTAL_SQL)
     assert_same(customers.customer_running_sales(star), hot_dir, customers.CUSTOMER_RUNNING_SALES_SQL)
+
+
+def test_rows_without_a_tie_breaker_count_but_are_not_returned(spark):
+    rows = [(1, 5, None), (1, 5, 9), (1, 5, 9), (1, 7, 2), (1, None, 3), (None, 5, 4), (None, 5, 1)]
+    found = rank_within_groups(spark.createDataFrame(rows, "g int, v int, id long"), ["g"], "v", "r", method="row_number", tie_breaker="id",
+                               value_slice_width=3, id_slice_width=5)
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, [
+        (1, 5, 9, 1), (1, 5, 9, 2), (1, 7, 2, 4), (1, None, 3, 5), (None, 5, 1, 1), (None, 5, 4, 2)]))

@@ -58,6 +58,12 @@ def test_customer_sequences_never_window_over_a_whole_customer(spark, sf_small,
             assert "order_id" not in inputs and "order_item_id" not in inputs, (name, inputs, keys)
 
 
+def test_order_numbers_shuffle_the_orders_once_after_totalling_them(spark, sf_small):
+    plan = plan_of(jobs.customer_order_row_numbers(spark, sf_small))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan)
+    assert sum("order_id" in columns and "total_sales" in columns for columns in shuffled) == 1
+
+
 def test_executive_kpi_scans_the_fact_once(spark, sf_small):
     plan = plan_of(jobs.executive_kpi(spark, sf_small))
     assert plan.count("fact_order_item.parquet") == 1
